@@ -132,6 +132,13 @@ FROM s LEFT JOIN lookup o ON s.origin_airport_id = o.code
 """
 
 
+ROUTE_PUNCTUALITY_STREAM_SQL = f"""
+SELECT origin_airport_id, dest_airport_id, origin_name, dest_name, n_flights, n_late, n_cancelled, max_delay,
+       pct_late, pct_cancelled, pct_disrupted
+FROM ({ROUTE_PUNCTUALITY_SQL})
+"""
+
+
 # ---------------------------------------------------------------- destination / origin delays
 
 def _airport_delays(ontime: DataFrame, airport_codes: DataFrame, id_col: str,
