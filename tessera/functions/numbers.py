@@ -17,20 +17,36 @@ def with_java_float_text(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     ``columns`` maps each new column to the numeric column it renders.  The value is
     rounded to a float; the digits are the shortest decimal that reads back as the
-    same float, with at least one fractional digit.  Magnitudes in [0.001, 10^7) are
-    written plainly, others as mantissa, ``E`` and exponent (``1.0E7``, ``5.0E-4``).
+    same float (of two equally close, the one ending in an even digit), with at
+    least one fractional digit.  Magnitudes in [0.001, 10^7) are written plainly,
+    others as mantissa, ``E`` and exponent (``1.0E7``, ``5.0E-4``).
+
     The shortest digits are found by trying 1 to 9 significant digits and keeping
     the first that round-trips, so the result does not depend on the JDK's own
-    float printing.  The work is split over several projections so that each
-    generated expression stays small.
+    float printing.  ``%e`` rounds half up; rounding a value a hair below gives the
+    other neighbour, and where the two differ the value is an exact tie.  The work
+    is split over several projections so that each generated expression stays small.
     """
     out = df
     for name, src in columns.items():
         f, sci, digits, exponent = (f"__{name}_{s}" for s in ("f", "sci", "digits", "exp"))
+        up, down, pick = (f"__{name}_up", f"__{name}_down", f"__{name}_pick")
         out = out.withColumn(f, F.col(src).cast("float"))
         d = F.col(f).cast("double")
-        tries = [F.format_string(f"%.{p - 1}e", d) for p in range(1, 10)]
-        out = out.withColumn(sci, F.coalesce(*[F.when(t.cast("float") == F.col(f), t) for t in tries]))
+        below = d - F.abs(d) * F.lit(1e-13)
+        out = out.withColumns({f"{up}{p}": F.format_string(f"%.{p - 1}e", d) for p in range(1, 10)})
+        out = out.withColumns({f"{down}{p}": F.format_string(f"%.{p - 1}e", below) for p in range(1, 10)})
+
+        def even_last(c: Column) -> Column:
+            return F.substring_index(c, "e", 1).substr(-1, 1).isin("0", "2", "4", "6", "8")
+
+        out = out.withColumns({f"{pick}{p}": F.when(
+            (F.col(f"{up}{p}") == F.col(f"{down}{p}")) | even_last(F.col(f"{up}{p}")), F.col(f"{up}{p}"))
+            .otherwise(F.col(f"{down}{p}")) for p in range(1, 10)})
+        out = out.drop(*[f"{up}{p}" for p in range(1, 10)], *[f"{down}{p}" for p in range(1, 10)])
+        out = out.withColumn(sci, F.coalesce(*[F.when(F.col(f"{pick}{p}").cast("float") == F.col(f),
+                                                      F.col(f"{pick}{p}")) for p in range(1, 10)]))
+        out = out.drop(*[f"{pick}{p}" for p in range(1, 10)])
         trimmed = F.regexp_replace(F.regexp_replace(F.substring_index(F.col(sci), "e", 1), r"[-.]", ""), "0+$", "")
         out = out.withColumns({
             digits: F.when(trimmed == "", F.lit("0")).otherwise(trimmed),
@@ -56,7 +72,7 @@ def _render(d: Column, digits: Column, exponent: Column) -> Column:
     magnitude = F.abs(d)
     body = F.when((magnitude >= 1e-3) & (magnitude < 1e7), plain).otherwise(scientific)
     sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
-    negative_zero = F.signum(F.lit(1.0) / F.when(d == 0, d)) < 0
+    negative_zero = d.cast("string").startswith("-")
     return (F.when(F.isnan(d), F.lit("NaN"))
             .when(d == float("inf"), F.lit("Infinity"))
             .when(d == float("-inf"), F.lit("-Infinity"))

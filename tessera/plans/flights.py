@@ -269,6 +269,24 @@ def run_ontime_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ontime_quality_report(*_tables(spark, data_dir, "ontime", "airport_codes"))
 
 
+ONTIME_QUALITY_REPORT_SQL = """
+WITH codes AS (SELECT DISTINCT code FROM airport_codes WHERE code IS NOT NULL),
+g AS (SELECT *, count(*) AS c FROM ontime GROUP BY ALL),
+f AS (
+  SELECT g.*, o.code IS NULL OR d.code IS NULL AS unknown
+  FROM g LEFT JOIN codes o ON g.origin_airport_id = o.code LEFT JOIN codes d ON g.dest_airport_id = d.code
+)
+SELECT fl_date, CAST(sum(c) AS BIGINT) AS n_rows, CAST(sum(c - 1) AS BIGINT) AS n_repeats,
+       CAST(sum(CASE WHEN arr_delay_new IS NULL AND cancelled <= 0.5 THEN c ELSE 0 END) AS BIGINT) AS n_blank_delay,
+       CAST(sum(CASE WHEN isnan(arr_delay_new) THEN c ELSE 0 END) AS BIGINT) AS n_nan_delay,
+       CAST(sum(CASE WHEN arr_delay_new < 0 THEN c ELSE 0 END) AS BIGINT) AS n_negative_delay,
+       CAST(sum(CASE WHEN cancelled > 0.5 AND arr_delay_new > 0 AND NOT isnan(arr_delay_new) THEN c ELSE 0 END)
+            AS BIGINT) AS n_cancelled_with_delay,
+       CAST(sum(CASE WHEN unknown THEN c ELSE 0 END) AS BIGINT) AS n_unknown_airport
+FROM f GROUP BY fl_date
+"""
+
+
 def unknown_airport_ids(ontime: DataFrame, airport_codes: DataFrame) -> DataFrame:
     """Airport ids used by flights but absent from the lookup, with origin and destination use."""
     roles = fl.airport_roles(ontime.select(ORIGIN, DEST))
