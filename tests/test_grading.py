@@ -83,3 +83,15 @@ def test_latest_status_merge_is_order_free(spark, tables):
     assert sorted(one.collect()) == sorted(two.collect())
     a = [r for r in one.collect() if r.package_id == "a"][0]
     assert (a.submission_id, a.n_submissions, a.n_cases, a.all_passed) == (4, 2, 3, False)
+
+
+def test_evaluate_registered_functions(spark):
+    from tessera.operators.grading import evaluate_cases, grade_evaluated
+    cases = grading.explode_tests(spark.createDataFrame([
+        (1, T0, "a", "", "div", [_case("t1", "2.0", "[4,2]"), _case("t2", "2", "[4,2]"), _case("t3", "0", "[1,0]")]),
+        (2, T0, "b", "", "absent", [_case("t1", "1", "[]")]),
+    ], TEST_PACKAGES))
+    graded = grade_evaluated(evaluate_cases(cases, {"div": lambda a, b: a / b}))
+    got = {(r.package_id, r.test_name): (r.res, r.descr.split("\n")[0]) for r in graded.collect()}
+    assert got == {("a", "t1"): (True, "OK"), ("a", "t2"): (False, "Expected: 2 Output: 2.0"),
+                   ("a", "t3"): (False, "Error: ScriptException"), ("b", "t1"): (False, "Error: NoSuchMethodException")}
