@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import chat
+from tessera.operators.prefix import running_sum
 from tessera.session import prepare_session, run_folder
 from tessera.sources.sinks import materialize
 from tessera.sources.tables import read_table
@@ -164,9 +165,11 @@ FROM hours h CROSS JOIN servers s
 def session_concurrency_peak(sessions: DataFrame) -> DataFrame:
     """Largest number of simultaneously open connections per server and UTC day.
 
-    Connects (+1) and disconnects (-1) are netted per instant, prefix-summed within
-    each (server, day), and each day starts from the running total of the days
-    before it, so no step looks at more than one server-day of events at once.
+    Connects (+1) and disconnects (-1) are netted per instant; a running sum per
+    server in time order gives the count after each instant.  The running sum is
+    split into balanced time pieces (``operators.prefix``), so a busy server is not
+    one task.  A day's peak is the largest count at its instants, or the count
+    carried from the days before when the day does not start with an event.
     """
     lo, hi = _time_bounds(sessions)
     if lo is None:
@@ -175,22 +178,24 @@ def session_concurrency_peak(sessions: DataFrame) -> DataFrame:
     opens = sessions.select("server_id", F.col("opened_at").alias("t"), F.lit(1).alias("delta"))
     closes = sessions.where(F.col("closed_at").isNotNull()).select(
         "server_id", F.col("closed_at").alias("t"), F.lit(-1).alias("delta"))
-    per_instant = (opens.unionByName(closes).withColumn("day", F.to_date("t")).where(F.col("day") <= last_day)
-                   .groupBy("server_id", "day", "t").agg(F.sum("delta").alias("delta")))
-    prefix = F.sum("delta").over(Window.partitionBy("server_id", "day").orderBy("t")
-                                 .rowsBetween(Window.unboundedPreceding, 0))
-    per_day = per_instant.select("server_id", "day", "t", "delta", prefix.alias("p")).groupBy("server_id", "day").agg(
-        F.sum("delta").alias("total"), F.max("p").alias("local_max"),
-        F.max((F.col("t") == F.col("day").cast("timestamp")).cast("int")).alias("at_midnight"))
+    per_instant = (opens.unionByName(closes).where(F.to_date("t") <= last_day)
+                   .groupBy("server_id", "t").agg(F.sum("delta").alias("delta"))
+                   .withColumn("k", F.unix_micros("t")))
+    counted = running_sum(per_instant, "k", ["delta"], group=["server_id"]).withColumn("day", F.to_date("t"))
+    per_day = counted.groupBy("server_id", "day").agg(
+        F.max("run_delta").alias("day_max"),
+        F.min("t").alias("first_t"),
+        F.max_by("run_delta", "k").alias("day_end"))
     grid = sessions.select("server_id").distinct().select(
         "server_id", F.explode(F.sequence(first_day, last_day)).alias("day"))
     filled = grid.join(per_day, ["server_id", "day"], "left")
-    offset = F.coalesce(F.sum("total").over(Window.partitionBy("server_id").orderBy("day")
-                                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    within = (F.when(F.col("local_max").isNull(), F.lit(0))
-              .when(F.col("at_midnight") == 1, F.col("local_max"))
-              .otherwise(F.greatest(F.col("local_max"), F.lit(0))))
-    return filled.select(F.col("day").alias("on_date"), "server_id", (offset + within).cast("bigint").alias("peak_open"))
+    carried = F.coalesce(F.last("day_end", ignorenulls=True).over(
+        Window.partitionBy("server_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    at_midnight = F.col("first_t") == F.col("day").cast("timestamp")
+    peak = (F.when(F.col("day_max").isNull(), carried)
+            .when(at_midnight, F.col("day_max"))
+            .otherwise(F.greatest(F.col("day_max"), carried)))
+    return filled.select(F.col("day").alias("on_date"), "server_id", peak.cast("bigint").alias("peak_open"))
 
 
 def run_session_concurrency_peak(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,40 +223,39 @@ def deliveries_per_session(messages: DataFrame, sessions: DataFrame) -> DataFram
     """Lines shown to each session (all, user and system), zero included, without building the deliveries.
 
     A session sees the lines with opened_at <= ts < closed_at, which is N(closed_at)
-    - N(opened_at) where N(t) counts lines before t.  N is an hourly running total
-    (one row per hour) plus a running count inside the hour found by sorting that
-    hour's lines together with the session boundaries that fall in it.
+    - N(opened_at) where N(t) counts lines strictly before t.  Lines and session
+    boundaries are put in one time order (a boundary before the lines of the same
+    instant) and N is read off a running count that ``operators.prefix`` splits
+    into balanced time pieces, so a busy hour is not one task.
     """
     lines = chat.message_lines(messages).select(
-        "ts", (F.col("type") == chat.USER_MESSAGE).cast("int").alias("u"),
+        "msg_id", "ts", (F.col("type") == chat.USER_MESSAGE).cast("int").alias("u"),
         (F.col("type") == chat.SYSTEM_MESSAGE).cast("int").alias("s"))
-    hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)).cast("bigint")
     points = sessions.select("session_id", F.col("opened_at").alias("ts"), F.lit(0).alias("role")).unionByName(
         sessions.where(F.col("closed_at").isNotNull()).select(
             "session_id", F.col("closed_at").alias("ts"), F.lit(1).alias("role")))
-    events = lines.select(F.lit(None).cast("bigint").alias("session_id"), "ts", F.lit(None).cast("int").alias("role"),
-                          F.lit(1).alias("a"), "u", "s").unionByName(
-        points.select("session_id", "ts", "role", F.lit(0).alias("a"), F.lit(0).alias("u"), F.lit(0).alias("s")))
-    events = events.withColumn("hour", hour)
-    # Lines before each hour that holds a line or a session boundary: one row per such hour.
-    per_hour = events.groupBy("hour").agg(*[F.sum(c).alias(c) for c in "aus"])
-    before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    cum = per_hour.select("hour", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"c_{c}") for c in "aus"])
-    # At equal times a boundary sorts before the lines: N(t) counts lines strictly before t.
-    inside = Window.partitionBy("hour").orderBy("ts", F.col("session_id").isNull()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    running = events.select("session_id", "role", "hour", *[F.sum(c).over(inside).alias(f"r_{c}") for c in "aus"])
-    at_points = running.where(F.col("session_id").isNotNull()).join(cum, "hour")
-    n_before = at_points.select("session_id", "role", *[(F.col(f"c_{c}") + F.col(f"r_{c}")).alias(c) for c in "aus"])
+    origin = points.agg(F.min(F.unix_micros("ts"))).first()[0]
     totals = lines.agg(F.count(F.lit(1)).alias("a"), F.sum("u").alias("u"), F.sum("s").alias("s")).first()
-    per_session = n_before.groupBy("session_id").agg(*[
-        F.sum(F.when(F.col("role") == 1, F.col(c)).otherwise(-F.col(c))).alias(f"d_{c}") for c in "aus"])
-    result = sessions.select("session_id", "server_id", "opened_at", "closed_at").join(per_session, "session_id", "left")
+    if origin is None:
+        return sessions.select("session_id", "server_id", *[F.lit(0).cast("bigint").alias(c)
+                                                           for c in ("n_lines", "n_user", "n_system")])
+    # Time order key: microseconds since the first boundary, then 0 for boundaries and 1..4095 for lines.
+    micros = F.unix_micros("ts") - F.lit(origin)
+    events = lines.select(F.lit(None).cast("bigint").alias("session_id"), F.lit(None).cast("int").alias("role"),
+                          (micros * 4096 + 1 + F.pmod(F.xxhash64("msg_id"), F.lit(4095))).alias("k"),
+                          F.lit(1).alias("a"), "u", "s").unionByName(
+        points.select("session_id", "role", (micros * 4096).alias("k"),
+                      F.lit(0).alias("a"), F.lit(0).alias("u"), F.lit(0).alias("s")))
+    counted = running_sum(events, "k", ["a", "u", "s"]).where(F.col("session_id").isNotNull())
+    per_session = counted.groupBy("session_id").agg(*[
+        F.sum(F.when(F.col("role") == 1, F.col(f"run_{c}")).otherwise(-F.col(f"run_{c}"))).alias(f"d_{c}")
+        for c in "aus"])
+    result = sessions.select("session_id", "server_id", "closed_at").join(per_session, "session_id", "left")
 
     def count(c):
         total = F.lit(int(totals[c] or 0))
-        closed = F.greatest(F.col(f"d_{c}"), F.lit(0))
-        return F.when(F.col("closed_at").isNull(), total + F.col(f"d_{c}")).otherwise(closed).cast("bigint")
+        return (F.when(F.col("closed_at").isNull(), total + F.col(f"d_{c}"))
+                .otherwise(F.greatest(F.col(f"d_{c}"), F.lit(0))).cast("bigint"))
 
     return result.select("session_id", "server_id", count("a").alias("n_lines"), count("u").alias("n_user"),
                          count("s").alias("n_system"))
