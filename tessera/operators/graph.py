@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.lookup import bounded_broadcast
 from tessera.session import checkpoint_root
 
 
@@ -66,7 +67,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
 
 
 def pagerank(weights: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-             max_rounds: int = 2000, check_every: int = 20) -> DataFrame:
+             max_rounds: int = 2000, check_every: int = 10) -> DataFrame:
     """Weighted PageRank by power iteration: (node, rank), ranks summing to 1.
 
     ``weights`` holds (src, dst, w); ``nodes`` every node id (column ``node``).  A
@@ -92,17 +93,20 @@ def pagerank(weights: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: f
     to_collector = ids.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").select(
         F.col("node").alias("src"), collector.alias("dst"), F.lit(damping).alias("p"))
     from_collector = ids.select(collector.alias("src"), F.col("node").alias("dst"), F.lit(1.0 / n).alias("p"))
-    matrix = _checkpoint(links.unionByName(to_collector).unionByName(from_collector))
+    # The transition table is fixed for all rounds; under the size bound it is broadcast
+    # instead of shuffled, leaving one shuffle (the sum per node) per round.
+    matrix = bounded_broadcast(_checkpoint(links.unionByName(to_collector).unionByName(from_collector)))
     base = _checkpoint(ids.select("node", F.lit((1.0 - damping) / n).alias("b")).unionByName(
         ids.sparkSession.range(1).select(collector.alias("node"), F.lit(0.0).alias("b"))))
     ranks = _checkpoint(base.select("node", F.when(F.col("b") > 0, F.lit(1.0 / n)).otherwise(F.lit(0.0))
                                     .alias("rank")))
 
     def step(r: DataFrame) -> DataFrame:
-        flow = r.join(matrix, r["node"] == matrix["src"]).groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("rank") * F.col("p")).alias("flow"))
-        return base.join(flow, "node", "left").select("node", (F.col("b") + F.coalesce("flow", F.lit(0.0)))
-                                                     .alias("rank"))
+        # r' = b + P r as one aggregation over the base terms and the flow terms: one shuffle per round.
+        flow = r.join(matrix, r["node"] == matrix["src"]).select(
+            F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("x"))
+        terms = base.select("node", F.col("b").alias("x")).unionByName(flow)
+        return terms.groupBy("node").agg(F.sum("x").alias("rank"))
 
     done = 0
     while done < max_rounds:
