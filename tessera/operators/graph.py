@@ -46,23 +46,24 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     """Label every node with the smallest node id of its undirected component: (node, component).
 
     Minimum-label propagation: each round a node takes the smallest label among
-    itself and its neighbours; rounds stop when no label changes.
+    itself and its neighbours (one aggregation over the union of both).  Labels
+    never grow, so an unchanged label total means no label changed and the rounds
+    stop.  The symmetric edge table is broadcast when it is under the size bound.
     """
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     sym = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(
         F.col("a") != F.col("b")).distinct()
-    sym = _checkpoint(sym)
+    sym = bounded_broadcast(_checkpoint(sym))
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     labels = _checkpoint(nodes.select("node", F.col("node").alias("label")))
+    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     for _ in range(max_rounds):
         offers = labels.join(sym, labels["node"] == sym["a"]).select(F.col("b").alias("node"), "label")
-        best = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        updated = _checkpoint(best)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old"))
-        labels = updated
-        if changed.isEmpty():
+        labels = _checkpoint(offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")))
+        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if new_total == total:
             break
+        total = new_total
     return labels.select("node", F.col("label").alias("component"))
 
 
