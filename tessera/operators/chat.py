@@ -100,3 +100,10 @@ def next_whole_hour(ts: Column) -> Column:
     """The first whole hour at or after ``ts``."""
     floor = F.date_trunc("hour", ts)
     return F.when(floor == ts, floor).otherwise(floor + F.expr("INTERVAL 1 HOUR"))
+
+
+def open_at(sessions: DataFrame, at) -> DataFrame:
+    """Connections open on each server at one instant ``at`` (opened_at <= at < closed_at), zero included."""
+    instant = F.lit(at).cast("timestamp")
+    is_open = (F.col("opened_at") <= instant) & (F.col("closed_at").isNull() | (instant < F.col("closed_at")))
+    return sessions.groupBy("server_id").agg(F.count_if(is_open).alias("n_open"))

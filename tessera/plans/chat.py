@@ -23,7 +23,7 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
 
-# DuckDB decoding used by the reference SQL: each field as text, null when the
+# DuckDB decoding used by the expected-result SQL: each field as text, null when the
 # payload is not a JSON object.
 _DECODE_SQL = """
 SELECT msg_id, ts, server_id,
@@ -97,7 +97,9 @@ def encode_messages(decoded: DataFrame) -> DataFrame:
 def message_delivery(messages: DataFrame, sessions: DataFrame) -> DataFrame:
     """Which session is shown which line: every line to all sessions open at its arrival."""
     lines = message_lines(messages)
-    delivered = chat.fan_out(lines, sessions.select("session_id", "opened_at", "closed_at"))
+    # The latest arrival bounds the buckets of still-open sessions; one column of the raw table gives it.
+    horizon = messages.agg(F.max("ts")).first()[0]
+    delivered = chat.fan_out(lines, sessions.select("session_id", "opened_at", "closed_at"), horizon)
     return delivered.select("msg_id", "session_id", "ts", "server_id", "line")
 
 
@@ -325,3 +327,28 @@ SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS window_start, server_id, CAST(coun
        CAST(count(line) AS BIGINT) AS n_lines
 FROM ({_LINES_SQL}) GROUP BY 1, 2
 """
+
+
+def session_duration_stats(sessions: DataFrame) -> DataFrame:
+    """Per server: connections, those still open, and the shortest, mean and longest closed
+    connection in seconds (closing time minus opening time)."""
+    seconds = (F.unix_micros("closed_at") - F.unix_micros("opened_at")) / F.lit(1_000_000)
+    return sessions.groupBy("server_id").agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.count_if(F.col("closed_at").isNull()).alias("n_open"),
+        F.min(seconds).alias("min_duration_s"),
+        F.avg(seconds).alias("mean_duration_s"),
+        F.max(seconds).alias("max_duration_s"))
+
+
+def run_session_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return session_duration_stats(*_tables(spark, data_dir, "chat_sessions"))
+
+
+SESSION_DURATION_STATS_SQL = """
+SELECT server_id, CAST(count(*) AS BIGINT) AS n_sessions, CAST(count_if(closed_at IS NULL) AS BIGINT) AS n_open,
+       min((epoch_us(closed_at) - epoch_us(opened_at)) / 1e6) AS min_duration_s,
+       avg((epoch_us(closed_at) - epoch_us(opened_at)) / 1e6) AS mean_duration_s,
+       max((epoch_us(closed_at) - epoch_us(opened_at)) / 1e6) AS max_duration_s
+FROM chat_sessions GROUP BY server_id
+"""

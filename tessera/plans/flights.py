@@ -561,3 +561,32 @@ def distinct_tails_per_carrier_approx(ontime: DataFrame, lg_nominal_entries: int
 
 def run_distinct_tails_per_carrier_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_tails_per_carrier_approx(*_tables(spark, data_dir, "ontime"))
+
+
+# ---------------------------------------------------------------- carrier shares of routes
+
+def carrier_route_share(ontime: DataFrame) -> DataFrame:
+    """Each carrier's flights on every directed route and its share of the route's flights.
+
+    Counts are aggregated per (route, carrier) first; the route total is a window
+    over those few rows per route, so a busy route is never one task of raw flights.
+    """
+    per_carrier = ontime.groupBy(ORIGIN, DEST, "unique_carrier").agg(F.count(F.lit(1)).alias("n_flights"))
+    route_total = F.sum("n_flights").over(Window.partitionBy(ORIGIN, DEST))
+    return per_carrier.select(ORIGIN, DEST, "unique_carrier", "n_flights",
+                              ((F.col("n_flights") * 100).cast("double") / route_total).alias("share"))
+
+
+def run_carrier_route_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return carrier_route_share(*_tables(spark, data_dir, "ontime"))
+
+
+CARRIER_ROUTE_SHARE_SQL = """
+WITH c AS (
+  SELECT origin_airport_id, dest_airport_id, unique_carrier, CAST(count(*) AS BIGINT) AS n_flights
+  FROM ontime GROUP BY 1, 2, 3
+)
+SELECT *, CAST(100 * n_flights AS DOUBLE) / sum(n_flights) OVER (PARTITION BY origin_airport_id, dest_airport_id)
+       AS share
+FROM c
+"""

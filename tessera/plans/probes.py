@@ -294,3 +294,30 @@ SELECT date_trunc('hour', started_at) AS window_start, url, CAST(count(*) AS BIG
        CAST(count_if(NOT ok) AS BIGINT) AS n_failed, avg(latency_ms) AS mean_latency_ms
 FROM s GROUP BY 1, 2
 """
+
+
+def url_daily_latency_slo(requests: DataFrame, samples: DataFrame, threshold_ms: int = 1000) -> DataFrame:
+    """Per probed URL and UTC day of the call start: calls, and the share that succeeded within
+    ``threshold_ms`` (failures count as over).  Samples are the in-plan distinct calls of 'ok' requests."""
+    parsed = parse_probe_requests(requests).where(F.col("status") == "ok")
+    within = F.col("ok") & (F.col("latency_ms") <= threshold_ms)
+    per_day = samples_in_plan(parsed, samples).groupBy("url", F.to_date("started_at").alias("on_date")).agg(
+        F.count(F.lit(1)).alias("n_calls"), F.count_if(within).alias("n_within"))
+    return per_day.withColumn("pct_within", (F.col("n_within") * 100).cast("double") / F.col("n_calls"))
+
+
+def run_url_daily_latency_slo(spark: SparkSession, data_dir: str) -> DataFrame:
+    return url_daily_latency_slo(*_tables(spark, data_dir, "probe_requests", "probe_samples"))
+
+
+URL_DAILY_LATENCY_SLO_SQL = f"""
+WITH r AS (SELECT * FROM ({_PARSE_SQL}) WHERE status = 'ok'),
+s AS (
+  SELECT s.*, r.url FROM ({_SAMPLES_SQL}) s JOIN r ON s.request_id = r.request_id
+  WHERE s.attempt >= 0 AND s.attempt < r.requested
+)
+SELECT url, CAST(started_at AS DATE) AS on_date, CAST(count(*) AS BIGINT) AS n_calls,
+       CAST(count_if(ok AND latency_ms <= 1000) AS BIGINT) AS n_within,
+       CAST(100 * count_if(ok AND latency_ms <= 1000) AS DOUBLE) / count(*) AS pct_within
+FROM s GROUP BY 1, 2
+"""

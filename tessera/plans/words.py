@@ -40,7 +40,7 @@ def run_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return result
 
 
-# DuckDB form of the tokenizer, used by the reference SQL below.  DuckDB lower-cases
+# DuckDB form of the tokenizer, used by the expected-result SQL below.  DuckDB lower-cases
 # dotted capital I to plain i and never uses the final sigma, so the text is first
 # rewritten the way the JVM's locale-independent lower-casing treats those two.
 JVM_LOWER_SQL = ("lower(regexp_replace(replace(text, '\u0130', 'i\u0307'), "

@@ -76,3 +76,9 @@ def test_open_connections_and_peak(spark, tables):
 def test_sender_activity(tables):
     got = {r.name: (r.n_messages, r.n_servers) for r in chat.sender_activity(tables[0]).collect()}
     assert got == {"ann": (2, 1)}
+
+
+def test_open_at_one_instant(spark, tables):
+    from tessera.operators.chat import open_at
+    got = {r.server_id: r.n_open for r in open_at(tables[1], at(11, 10)).collect()}
+    assert got == {0: 0, 1: 1}
