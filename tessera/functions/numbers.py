@@ -25,59 +25,64 @@ def with_java_float_text(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     the first that round-trips, so the result does not depend on the JDK's own
     float printing.  ``%e`` rounds half up; rounding a value a hair below gives the
     other neighbour, and where the two differ the value is an exact tie.  The work
-    is split over several projections so that each generated expression stays small.
+    is split over several projections, written as SQL expressions, so that each
+    generated expression stays small and the plan is built in a few calls.
     """
+    names, tries = list(columns), range(1, 10)
+
+    def c(name: str, part: str) -> str:
+        return f"`__{name}_{part}`"
+
+    def d(n: str) -> str:
+        return f"CAST({c(n, 'f')} AS DOUBLE)"
+
+    def up(n: str, p: int) -> str:
+        return c(n, f"up{p}")
+
+    def down(n: str, p: int) -> str:
+        return c(n, f"down{p}")
+
+    def pick(n: str, p: int) -> str:
+        return c(n, f"pick{p}")
+
+    stages = [
+        [f"CAST(`{src}` AS FLOAT) AS {c(n, 'f')}" for n, src in columns.items()],
+        [x for n in names for p in tries for x in (
+            f"format_string('%.{p - 1}e', {d(n)}) AS {up(n, p)}",
+            f"format_string('%.{p - 1}e', {d(n)} - abs({d(n)}) * 1e-13D) AS {down(n, p)}")],
+        [f"CASE WHEN {up(n, p)} = {down(n, p)} OR substr(substring_index({up(n, p)}, 'e', 1), -1, 1)"
+         f" IN ('0', '2', '4', '6', '8') THEN {up(n, p)} ELSE {down(n, p)} END AS {pick(n, p)}"
+         for n in names for p in tries],
+        ["coalesce(" + ", ".join(f"CASE WHEN CAST({pick(n, p)} AS FLOAT) = {c(n, 'f')} THEN {pick(n, p)} END"
+                                 for p in tries) + f") AS {c(n, 'sci')}" for n in names],
+        [x for n in names for x in (
+            f"coalesce(nullif(regexp_replace(regexp_replace(substring_index({c(n, 'sci')}, 'e', 1), '[-.]', ''),"
+            f" '0+$', ''), ''), '0') AS {c(n, 'digits')}",
+            f"CAST(substring_index({c(n, 'sci')}, 'e', -1) AS INT) AS {c(n, 'exp')}")],
+        [f"{_render_sql(d(n), c(n, 'digits'), c(n, 'exp'))} AS `{n}`" for n in names],
+    ]
     out = df
-    for name, src in columns.items():
-        f, sci, digits, exponent = (f"__{name}_{s}" for s in ("f", "sci", "digits", "exp"))
-        up, down, pick = (f"__{name}_up", f"__{name}_down", f"__{name}_pick")
-        out = out.withColumn(f, F.col(src).cast("float"))
-        d = F.col(f).cast("double")
-        below = d - F.abs(d) * F.lit(1e-13)
-        out = out.withColumns({f"{up}{p}": F.format_string(f"%.{p - 1}e", d) for p in range(1, 10)})
-        out = out.withColumns({f"{down}{p}": F.format_string(f"%.{p - 1}e", below) for p in range(1, 10)})
-
-        def even_last(c: Column) -> Column:
-            return F.substring_index(c, "e", 1).substr(-1, 1).isin("0", "2", "4", "6", "8")
-
-        out = out.withColumns({f"{pick}{p}": F.when(
-            (F.col(f"{up}{p}") == F.col(f"{down}{p}")) | even_last(F.col(f"{up}{p}")), F.col(f"{up}{p}"))
-            .otherwise(F.col(f"{down}{p}")) for p in range(1, 10)})
-        out = out.drop(*[f"{up}{p}" for p in range(1, 10)], *[f"{down}{p}" for p in range(1, 10)])
-        out = out.withColumn(sci, F.coalesce(*[F.when(F.col(f"{pick}{p}").cast("float") == F.col(f),
-                                                      F.col(f"{pick}{p}")) for p in range(1, 10)]))
-        out = out.drop(*[f"{pick}{p}" for p in range(1, 10)])
-        trimmed = F.regexp_replace(F.regexp_replace(F.substring_index(F.col(sci), "e", 1), r"[-.]", ""), "0+$", "")
-        out = out.withColumns({
-            digits: F.when(trimmed == "", F.lit("0")).otherwise(trimmed),
-            exponent: F.substring_index(F.col(sci), "e", -1).cast("int"),
-        })
-        out = out.withColumn(name, _render(F.col(f).cast("double"), F.col(digits), F.col(exponent)))
-        out = out.drop(f, sci, digits, exponent)
-    return out
-
-
-def _render(d: Column, digits: Column, exponent: Column) -> Column:
-    n_digits = F.length(digits)
-    int_part = F.when(n_digits <= exponent + 1, F.rpad(digits, exponent + 1, "0")).otherwise(
-        F.substring(digits, F.lit(1), exponent + 1))
-    frac_part = F.when(n_digits <= exponent + 1, F.lit("0")).otherwise(
-        F.substring(digits, exponent + 2, F.lit(_TAIL)))
-    plain = F.when(exponent >= 0, F.concat(int_part, F.lit("."), frac_part)).otherwise(
-        F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits))
-    rest = F.substring(digits, 2, _TAIL)
-    scientific = F.concat(F.substring(digits, 1, 1), F.lit("."),
-                          F.when(rest == "", F.lit("0")).otherwise(rest),
-                          F.lit("E"), exponent.cast("string"))
-    magnitude = F.abs(d)
-    body = F.when((magnitude >= 1e-3) & (magnitude < 1e7), plain).otherwise(scientific)
-    sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
-    negative_zero = d.cast("string").startswith("-")
-    return (F.when(F.isnan(d), F.lit("NaN"))
-            .when(d == float("inf"), F.lit("Infinity"))
-            .when(d == float("-inf"), F.lit("-Infinity"))
-            .when(d == 0, F.when(negative_zero, F.lit("-0.0")).otherwise(F.lit("0.0")))
-            .otherwise(F.concat(sign, body)))
+    for exprs in stages:
+        out = out.selectExpr("*", *exprs)
+    temp = [f"__{n}_{part}" for n in names for part in
+            ["f", "sci", "digits", "exp"] + [f"{k}{p}" for k in ("up", "down", "pick") for p in tries]]
+    return out.drop(*temp)
+
+
+def _render_sql(d: str, g: str, e: str) -> str:
+    """SQL for the final text from the value ``d``, its significant digits ``g`` and exponent ``e``."""
+    plain = (f"CASE WHEN {e} >= 0 THEN concat("
+             f"CASE WHEN length({g}) <= {e} + 1 THEN rpad({g}, {e} + 1, '0') ELSE substring({g}, 1, {e} + 1) END, "
+             f"'.', CASE WHEN length({g}) <= {e} + 1 THEN '0' ELSE substring({g}, {e} + 2) END) "
+             f"ELSE concat('0.', repeat('0', -{e} - 1), {g}) END")
+    scientific = (f"concat(substring({g}, 1, 1), '.', CASE WHEN substring({g}, 2) = '' THEN '0' "
+                  f"ELSE substring({g}, 2) END, 'E', CAST({e} AS STRING))")
+    return (f"CASE WHEN isnan({d}) THEN 'NaN' "
+            f"WHEN {d} = CAST('Infinity' AS DOUBLE) THEN 'Infinity' "
+            f"WHEN {d} = CAST('-Infinity' AS DOUBLE) THEN '-Infinity' "
+            f"WHEN {d} = 0 THEN CASE WHEN CAST({d} AS STRING) LIKE '-%' THEN '-0.0' ELSE '0.0' END "
+            f"ELSE concat(CASE WHEN {d} < 0 THEN '-' ELSE '' END, "
+            f"CASE WHEN abs({d}) >= 0.001D AND abs({d}) < 10000000D THEN {plain} ELSE {scientific} END) END")
 
 
 def half_up_1dp(value) -> Column:
