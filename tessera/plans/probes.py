@@ -112,13 +112,14 @@ FROM ({_PARSE_SQL}) WHERE status IN ('ok', 'defaulted') AND requested > 0
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
-    """One sample per (request, attempt), partitioned by request.
+    """One sample per (request, attempt).
 
-    Hash partitioning on request_id also satisfies the deduplication on
-    (request_id, attempt) and the later join and aggregation on request_id, so the
-    samples are shuffled once.
+    The deduplication shuffles on the full (request_id, attempt) key, so a request
+    with a very large number of calls is spread over many tasks; the later join on
+    request_id is a planner-chosen shuffle, which adaptive execution can split when
+    one request is skewed.
     """
-    return samples.repartition("request_id").dropDuplicates(["request_id", "attempt"])
+    return samples.dropDuplicates(["request_id", "attempt"])
 
 
 def samples_in_plan(parsed: DataFrame, samples: DataFrame) -> DataFrame:
