@@ -82,3 +82,12 @@ def test_open_at_one_instant(spark, tables):
     from tessera.operators.chat import open_at
     got = {r.server_id: r.n_open for r in open_at(tables[1], at(11, 10)).collect()}
     assert got == {0: 0, 1: 1}
+
+
+def test_delivery_plan_is_an_equi_join(spark):
+    from tests.conftest import sf_dir
+    messages = spark.read.parquet(f"{sf_dir('sf0.01')}/chat_messages.parquet")
+    sessions = spark.read.parquet(f"{sf_dir('sf0.01')}/chat_sessions.parquet")
+    plan = chat.message_delivery(messages, sessions)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

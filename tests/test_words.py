@@ -94,3 +94,10 @@ def test_word_report_shards(spark, scratch):
         assert keys == sorted(keys, key=lambda w: w.encode("utf-8"))
     with pytest.raises(Exception):
         words.write_word_report(spark.read.parquet(f"{out}/result"), f"{out}/report")
+
+
+def test_word_count_combines_before_the_shuffle(spark):
+    src = spark.read.parquet(f"{sf_dir('sf0.01')}/corpus_lines.parquet")
+    plan = words.word_count(src)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan
+    assert "ReadSchema: struct<text:string>" in plan
