@@ -177,3 +177,12 @@ def test_distinct_tails_estimate(spark):
         if e.t <= 100:
             assert r.n_tails_est == e.t
         assert math.isclose(r.n_tails_est, e.t, rel_tol=0.15)
+
+
+def test_broadcast_guard(spark):
+    from tessera.operators.lookup import bounded_broadcast
+    small = spark.createDataFrame([(1, "a"), (2, "bb")], "code INT, description STRING")
+    hinted = small.join(bounded_broadcast(small), "code")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in hinted
+    assert bounded_broadcast(small, max_rows=1) is small
+    assert bounded_broadcast(small, max_bytes=5) is small
