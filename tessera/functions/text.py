@@ -27,21 +27,19 @@ def split_pieces(text) -> Column:
 
 def tokens(text) -> Column:
     """Array of the non-empty words of a line, in order."""
-    return F.filter(split_pieces(text), lambda w: w != F.lit(""))
+    return nonempty(split_pieces(text))
 
 
-def empty_token_count(text) -> Column:
-    """Empty tokens that line splitting with trailing empties removed yields for a line.
+def nonempty(pieces) -> Column:
+    """The non-empty entries of an array of split pieces."""
+    return F.filter(_col(pieces), lambda w: w != F.lit(""))
+
+
+def leading_empty_token(text, words) -> Column:
+    """1 where line splitting with trailing empty pieces removed yields an empty token, else 0.
 
     An empty line yields one; a line that starts with a delimiter and holds a word
-    yields one; a line of delimiters only yields none.
+    (``words`` non-empty) yields one; a line of delimiters only yields none.
     """
     t = _col(text)
-    return (F.when(t == "", F.lit(1))
-            .when(t.rlike("^" + DELIMITER_CLASS) & (F.size(tokens(t)) > 0), F.lit(1))
-            .otherwise(F.lit(0)))
-
-
-def tokens_keep_empty(text) -> Column:
-    """Words of a line plus the empty token where the original splitting produced one."""
-    return F.concat(F.array_repeat(F.lit(""), empty_token_count(text)), tokens(text))
+    return ((t == "") | (t.rlike("^" + DELIMITER_CLASS) & (F.size(_col(words)) > 0))).cast("int")

@@ -41,3 +41,37 @@ def running_sum(df: DataFrame, order: str, values: list[str], group: list[str] |
     if not g:
         drop.append("__all")
     return out.drop(*drop)
+
+
+def previous_row(df: DataFrame, order: str | list[str], columns: list[str], group: list[str] | None = None,
+                 pieces: int = 64, accuracy: int = 10_000, prefix: str = "prev_") -> DataFrame:
+    """Add ``<prefix><column>``: the values of the row just before this one in its group, by ``order``.
+
+    The first row of a group gets nulls.  As in ``running_sum``, each group's order
+    range is cut into balanced pieces (by the first, numeric, order column); ``lag``
+    runs inside each piece, and the first row of a piece takes the last row of the
+    nearest earlier non-empty piece.  The order columns together must be unique
+    within a group.
+    """
+    order_cols = [order] if isinstance(order, str) else list(order)
+    order = order_cols[0]
+    g = list(group or [])
+    keys = g if g else ["__all"]
+    data = df if g else df.withColumn("__all", F.lit(0))
+    probs = [i / pieces for i in range(1, pieces)]
+    bounds = data.groupBy(*keys).agg(F.percentile_approx(order, probs, accuracy).alias("__bounds"))
+    cut = data.join(bounds, keys).withColumn(
+        "__piece", F.size(F.filter("__bounds", lambda b: b < F.col(order)))).drop("__bounds")
+    within = Window.partitionBy(*keys, "__piece").orderBy(*order_cols)
+    lagged = cut.select("*", *[F.lag(c).over(within).alias(f"__lag_{c}") for c in columns],
+                        F.row_number().over(within).alias("__pos"))
+    last = cut.groupBy(*keys, "__piece").agg(F.max_by(F.struct(*columns), F.struct(*order_cols)).alias("__last"))
+    earlier = Window.partitionBy(*keys).orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select(*keys, "__piece", F.last("__last", ignorenulls=True).over(earlier).alias("__carry"))
+    out = lagged.join(carried, [*keys, "__piece"]).withColumns({
+        f"{prefix}{c}": F.when(F.col("__pos") == 1, F.col(f"__carry.{c}")).otherwise(F.col(f"__lag_{c}"))
+        for c in columns})
+    drop = ["__piece", "__pos", "__carry", *[f"__lag_{c}" for c in columns]]
+    if not g:
+        drop.append("__all")
+    return out.drop(*drop)

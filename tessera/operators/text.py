@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import DELIMITER_CLASS, split_pieces, tokens
+from tessera.functions.text import leading_empty_token, nonempty, split_pieces, tokens
 
 
 def tokenize(df: DataFrame, text: str = "text", keep: list[str] | None = None,
@@ -19,9 +19,8 @@ def tokenize(df: DataFrame, text: str = "text", keep: list[str] | None = None,
         return df.select(*(keep or []), F.explode(tokens(text)).alias(out))
     # The split is computed once and reused for both the words and the empty-token count.
     pieces = df.select(*(keep or []), F.col(text).alias("__text"), split_pieces(text).alias("__pieces"))
-    words = F.filter("__pieces", lambda w: w != F.lit(""))
-    leading = (F.col("__text") == "") | (F.col("__text").rlike("^" + DELIMITER_CLASS) & (F.size(words) > 0))
-    arr = F.concat(F.array_repeat(F.lit(""), leading.cast("int")), words)
+    words = nonempty("__pieces")
+    arr = F.concat(F.array_repeat(F.lit(""), leading_empty_token("__text", words)), words)
     return pieces.select(*(keep or []), F.explode(arr).alias(out))
 
 

@@ -13,14 +13,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators import chat
 from tessera.operators.prefix import running_sum
-from tessera.session import prepare_session, run_folder
+from tessera.session import run_folder
 from tessera.sources.sinks import materialize
-from tessera.sources.tables import read_table
-
-
-def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    prepare_session(spark)
-    return [read_table(spark, data_dir, n) for n in names]
+from tessera.sources.tables import read_tables
 
 
 # DuckDB decoding used by the expected-result SQL: each field as text, null when the
@@ -54,7 +49,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def run_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_messages(*_tables(spark, data_dir, "chat_messages"))
+    return decode_messages(*read_tables(spark, data_dir, "chat_messages"))
 
 
 DECODE_MESSAGES_SQL = (f"SELECT msg_id, message, name, color, type FROM "
@@ -67,7 +62,7 @@ def message_lines(messages: DataFrame) -> DataFrame:
 
 
 def run_message_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return message_lines(*_tables(spark, data_dir, "chat_messages"))
+    return message_lines(*read_tables(spark, data_dir, "chat_messages"))
 
 
 MESSAGE_LINES_SQL = f"SELECT msg_id, ts, server_id, line FROM ({_LINES_SQL}) WHERE line IS NOT NULL"
@@ -80,7 +75,7 @@ def filter_valid_messages(messages: DataFrame) -> DataFrame:
 
 
 def run_filter_valid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filter_valid_messages(*_tables(spark, data_dir, "chat_messages"))
+    return filter_valid_messages(*read_tables(spark, data_dir, "chat_messages"))
 
 
 FILTER_VALID_MESSAGES_SQL = f"""
@@ -105,7 +100,7 @@ def message_delivery(messages: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def run_message_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the delivery log and store it as a table; returns the stored rows."""
-    messages, sessions = _tables(spark, data_dir, "chat_messages", "chat_sessions")
+    messages, sessions = read_tables(spark, data_dir, "chat_messages", "chat_sessions")
     out = out_dir or run_folder(spark, "message_delivery")
     return materialize(message_delivery(messages, sessions), f"{out}/deliveries")
 
@@ -149,7 +144,7 @@ def open_connections(sessions: DataFrame) -> DataFrame:
 
 
 def run_open_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_connections(*_tables(spark, data_dir, "chat_sessions"))
+    return open_connections(*read_tables(spark, data_dir, "chat_sessions"))
 
 
 OPEN_CONNECTIONS_SQL = """
@@ -201,7 +196,7 @@ def session_concurrency_peak(sessions: DataFrame) -> DataFrame:
 
 
 def run_session_concurrency_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    return session_concurrency_peak(*_tables(spark, data_dir, "chat_sessions"))
+    return session_concurrency_peak(*read_tables(spark, data_dir, "chat_sessions"))
 
 
 SESSION_CONCURRENCY_PEAK_SQL = """
@@ -264,7 +259,7 @@ def deliveries_per_session(messages: DataFrame, sessions: DataFrame) -> DataFram
 
 
 def run_deliveries_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries_per_session(*_tables(spark, data_dir, "chat_messages", "chat_sessions"))
+    return deliveries_per_session(*read_tables(spark, data_dir, "chat_messages", "chat_sessions"))
 
 
 DELIVERIES_PER_SESSION_SQL = f"""
@@ -295,7 +290,7 @@ def daily_active_names_approx(messages: DataFrame, lg_nominal_entries: int = 12)
 
 
 def run_daily_active_names_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_active_names_approx(*_tables(spark, data_dir, "chat_messages"))
+    return daily_active_names_approx(*read_tables(spark, data_dir, "chat_messages"))
 
 
 def sender_activity(messages: DataFrame) -> DataFrame:
@@ -312,7 +307,7 @@ def sender_activity(messages: DataFrame) -> DataFrame:
 
 
 def run_sender_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sender_activity(*_tables(spark, data_dir, "chat_messages"))
+    return sender_activity(*read_tables(spark, data_dir, "chat_messages"))
 
 
 SENDER_ACTIVITY_SQL = f"""
@@ -342,7 +337,7 @@ def session_duration_stats(sessions: DataFrame) -> DataFrame:
 
 
 def run_session_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return session_duration_stats(*_tables(spark, data_dir, "chat_sessions"))
+    return session_duration_stats(*read_tables(spark, data_dir, "chat_sessions"))
 
 
 SESSION_DURATION_STATS_SQL = """

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tessera.functions.numbers import half_up_1dp, with_java_float_text
 from tessera.operators import flights as fl
 from tessera.operators.lookup import attach_names, bounded_broadcast, dedupe_lookup, join_known
-from tessera.session import prepare_session, run_folder
+from tessera.session import run_folder
 from tessera.sources.sinks import materialize, shard_sorted, write_key_value_text, write_lines
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_tables
 
 ORIGIN, DEST, DELAY = fl.ORIGIN, fl.DEST, fl.DELAY
 
@@ -32,11 +32,6 @@ DELAY_REPORT_KEY_PREFIX = "Airport name: "
 DELAY_REPORT_VALUE_LABELS = ("Min", "Max", "Mean")
 
 
-def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    prepare_session(spark)
-    return [read_table(spark, data_dir, n) for n in names]
-
-
 # ---------------------------------------------------------------- lookup
 
 def airport_lookup_dedup(airport_codes: DataFrame) -> DataFrame:
@@ -45,7 +40,7 @@ def airport_lookup_dedup(airport_codes: DataFrame) -> DataFrame:
 
 
 def run_airport_lookup_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    (codes,) = _tables(spark, data_dir, "airport_codes")
+    (codes,) = read_tables(spark, data_dir, "airport_codes")
     return airport_lookup_dedup(codes)
 
 
@@ -88,7 +83,7 @@ def route_punctuality(ontime: DataFrame, airport_codes: DataFrame) -> DataFrame:
 
 def run_route_punctuality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute the route report, write its lines as text under ``out_dir/report``, return the rows."""
-    ontime, codes = _tables(spark, data_dir, "ontime", "airport_codes")
+    ontime, codes = read_tables(spark, data_dir, "ontime", "airport_codes")
     out = out_dir or run_folder(spark, "route_punctuality")
     result = materialize(route_punctuality(ontime, codes), f"{out}/result")
     write_lines(result, "report", f"{out}/report")
@@ -174,7 +169,7 @@ def write_destination_report(result: DataFrame, path: str) -> None:
 
 
 def run_destination_delays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    ontime, codes = _tables(spark, data_dir, "ontime", "airport_codes")
+    ontime, codes = read_tables(spark, data_dir, "ontime", "airport_codes")
     out = out_dir or run_folder(spark, "destination_delays")
     result = materialize(destination_delays(ontime, codes), f"{out}/result")
     write_destination_report(result, f"{out}/report")
@@ -211,7 +206,7 @@ def origin_delays(ontime: DataFrame, airport_codes: DataFrame) -> DataFrame:
 
 
 def run_origin_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return origin_delays(*_tables(spark, data_dir, "ontime", "airport_codes"))
+    return origin_delays(*read_tables(spark, data_dir, "ontime", "airport_codes"))
 
 
 ORIGIN_DELAYS_SQL = _delay_stats_sql("origin_airport_id")
@@ -225,7 +220,7 @@ def monthly_destination_delays(ontime: DataFrame, airport_codes: DataFrame) -> D
 
 
 def run_monthly_destination_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_destination_delays(*_tables(spark, data_dir, "ontime", "airport_codes"))
+    return monthly_destination_delays(*read_tables(spark, data_dir, "ontime", "airport_codes"))
 
 
 MONTHLY_DESTINATION_DELAYS_SQL = _delay_stats_sql("dest_airport_id", month=True)
@@ -266,7 +261,7 @@ def ontime_quality_report(ontime: DataFrame, airport_codes: DataFrame) -> DataFr
 
 
 def run_ontime_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ontime_quality_report(*_tables(spark, data_dir, "ontime", "airport_codes"))
+    return ontime_quality_report(*read_tables(spark, data_dir, "ontime", "airport_codes"))
 
 
 ONTIME_QUALITY_REPORT_SQL = """
@@ -297,7 +292,7 @@ def unknown_airport_ids(ontime: DataFrame, airport_codes: DataFrame) -> DataFram
 
 
 def run_unknown_airport_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unknown_airport_ids(*_tables(spark, data_dir, "ontime", "airport_codes"))
+    return unknown_airport_ids(*read_tables(spark, data_dir, "ontime", "airport_codes"))
 
 
 UNKNOWN_AIRPORT_IDS_SQL = """
@@ -329,7 +324,7 @@ def carrier_punctuality(ontime: DataFrame) -> DataFrame:
 
 
 def run_carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return carrier_punctuality(*_tables(spark, data_dir, "ontime"))
+    return carrier_punctuality(*read_tables(spark, data_dir, "ontime"))
 
 
 _FLAGS_SQL = """
@@ -361,7 +356,7 @@ def daily_route_punctuality(ontime: DataFrame) -> DataFrame:
 
 
 def run_daily_route_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_route_punctuality(*_tables(spark, data_dir, "ontime"))
+    return daily_route_punctuality(*read_tables(spark, data_dir, "ontime"))
 
 
 DAILY_ROUTE_PUNCTUALITY_SQL = f"""
@@ -391,7 +386,7 @@ def worst_routes_top10(ontime: DataFrame, min_flights: int = 100, k: int = 10) -
 
 
 def run_worst_routes_top10(spark: SparkSession, data_dir: str) -> DataFrame:
-    return worst_routes_top10(*_tables(spark, data_dir, "ontime"))
+    return worst_routes_top10(*read_tables(spark, data_dir, "ontime"))
 
 
 WORST_ROUTES_TOP10_SQL = f"""
@@ -420,7 +415,7 @@ def cancellation_reasons_monthly(ontime: DataFrame) -> DataFrame:
 
 
 def run_cancellation_reasons_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cancellation_reasons_monthly(*_tables(spark, data_dir, "ontime"))
+    return cancellation_reasons_monthly(*read_tables(spark, data_dir, "ontime"))
 
 
 CANCELLATION_REASONS_MONTHLY_SQL = """
@@ -448,7 +443,7 @@ def destination_delay_histogram(ontime: DataFrame) -> DataFrame:
 
 
 def run_destination_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return destination_delay_histogram(*_tables(spark, data_dir, "ontime"))
+    return destination_delay_histogram(*read_tables(spark, data_dir, "ontime"))
 
 
 DESTINATION_DELAY_HISTOGRAM_SQL = """
@@ -474,7 +469,7 @@ def airport_traffic_rank(ontime: DataFrame) -> DataFrame:
 
 
 def run_airport_traffic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return airport_traffic_rank(*_tables(spark, data_dir, "ontime"))
+    return airport_traffic_rank(*read_tables(spark, data_dir, "ontime"))
 
 
 AIRPORT_TRAFFIC_RANK_SQL = """
@@ -506,7 +501,7 @@ def rolling_7day_late_rate(ontime: DataFrame) -> DataFrame:
 
 
 def run_rolling_7day_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolling_7day_late_rate(*_tables(spark, data_dir, "ontime"))
+    return rolling_7day_late_rate(*read_tables(spark, data_dir, "ontime"))
 
 
 ROLLING_7DAY_LATE_RATE_SQL = f"""
@@ -542,7 +537,7 @@ def route_delay_quantiles_approx(ontime: DataFrame, accuracy: int = 10_000) -> D
 
 
 def run_route_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return route_delay_quantiles_approx(*_tables(spark, data_dir, "ontime"))
+    return route_delay_quantiles_approx(*read_tables(spark, data_dir, "ontime"))
 
 
 def distinct_tails_per_carrier_approx(ontime: DataFrame, lg_nominal_entries: int = 12) -> DataFrame:
@@ -560,7 +555,7 @@ def distinct_tails_per_carrier_approx(ontime: DataFrame, lg_nominal_entries: int
 
 
 def run_distinct_tails_per_carrier_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_tails_per_carrier_approx(*_tables(spark, data_dir, "ontime"))
+    return distinct_tails_per_carrier_approx(*read_tables(spark, data_dir, "ontime"))
 
 
 # ---------------------------------------------------------------- carrier shares of routes
@@ -578,7 +573,7 @@ def carrier_route_share(ontime: DataFrame) -> DataFrame:
 
 
 def run_carrier_route_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return carrier_route_share(*_tables(spark, data_dir, "ontime"))
+    return carrier_route_share(*read_tables(spark, data_dir, "ontime"))
 
 
 CARRIER_ROUTE_SHARE_SQL = """

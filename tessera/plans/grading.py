@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import prepare_session, run_folder
+from tessera.operators.prefix import previous_row
+from tessera.session import run_folder
 from tessera.sources.sinks import materialize
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_tables
 
 # Verdict texts: a pass, a mismatch, and the two error outcomes.
 PASS_TEXT = "OK"
@@ -31,11 +32,6 @@ EMPTY_RESULT_JSON = '{"result":[]}'
 VERDICT_COLUMNS = ["submission_id", "package_id", "seq", "test_name", "res", "descr"]
 
 
-def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    prepare_session(spark)
-    return [read_table(spark, data_dir, n) for n in names]
-
-
 def explode_tests(packages: DataFrame) -> DataFrame:
     """One row per case of each non-null test list, with its 0-based position and package fields."""
     cases = packages.select("submission_id", "packageId", "functionName",
@@ -108,14 +104,14 @@ def append_verdicts(verdicts: DataFrame, results_path: str) -> None:
 
 
 def run_grade_packages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    packages, executions = _tables(spark, data_dir, "test_packages", "test_executions")
+    packages, executions = read_tables(spark, data_dir, "test_packages", "test_executions")
     out = out_dir or run_folder(spark, "grade_packages")
     append_verdicts(grade_packages(packages, executions), f"{out}/verdicts")
     return spark.read.parquet(f"{out}/verdicts")
 
 
 def run_explode_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    (packages,) = _tables(spark, data_dir, "test_packages")
+    (packages,) = read_tables(spark, data_dir, "test_packages")
     return explode_tests(packages)
 
 
@@ -182,7 +178,7 @@ def package_results(packages: DataFrame, executions: DataFrame) -> DataFrame:
 
 
 def run_package_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return package_results(*_tables(spark, data_dir, "test_packages", "test_executions"))
+    return package_results(*read_tables(spark, data_dir, "test_packages", "test_executions"))
 
 
 PACKAGE_RESULTS_SQL = f"""
@@ -222,7 +218,7 @@ def grading_summary_by_function(packages: DataFrame, executions: DataFrame) -> D
 
 
 def run_grading_summary_by_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grading_summary_by_function(*_tables(spark, data_dir, "test_packages", "test_executions"))
+    return grading_summary_by_function(*read_tables(spark, data_dir, "test_packages", "test_executions"))
 
 
 GRADING_SUMMARY_BY_FUNCTION_SQL = f"""
@@ -244,7 +240,7 @@ def flaky_tests(packages: DataFrame, executions: DataFrame) -> DataFrame:
 
 
 def run_flaky_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flaky_tests(*_tables(spark, data_dir, "test_packages", "test_executions"))
+    return flaky_tests(*read_tables(spark, data_dir, "test_packages", "test_executions"))
 
 
 FLAKY_TESTS_SQL = f"""
@@ -267,7 +263,7 @@ def grading_turnaround(packages: DataFrame, executions: DataFrame) -> DataFrame:
 
 
 def run_grading_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grading_turnaround(*_tables(spark, data_dir, "test_packages", "test_executions"))
+    return grading_turnaround(*read_tables(spark, data_dir, "test_packages", "test_executions"))
 
 
 GRADING_TURNAROUND_SQL = """
@@ -342,3 +338,52 @@ FROM s WHERE rn = 1
 def write_package_results(results: DataFrame, path: str) -> DataFrame:
     """Store the per-package documents as the table lookups are served from."""
     return materialize(results, path)
+
+
+# ---------------------------------------------------------------- resubmissions
+
+def package_resubmission_gaps(packages: DataFrame, executions: DataFrame) -> DataFrame:
+    """Every submission with the previous submission of the same package id (by received_at, then
+    submission_id): the time since it in whole milliseconds (rounded down) and whether the ordered list of
+    pass/fail results changed.  A package's first submission has null previous fields.
+
+    Results are summarised per submission first (bounded by one submission's cases);
+    the previous submission is found with a balanced lag, so a package id that is
+    resubmitted very often is not one task.
+    """
+    verdicts = grade_packages(packages, executions)
+    signature = verdicts.groupBy("submission_id").agg(
+        F.sort_array(F.collect_list(F.struct("seq", "res"))).alias("__r")).select(
+        "submission_id", F.sha2(F.to_json(F.transform("__r", lambda x: x.getField("res"))), 256).alias("results"))
+    subs = packages.select("submission_id", F.col("packageId").alias("package_id"), "received_at",
+                           F.unix_micros("received_at").alias("__t"))
+    keyed = subs.join(signature, "submission_id", "left").withColumn(
+        "results", F.coalesce("results", F.sha2(F.lit("[]"), 256)))
+    prev = previous_row(keyed, ["__t", "submission_id"], ["submission_id", "__t", "results"], group=["package_id"])
+    return prev.select(
+        "package_id", "submission_id", "received_at",
+        F.col("prev_submission_id").alias("previous_submission_id"),
+        F.floor((F.col("__t") - F.col("prev___t")) / F.lit(1000)).cast("bigint").alias("gap_ms"),
+        F.when(F.col("prev_results").isNotNull(), F.col("results") != F.col("prev_results")).alias("results_changed"))
+
+
+def run_package_resubmission_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return package_resubmission_gaps(*read_tables(spark, data_dir, "test_packages", "test_executions"))
+
+
+PACKAGE_RESUBMISSION_GAPS_SQL = f"""
+WITH v AS (
+  SELECT submission_id, to_json(list(res ORDER BY seq))::VARCHAR AS r FROM ({_VERDICTS_SQL}) GROUP BY submission_id
+), s AS (
+  SELECT p.packageId AS package_id, p.submission_id, p.received_at, coalesce(v.r, '[]') AS r
+  FROM test_packages p LEFT JOIN v ON p.submission_id = v.submission_id
+), w AS (
+  SELECT *, lag(submission_id) OVER o AS previous_submission_id, lag(received_at) OVER o AS prev_at,
+         lag(r) OVER o AS prev_r
+  FROM s WINDOW o AS (PARTITION BY package_id ORDER BY received_at, submission_id)
+)
+SELECT package_id, submission_id, received_at, previous_submission_id,
+       CAST(floor((epoch_us(received_at) - epoch_us(prev_at)) / 1000) AS BIGINT) AS gap_ms,
+       CASE WHEN prev_r IS NOT NULL THEN r <> prev_r END AS results_changed
+FROM w
+"""

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import half_even_2dp
 from tessera.functions.urls import last_param, query_params
-from tessera.session import prepare_session, run_folder
+from tessera.session import run_folder
 from tessera.sources.sinks import materialize
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_tables
 
 DEFAULT_URL = "localhost"
 # Report label: "mean response time".
@@ -24,11 +24,6 @@ LATENCY_REPORT_LABEL = "Среднее время отклика"
 ATTEMPT_CHUNK = 100_000
 
 
-def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    prepare_session(spark)
-    return [read_table(spark, data_dir, n) for n in names]
-
-
 def parse_probe_requests(requests: DataFrame) -> DataFrame:
     """Target URL, requested call count and parse status of each request.
 
@@ -51,7 +46,7 @@ def parse_probe_requests(requests: DataFrame) -> DataFrame:
 
 
 def run_parse_probe_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    (requests,) = _tables(spark, data_dir, "probe_requests")
+    (requests,) = read_tables(spark, data_dir, "probe_requests")
     return parse_probe_requests(requests).drop("uri")
 
 
@@ -102,7 +97,7 @@ def replicate_requests(requests: DataFrame) -> DataFrame:
 
 
 def run_replicate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replicate_requests(*_tables(spark, data_dir, "probe_requests"))
+    return replicate_requests(*read_tables(spark, data_dir, "probe_requests"))
 
 
 REPLICATE_REQUESTS_SQL = f"""
@@ -155,7 +150,7 @@ def bad_count_requests(requests: DataFrame) -> DataFrame:
 
 
 def run_latency_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    requests, samples = _tables(spark, data_dir, "probe_requests", "probe_samples")
+    requests, samples = read_tables(spark, data_dir, "probe_requests", "probe_samples")
     out = out_dir or run_folder(spark, "latency_report")
     bad_count_requests(requests).write.mode("errorifexists").parquet(f"{out}/rejects")
     return materialize(latency_report(requests, samples), f"{out}/result")
@@ -197,7 +192,7 @@ def incomplete_probes(requests: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def run_incomplete_probes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incomplete_probes(*_tables(spark, data_dir, "probe_requests", "probe_samples"))
+    return incomplete_probes(*read_tables(spark, data_dir, "probe_requests", "probe_samples"))
 
 
 INCOMPLETE_PROBES_SQL = f"""
@@ -240,7 +235,7 @@ def url_failure_rates(requests: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def run_url_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return url_failure_rates(*_tables(spark, data_dir, "probe_requests", "probe_samples"))
+    return url_failure_rates(*read_tables(spark, data_dir, "probe_requests", "probe_samples"))
 
 
 URL_FAILURE_RATES_SQL = f"""
@@ -271,7 +266,7 @@ def latency_percentiles_by_url_approx(requests: DataFrame, samples: DataFrame, a
 
 
 def run_latency_percentiles_by_url_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latency_percentiles_by_url_approx(*_tables(spark, data_dir, "probe_requests", "probe_samples"))
+    return latency_percentiles_by_url_approx(*read_tables(spark, data_dir, "probe_requests", "probe_samples"))
 
 
 LATENCY_STREAM_SQL = f"""
@@ -308,7 +303,7 @@ def url_daily_latency_slo(requests: DataFrame, samples: DataFrame, threshold_ms:
 
 
 def run_url_daily_latency_slo(spark: SparkSession, data_dir: str) -> DataFrame:
-    return url_daily_latency_slo(*_tables(spark, data_dir, "probe_requests", "probe_samples"))
+    return url_daily_latency_slo(*read_tables(spark, data_dir, "probe_requests", "probe_samples"))
 
 
 URL_DAILY_LATENCY_SLO_SQL = f"""

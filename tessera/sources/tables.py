@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera import schemas
+from tessera.session import prepare_session
 
 
 def table_path(folder: str, name: str) -> str:
@@ -16,6 +17,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Batch reads of several tables, after pinning the session time zone to UTC."""
+    prepare_session(spark)
+    return [read_table(spark, folder, n) for n in names]
+
+
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of the files of one table in ``folder``.

@@ -46,8 +46,13 @@ def merge_status_batch(spark: SparkSession, executions: DataFrame, table_path: s
     def merge(batch: DataFrame, batch_id: int) -> None:
         earlier = [v for v in list_subfolders(spark, table_path) if int(v.split("=")[1]) < batch_id]
         current = spark.read.parquet(f"{table_path}/{earlier[-1]}") if earlier else None
-        merged = grading.merge_latest_status(current, grading.submission_status(batch, executions))
-        merged.write.mode("overwrite").parquet(f"{table_path}/v={batch_id:020d}")
+        # The submissions are used twice (their cases and their own row), so the batch is kept once.
+        batch.persist()
+        try:
+            merged = grading.merge_latest_status(current, grading.submission_status(batch, executions))
+            merged.write.mode("overwrite").parquet(f"{table_path}/v={batch_id:020d}")
+        finally:
+            batch.unpersist()
     return merge
 
 

@@ -24,3 +24,19 @@ def test_running_sum_without_group(spark):
     pdf = pd.DataFrame({"k": list(range(100)), "v": [1] * 100})
     got = running_sum(spark.createDataFrame(pdf), "k", ["v"], pieces=8).toPandas().sort_values("k")
     assert list(got["run_v"]) == list(range(1, 101))
+
+
+def test_previous_row_matches_shift_with_a_hot_group(spark):
+    from tessera.operators.prefix import previous_row
+    rng = np.random.default_rng(5)
+    n = 3000
+    group = np.where(rng.random(n) < 0.6, 1, rng.integers(2, 9, n))
+    pdf = pd.DataFrame({"g": group.astype("int64"), "k": rng.permutation(n).astype("int64"),
+                        "v": rng.integers(0, 100, n).astype("int64")})
+    got = previous_row(spark.createDataFrame(pdf), "k", ["v", "k"], group=["g"], pieces=12).toPandas()
+    want = pdf.sort_values(["g", "k"]).assign(prev_v=lambda d: d.groupby("g")["v"].shift(),
+                                              prev_k=lambda d: d.groupby("g")["k"].shift())
+    merged = want.merge(got, on=["g", "k", "v"], suffixes=("", "_got"))
+    assert len(merged) == n
+    assert merged["prev_v"].fillna(-1).astype("int64").tolist() == merged["prev_v_got"].fillna(-1).astype("int64").tolist()
+    assert merged["prev_k"].fillna(-1).astype("int64").tolist() == merged["prev_k_got"].fillna(-1).astype("int64").tolist()
