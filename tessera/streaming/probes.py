@@ -11,11 +11,19 @@ from tessera.sources.tables import read_table, read_table_stream
 from tessera.streaming.runner import keyed_batch_writer, latest_per_key, run_until_caught_up
 
 
-def _in_plan(sample_stream: DataFrame, requests: DataFrame) -> DataFrame:
-    """Distinct in-plan samples of 'ok' requests; repeats of (request, attempt) are dropped by state."""
+def _in_plan(sample_stream: DataFrame, requests: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
+    """Distinct in-plan samples of 'ok' requests; repeats of (request, attempt) are dropped by state.
+
+    With ``allowed_lateness`` the repeat-detection state is bounded by a watermark on
+    ``started_at`` (samples later than that are dropped); without it every sample counts.
+    """
     parsed = probes.parse_probe_requests(requests).where(F.col("status") == "ok").select(
         "request_id", "url", "requested")
-    s = sample_stream.dropDuplicates(["request_id", "attempt"])
+    if allowed_lateness:
+        s = sample_stream.withWatermark("started_at", allowed_lateness).dropDuplicatesWithinWatermark(
+            ["request_id", "attempt"])
+    else:
+        s = sample_stream.dropDuplicates(["request_id", "attempt"])
     return s.join(parsed, "request_id").where((F.col("attempt") >= 0) & (F.col("attempt") < F.col("requested")))
 
 
@@ -49,9 +57,11 @@ def read_emitted(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
-def latency_hourly_windows(sample_stream: DataFrame, requests: DataFrame) -> DataFrame:
-    """Calls, failures and mean latency per URL and UTC hour of the call start, late samples included."""
-    s = _in_plan(sample_stream, requests)
+def latency_hourly_windows(sample_stream: DataFrame, requests: DataFrame,
+                           allowed_lateness: str | None = None) -> DataFrame:
+    """Calls, failures and mean latency per URL and UTC hour of the call start, late samples included
+    (or, with ``allowed_lateness``, up to that lateness, which bounds the state)."""
+    s = _in_plan(sample_stream, requests, allowed_lateness)
     agg = s.groupBy(F.window("started_at", "1 hour").alias("w"), "url").agg(
         F.count(F.lit(1)).alias("n_samples"), F.count_if(~F.col("ok")).alias("n_failed"),
         F.avg("latency_ms").alias("mean_latency_ms"))
