@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera import schemas
@@ -30,7 +32,6 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     The table may be a single parquet file or a folder of parquet files; files that
     appear later are picked up as new micro-batches.
     """
-    import os
     path = table_path(folder, name)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:

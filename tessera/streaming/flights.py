@@ -12,6 +12,8 @@ from tessera.sources.tables import read_table, read_table_stream
 from tessera.streaming.runner import keyed_batch_writer, latest_per_key, run_until_caught_up
 
 ROUTE_KEYS = [fl.ORIGIN, fl.DEST]
+ROUTE_STATS_SCHEMA = ("origin_airport_id INT, dest_airport_id INT, n_flights BIGINT, n_late BIGINT, "
+                      "n_cancelled BIGINT, max_delay DOUBLE")
 
 
 def route_stats_stream(flights_stream: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def start_route_stats_stream(flights_stream: DataFrame, table_path: str, checkpo
 
 def read_route_punctuality(spark: SparkSession, table_path: str, airport_codes: DataFrame) -> DataFrame:
     """Current route report: latest totals per route, shares, and names from the lookup."""
-    stats = fl.route_percentages(latest_per_key(spark, table_path, ROUTE_KEYS))
+    stats = fl.route_percentages(latest_per_key(spark, table_path, ROUTE_KEYS, ROUTE_STATS_SCHEMA))
     named = attach_names(stats, airport_names(airport_codes), [(fl.ORIGIN, "origin_name"), (fl.DEST, "dest_name")])
     return named.select(fl.ORIGIN, fl.DEST, "origin_name", "dest_name", "n_flights", "n_late", "n_cancelled",
                         "max_delay", "pct_late", "pct_cancelled", "pct_disrupted")

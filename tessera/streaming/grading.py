@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.plans import grading
 from tessera.session import prepare_session, run_folder
 from tessera.sources.tables import read_table, read_table_stream
-from tessera.streaming.runner import list_subfolders, run_until_caught_up
+from tessera.streaming.runner import list_subfolders, read_output, run_until_caught_up
+
+VERDICT_SCHEMA = "submission_id BIGINT, package_id STRING, seq INT, test_name STRING, res BOOLEAN, descr STRING"
+STATUS_SCHEMA = ("package_id STRING, submission_id BIGINT, received_at TIMESTAMP, n_cases BIGINT, n_passed BIGINT, "
+                 "all_passed BOOLEAN, n_submissions BIGINT")
 
 
 def grading_stream(packages_stream: DataFrame, executions: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def start_grading_stream(spark: SparkSession, data_dir: str, results_path: str,
 def run_grading_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or run_folder(spark, "grading_stream")
     start_grading_stream(spark, data_dir, f"{out}/verdicts", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/verdicts")
+    return read_output(spark, f"{out}/verdicts", VERDICT_SCHEMA)
 
 
 def merge_status_batch(spark: SparkSession, executions: DataFrame, table_path: str):
@@ -60,7 +64,7 @@ def read_status_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest committed version of the status table."""
     versions = list_subfolders(spark, table_path)
     if not versions:
-        raise FileNotFoundError(f"no committed status table under {table_path}")
+        return spark.createDataFrame([], STATUS_SCHEMA)
     return spark.read.parquet(f"{table_path}/{versions[-1]}").select(*grading.STATUS_COLUMNS)
 
 

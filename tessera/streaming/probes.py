@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.plans import probes
 from tessera.session import prepare_session, run_folder
 from tessera.sources.tables import read_table, read_table_stream
-from tessera.streaming.runner import keyed_batch_writer, latest_per_key, run_until_caught_up
+from tessera.streaming.runner import keyed_batch_writer, latest_per_key, read_output, run_until_caught_up
 
 
 def _in_plan(sample_stream: DataFrame, requests: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
@@ -46,15 +46,15 @@ def run_latency_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or run_folder(spark, "latency_stream")
     samples = read_table_stream(spark, data_dir, "probe_samples", max_files_per_trigger)
     requests = read_table(spark, data_dir, "probe_requests")
-    writer = latency_stream(samples, requests).writeStream.outputMode("update").foreachBatch(
-        keyed_batch_writer(f"{out}/emitted"))
+    emitted = latency_stream(samples, requests)
+    writer = emitted.writeStream.outputMode("update").foreachBatch(keyed_batch_writer(f"{out}/emitted"))
     run_until_caught_up(writer, f"{out}/checkpoint")
-    return read_emitted(spark, f"{out}/emitted")
+    return read_emitted(spark, f"{out}/emitted", emitted.schema)
 
 
-def read_emitted(spark: SparkSession, path: str) -> DataFrame:
+def read_emitted(spark: SparkSession, path: str, schema) -> DataFrame:
     """Every request emitted so far (each appears in exactly one micro-batch folder)."""
-    return spark.read.parquet(path).drop("batch_id")
+    return read_output(spark, path, schema)
 
 
 def latency_hourly_windows(sample_stream: DataFrame, requests: DataFrame,
@@ -74,7 +74,7 @@ def run_latency_hourly_windows(spark: SparkSession, data_dir: str, out_dir: str
     out = out_dir or run_folder(spark, "latency_hourly_windows")
     samples = read_table_stream(spark, data_dir, "probe_samples", max_files_per_trigger)
     requests = read_table(spark, data_dir, "probe_requests")
-    writer = latency_hourly_windows(samples, requests).writeStream.outputMode("update").foreachBatch(
-        keyed_batch_writer(f"{out}/updates"))
+    windows = latency_hourly_windows(samples, requests)
+    writer = windows.writeStream.outputMode("update").foreachBatch(keyed_batch_writer(f"{out}/updates"))
     run_until_caught_up(writer, f"{out}/checkpoint")
-    return latest_per_key(spark, f"{out}/updates", ["window_start", "url"])
+    return latest_per_key(spark, f"{out}/updates", ["window_start", "url"], windows.schema)

@@ -22,9 +22,9 @@ def start_word_count_stream(lines_stream: DataFrame, table_path: str, checkpoint
     run_until_caught_up(writer, checkpoint)
 
 
-def read_word_counts(spark: SparkSession, table_path: str) -> DataFrame:
+def read_word_counts(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
     """Current totals: the latest written count of every word."""
-    return latest_per_key(spark, table_path, ["word"])
+    return latest_per_key(spark, table_path, ["word"], schema)
 
 
 def run_word_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -33,4 +33,4 @@ def run_word_count_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = out_dir or run_folder(spark, "word_count_stream")
     lines = read_table_stream(spark, data_dir, "corpus_lines", max_files_per_trigger)
     start_word_count_stream(lines, f"{out}/counts", f"{out}/checkpoint")
-    return read_word_counts(spark, f"{out}/counts")
+    return read_word_counts(spark, f"{out}/counts", word_count_stream(lines).schema)
