@@ -69,3 +69,24 @@ def test_failure_rates(tables):
     assert (a.n_requests, a.n_samples, a.n_failed) == (1, 3, 1)
     assert a.mean_ok_latency_ms == 15.0
     assert got["x"].failure_pct is None
+
+
+@pytest.mark.parametrize("uri, expected", [
+    ("/?testUrl=u&count=3.0", ("u", None, "bad_count")),
+    ("/?testUrl=u&count=%203", ("u", None, "bad_count")),
+    ("/?testUrl=u&count=-1", ("u", None, "bad_count")),
+    ("/?testUrl=u&count=", ("u", None, "bad_count")),
+    ("/?testUrl=u&count=1234567890", ("u", None, "bad_count")),
+    ("/?testUrl=u&count=123456789", ("u", 123456789, "ok")),
+    ("/?testUrl&count=2", ("", 2, "ok")),
+    ("/?count=2&testUrl=a%26b%3Dc&testUrl=last", ("last", 2, "ok")),
+    ("/?%74estUrl=dec&count=1", ("dec", 1, "ok")),
+    ("/?TESTURL=x&count=1", ("localhost", 0, "defaulted")),
+    ("/no-query", ("localhost", 0, "defaulted")),
+    ("/?testUrl=x&count=2?&z=1", ("x", None, "bad_count")),
+])
+def test_parse_edges(spark, uri, expected):
+    # Made-up request URIs covering parameter-order, repetition, escaping and count-format rules.
+    df = spark.createDataFrame([(1, T0, uri)], PROBE_REQUESTS)
+    r = probes.parse_probe_requests(df).first()
+    assert (r.url, r.requested, r.status) == expected

@@ -101,3 +101,11 @@ def test_word_count_combines_before_the_shuffle(spark):
     plan = words.word_count(src)._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
     assert "ReadSchema: struct<text:string>" in plan
+
+
+@pytest.mark.parametrize("text, empties", [("", 1), ("  a", 1), ("a  ", 0), (",,", 0), ("a, b", 0), ("…x", 1),
+                                           (" x", 1), ("\u00a0x", 0)])
+def test_empty_token_rule(spark, text, empties):
+    df = spark.createDataFrame([(1, "f", 1, text)], "line_id BIGINT, file_name STRING, line_no INT, text STRING")
+    got = {r.word: r["count"] for r in words.word_count_keep_empty(df).collect()}
+    assert got.get("", 0) == empties
