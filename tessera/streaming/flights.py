@@ -24,7 +24,7 @@ def route_stats_stream(flights_stream: DataFrame) -> DataFrame:
 
 def start_route_stats_stream(flights_stream: DataFrame, table_path: str, checkpoint: str) -> None:
     writer = route_stats_stream(flights_stream).writeStream.outputMode("update").foreachBatch(
-        keyed_batch_writer(table_path))
+        keyed_batch_writer(table_path, ROUTE_KEYS))
     run_until_caught_up(writer, checkpoint)
 
 

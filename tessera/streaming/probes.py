@@ -75,6 +75,7 @@ def run_latency_hourly_windows(spark: SparkSession, data_dir: str, out_dir: str
     samples = read_table_stream(spark, data_dir, "probe_samples", max_files_per_trigger)
     requests = read_table(spark, data_dir, "probe_requests")
     windows = latency_hourly_windows(samples, requests)
-    writer = windows.writeStream.outputMode("update").foreachBatch(keyed_batch_writer(f"{out}/updates"))
+    writer = windows.writeStream.outputMode("update").foreachBatch(
+        keyed_batch_writer(f"{out}/updates", ["window_start", "url"]))
     run_until_caught_up(writer, f"{out}/checkpoint")
     return latest_per_key(spark, f"{out}/updates", ["window_start", "url"], windows.schema)

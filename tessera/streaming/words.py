@@ -18,7 +18,7 @@ def word_count_stream(lines_stream: DataFrame) -> DataFrame:
 def start_word_count_stream(lines_stream: DataFrame, table_path: str, checkpoint: str) -> None:
     """Update mode: each micro-batch writes the words whose totals changed, keyed by batch id."""
     writer = word_count_stream(lines_stream).writeStream.outputMode("update").foreachBatch(
-        keyed_batch_writer(table_path))
+        keyed_batch_writer(table_path, ["word"]))
     run_until_caught_up(writer, checkpoint)
 
 
