@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 def running_sum(df: DataFrame, order: str, values: list[str], group: list[str] | None = None,
-                pieces: int = 64, accuracy: int = 10_000, prefix: str = "run_") -> DataFrame:
+                pieces: int = 64, accuracy: int = 1_000, prefix: str = "run_") -> DataFrame:
     """Add ``<prefix><value>``: the sum of ``value`` over the rows of the same group up to and
     including this row, in ascending ``order`` (a numeric column).
 
@@ -44,7 +44,7 @@ def running_sum(df: DataFrame, order: str, values: list[str], group: list[str] |
 
 
 def previous_row(df: DataFrame, order: str | list[str], columns: list[str], group: list[str] | None = None,
-                 pieces: int = 64, accuracy: int = 10_000, prefix: str = "prev_") -> DataFrame:
+                 pieces: int = 64, accuracy: int = 1_000, prefix: str = "prev_") -> DataFrame:
     """Add ``<prefix><column>``: the values of the row just before this one in its group, by ``order``.
 
     The first row of a group gets nulls.  As in ``running_sum``, each group's order

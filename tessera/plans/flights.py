@@ -522,11 +522,11 @@ SELECT *, CAST(100 * n_late_7d AS DOUBLE) / n_flights_7d AS pct_late_7d FROM w
 
 # ---------------------------------------------------------------- approximate summaries
 
-def route_delay_quantiles_approx(ontime: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def route_delay_quantiles_approx(ontime: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile delay per route of flown flights.
 
     ``percentile_approx`` keeps a bounded sketch per route (rank error about
-    1/accuracy of the route's rows), merged map-side before the shuffle.
+    1/accuracy, i.e. 0.1% of the route's rows), merged map-side before the shuffle.
     """
     flown = ontime.where((F.col(fl.CANCELLED) <= 0.5) & F.col(DELAY).isNotNull() & ~F.isnan(F.col(DELAY)))
     q = flown.groupBy(ORIGIN, DEST).agg(

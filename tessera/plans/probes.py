@@ -256,7 +256,7 @@ FROM per GROUP BY url
 """
 
 
-def latency_percentiles_by_url_approx(requests: DataFrame, samples: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def latency_percentiles_by_url_approx(requests: DataFrame, samples: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median, 95th and 99th percentile latency per URL over in-plan samples of 'ok' requests."""
     parsed = parse_probe_requests(requests).where(F.col("status") == "ok")
     q = samples_in_plan(parsed, samples).groupBy("url").agg(

@@ -90,3 +90,22 @@ def test_parse_edges(spark, uri, expected):
     df = spark.createDataFrame([(1, T0, uri)], PROBE_REQUESTS)
     r = probes.parse_probe_requests(df).first()
     assert (r.url, r.requested, r.status) == expected
+
+
+def test_latency_percentiles_within_rank_error(spark):
+    from .conftest import sf_dir
+    folder = sf_dir("sf0.01")
+    got = probes.run_latency_percentiles_by_url_approx(spark, folder).toPandas()
+    req = spark.read.parquet(f"{folder}/probe_requests.parquet")
+    smp = spark.read.parquet(f"{folder}/probe_samples.parquet")
+    parsed = probes.parse_probe_requests(req).where("status = 'ok'")
+    exact = probes.samples_in_plan(parsed, smp).select("url", "latency_ms").toPandas()
+    groups = exact.groupby("url")["latency_ms"].apply(list).to_dict()
+    assert set(groups) == set(got["url"])
+    for r in got.itertuples():
+        vals = groups[r.url]
+        assert r.n == len(vals)
+        for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            below = sum(1 for x in vals if x < v)
+            at_most = sum(1 for x in vals if x <= v)
+            assert below <= (q + 0.01) * len(vals) and at_most >= (q - 0.01) * len(vals)
