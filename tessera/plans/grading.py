@@ -296,6 +296,41 @@ def submission_status(packages: DataFrame, executions: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("n_submissions"))
 
 
+def executions_by_submission(executions: DataFrame) -> DataFrame:
+    """One row per submission: a map from case position to its recorded outcome.
+
+    Deduplicated first, so every position appears once; the map is bounded by the
+    size of one submission.
+    """
+    outcome = F.struct("output", "error_kind", "error_message")
+    return dedupe_executions(executions).groupBy("submission_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("test_index", outcome))).alias("runs"))
+
+
+def submission_counts_inline(packages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per-submission verdict counts computed inside each submission row.
+
+    ``runs`` comes from ``executions_by_submission``.  Each case is graded with the
+    same rules as ``grade_cases`` by looking its position up in the submission's
+    map, so no per-case rows or aggregation are needed; this form also works on a
+    stream of submissions joined to a static ``runs`` table.
+    """
+    joined = packages.join(runs, "submission_id", "left")
+
+    def passed(t: Column, i: Column) -> Column:
+        run = F.when(F.col("runs").isNotNull(), F.col("runs").getItem(i))
+        res, _ = verdict(t.getField("expectedResult"), t.getField("params"), run.getField("output"),
+                         run.getField("error_kind"), run.getField("error_message"), run.isNotNull())
+        return res
+
+    tests = F.coalesce(F.col("tests"), F.array())
+    return joined.select(
+        F.col("packageId").alias("package_id"), "submission_id", "received_at",
+        F.size(tests).cast("bigint").alias("n_cases"),
+        F.size(F.filter(F.transform(tests, passed), lambda r: r)).cast("bigint").alias("n_passed"),
+        F.lit(1).cast("bigint").alias("n_submissions"))
+
+
 def merge_latest_status(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Merge submission rows into the status table keyed by package id.
 

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.plans import grading
 from tessera.session import prepare_session, run_folder
 from tessera.sources.tables import read_table, read_table_stream
-from tessera.streaming.runner import list_subfolders, read_output, run_until_caught_up
+from tessera.streaming.runner import keyed_batch_writer, latest_per_key, read_output, run_until_caught_up
 
 VERDICT_SCHEMA = "submission_id BIGINT, package_id STRING, seq INT, test_name STRING, res BOOLEAN, descr STRING"
-STATUS_SCHEMA = ("package_id STRING, submission_id BIGINT, received_at TIMESTAMP, n_cases BIGINT, n_passed BIGINT, "
-                 "all_passed BOOLEAN, n_submissions BIGINT")
+STATUS_STATE_SCHEMA = ("package_id STRING, latest STRUCT<submission_id: BIGINT, received_at: TIMESTAMP, "
+                       "n_cases: BIGINT, n_passed: BIGINT>, n_submissions BIGINT")
 
 
 def grading_stream(packages_stream: DataFrame, executions: DataFrame) -> DataFrame:
@@ -41,42 +42,42 @@ def run_grading_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_output(spark, f"{out}/verdicts", VERDICT_SCHEMA)
 
 
-def merge_status_batch(spark: SparkSession, executions: DataFrame, table_path: str):
-    """foreachBatch function merging a batch of submissions into the versioned status table.
+def latest_status_stream(packages_stream: DataFrame, executions: DataFrame) -> DataFrame:
+    """The package status table as a streaming aggregation keyed by package id.
 
-    Version ``v=<batch_id>`` is computed from the newest committed version below it,
-    so replaying a batch after a failure rewrites the same version with the same rows.
+    Each arriving submission is graded inside its own row against the static map
+    of recorded executions; the aggregation then keeps, per package id, the
+    submission with the greatest (received_at, submission_id) and the number of
+    submissions.  The state store is the keyed table: a new id inserts a row, and
+    a row changes only when a later submission arrives, whatever the batch order.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in list_subfolders(spark, table_path) if int(v.split("=")[1]) < batch_id]
-        current = spark.read.parquet(f"{table_path}/{earlier[-1]}") if earlier else None
-        # The submissions are used twice (their cases and their own row), so the batch is kept once.
-        batch.persist()
-        try:
-            merged = grading.merge_latest_status(current, grading.submission_status(batch, executions))
-            merged.write.mode("overwrite").parquet(f"{table_path}/v={batch_id:020d}")
-        finally:
-            batch.unpersist()
-    return merge
-
-
-def read_status_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest committed version of the status table."""
-    versions = list_subfolders(spark, table_path)
-    if not versions:
-        return spark.createDataFrame([], STATUS_SCHEMA)
-    return spark.read.parquet(f"{table_path}/{versions[-1]}").select(*grading.STATUS_COLUMNS)
+    runs = grading.executions_by_submission(executions)
+    rows = grading.submission_counts_inline(packages_stream, runs)
+    latest = F.max_by(F.struct("submission_id", "received_at", "n_cases", "n_passed"),
+                      F.struct("received_at", "submission_id"))
+    return rows.groupBy("package_id").agg(latest.alias("latest"), F.sum("n_submissions").alias("n_submissions"))
 
 
 def start_latest_status_stream(spark: SparkSession, data_dir: str, table_path: str, checkpoint: str,
                                max_files_per_trigger: int | None = None) -> None:
+    """Update mode: each micro-batch writes the packages whose status changed, keyed by batch id."""
     prepare_session(spark)
     packages = read_table_stream(spark, data_dir, "test_packages", max_files_per_trigger)
     executions = read_table(spark, data_dir, "test_executions")
-    writer = packages.writeStream.foreachBatch(merge_status_batch(spark, executions, table_path))
+    writer = latest_status_stream(packages, executions).writeStream.outputMode("update").foreachBatch(
+        keyed_batch_writer(table_path, ["package_id"]))
     run_until_caught_up(writer, checkpoint)
 
 
+def read_status_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current status table: the latest written row of every package id."""
+    current = latest_per_key(spark, table_path, ["package_id"], STATUS_STATE_SCHEMA)
+    return current.select(
+        "package_id", "latest.submission_id", "latest.received_at", "latest.n_cases", "latest.n_passed",
+        ((F.col("latest.n_cases") > 0) & (F.col("latest.n_passed") == F.col("latest.n_cases"))).alias("all_passed"),
+        F.col("n_submissions").cast("bigint").alias("n_submissions"))
+
+
 def run_latest_status_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or run_folder(spark, "package_latest_status")
     start_latest_status_stream(spark, data_dir, f"{out}/status", f"{out}/checkpoint")
