@@ -318,7 +318,7 @@ def submission_counts_inline(packages: DataFrame, runs: DataFrame) -> DataFrame:
     joined = packages.join(runs, "submission_id", "left")
 
     def passed(t: Column, i: Column) -> Column:
-        run = F.when(F.col("runs").isNotNull(), F.col("runs").getItem(i))
+        run = F.when(F.col("runs").isNotNull(), F.col("runs")[i])
         res, _ = verdict(t.getField("expectedResult"), t.getField("params"), run.getField("output"),
                          run.getField("error_kind"), run.getField("error_message"), run.isNotNull())
         return res
