@@ -27,13 +27,14 @@ def _in_plan(sample_stream: DataFrame, requests: DataFrame, allowed_lateness: st
     return s.join(parsed, "request_id").where((F.col("attempt") >= 0) & (F.col("attempt") < F.col("requested")))
 
 
-def latency_stream(sample_stream: DataFrame, requests: DataFrame) -> DataFrame:
+def latency_stream(sample_stream: DataFrame, requests: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
     """Mean response time of each request, emitted in the micro-batch where its last attempt arrives.
 
     After completion no attempt can change the request's aggregate (repeats are
     dropped, out-of-plan attempts filtered), so update mode emits it exactly once.
+    ``allowed_lateness`` bounds the repeat-detection state (see ``_in_plan``).
     """
-    agg = _in_plan(sample_stream, requests).groupBy("request_id", "url", "requested").agg(
+    agg = _in_plan(sample_stream, requests, allowed_lateness).groupBy("request_id", "url", "requested").agg(
         F.count(F.lit(1)).alias("n"), F.sum("latency_ms").alias("total_ms"))
     return agg.where((F.col("requested") > 0) & (F.col("n") == F.col("requested"))).select(
         "request_id", "url", "requested", F.col("total_ms").cast("bigint").alias("total_ms"),
