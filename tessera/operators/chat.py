@@ -61,35 +61,42 @@ def encode_payload(message: str = "message", name: str = "name", color: str = "c
                               F.col(color).alias("color"), F.col(type_).alias("type")))
 
 
+def latest_micros(df: DataFrame, column: str) -> int | None:
+    """The largest value of a timestamp column, in microseconds since the epoch (one scalar aggregate)."""
+    return df.agg(F.max(F.unix_micros(column))).first()[0]
+
+
 def _bucket(ts: Column) -> Column:
     return F.floor(F.unix_seconds(ts) / BUCKET_SECONDS).cast("bigint")
 
 
-def session_buckets(sessions: DataFrame, horizon) -> DataFrame:
-    """One row per session and time bucket it overlaps; open-ended sessions run to ``horizon``.
+def session_buckets(sessions: DataFrame, horizon_micros: int) -> DataFrame:
+    """One row per session and time bucket it overlaps; open-ended sessions run to the horizon.
 
-    ``horizon`` is the latest message time the sessions will be joined against.
+    ``horizon_micros`` is the latest message time the sessions will be joined
+    against, in microseconds since the epoch (a plain number, so no time zone is
+    involved in passing it around).
     """
-    end = F.coalesce(F.col("closed_at"), F.lit(horizon).cast("timestamp"))
+    end = F.coalesce(F.col("closed_at"), F.timestamp_micros(F.lit(horizon_micros)))
     live = sessions.where(F.col("closed_at").isNull() | (F.col("closed_at") > F.col("opened_at")))
     return live.select(
         "session_id", "opened_at", "closed_at",
         F.explode(F.sequence(_bucket(F.col("opened_at")), _bucket(end))).alias("bucket"))
 
 
-def fan_out(lines: DataFrame, sessions: DataFrame, horizon=None) -> DataFrame:
+def fan_out(lines: DataFrame, sessions: DataFrame, horizon_micros: int | None = None) -> DataFrame:
     """Deliver every line to each session open when it arrived: opened_at <= ts < closed_at.
 
     The range test becomes an equi-join on the time bucket plus the exact test, so
     Spark plans a hash or sort-merge join instead of a nested loop.  A null
-    closed_at is open with no end; such sessions are bucketed up to ``horizon``
-    (by default the latest message time).
+    closed_at is open with no end; such sessions are bucketed up to
+    ``horizon_micros`` (by default the latest message time).
     """
-    if horizon is None:
-        horizon = lines.agg(F.max("ts")).first()[0]
-    if horizon is None:
-        horizon = sessions.agg(F.max("opened_at")).first()[0]
-    buckets = session_buckets(sessions, horizon)
+    if horizon_micros is None:
+        horizon_micros = latest_micros(lines, "ts")
+    if horizon_micros is None:
+        horizon_micros = latest_micros(sessions, "opened_at")
+    buckets = session_buckets(sessions, horizon_micros or 0)
     keyed = lines.withColumn("bucket", _bucket(F.col("ts")))
     joined = keyed.join(buckets, "bucket").where(
         (F.col("opened_at") <= F.col("ts")) & (F.col("closed_at").isNull() | (F.col("ts") < F.col("closed_at"))))

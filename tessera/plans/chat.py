@@ -93,7 +93,7 @@ def message_delivery(messages: DataFrame, sessions: DataFrame) -> DataFrame:
     """Which session is shown which line: every line to all sessions open at its arrival."""
     lines = message_lines(messages)
     # The latest arrival bounds the buckets of still-open sessions; one column of the raw table gives it.
-    horizon = messages.agg(F.max("ts")).first()[0]
+    horizon = chat.latest_micros(messages, "ts")
     delivered = chat.fan_out(lines, sessions.select("session_id", "opened_at", "closed_at"), horizon)
     return delivered.select("msg_id", "session_id", "ts", "server_id", "line")
 
@@ -114,8 +114,11 @@ WHERE l.line IS NOT NULL
 
 
 def _time_bounds(sessions: DataFrame):
-    row = sessions.agg(F.min("opened_at").alias("lo"), F.max("opened_at").alias("hi")).first()
-    return row["lo"], row["hi"]
+    """Earliest and latest connect time as timestamp literals (carried as epoch microseconds)."""
+    row = sessions.agg(F.min(F.unix_micros("opened_at")).alias("lo"), F.max(F.unix_micros("opened_at")).alias("hi")).first()
+    if row["lo"] is None:
+        return None, None
+    return F.timestamp_micros(F.lit(row["lo"])), F.timestamp_micros(F.lit(row["hi"]))
 
 
 def open_connections(sessions: DataFrame) -> DataFrame:
@@ -128,7 +131,7 @@ def open_connections(sessions: DataFrame) -> DataFrame:
     lo, hi = _time_bounds(sessions)
     if lo is None:
         return sessions.sparkSession.createDataFrame([], "at_hour TIMESTAMP, server_id INT, n_open BIGINT")
-    first_hour, last_hour = F.date_trunc("hour", F.lit(lo)), F.date_trunc("hour", F.lit(hi))
+    first_hour, last_hour = F.date_trunc("hour", lo), F.date_trunc("hour", hi)
     opens = sessions.select("server_id", chat.next_whole_hour(F.col("opened_at")).alias("h"),
                             F.lit(1).alias("delta"))
     closes = sessions.where(F.col("closed_at").isNotNull()).select(
@@ -171,7 +174,7 @@ def session_concurrency_peak(sessions: DataFrame) -> DataFrame:
     lo, hi = _time_bounds(sessions)
     if lo is None:
         return sessions.sparkSession.createDataFrame([], "on_date DATE, server_id INT, peak_open BIGINT")
-    first_day, last_day = F.to_date(F.lit(lo)), F.to_date(F.lit(hi))
+    first_day, last_day = F.to_date(lo), F.to_date(hi)
     opens = sessions.select("server_id", F.col("opened_at").alias("t"), F.lit(1).alias("delta"))
     closes = sessions.where(F.col("closed_at").isNotNull()).select(
         "server_id", F.col("closed_at").alias("t"), F.lit(-1).alias("delta"))
