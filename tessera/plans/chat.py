@@ -115,7 +115,8 @@ WHERE l.line IS NOT NULL
 
 def _time_bounds(sessions: DataFrame):
     """Earliest and latest connect time as timestamp literals (carried as epoch microseconds)."""
-    row = sessions.agg(F.min(F.unix_micros("opened_at")).alias("lo"), F.max(F.unix_micros("opened_at")).alias("hi")).first()
+    micros = F.unix_micros("opened_at")
+    row = sessions.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
     if row["lo"] is None:
         return None, None
     return F.timestamp_micros(F.lit(row["lo"])), F.timestamp_micros(F.lit(row["hi"]))

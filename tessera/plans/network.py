@@ -43,7 +43,8 @@ def run_hub_hop_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HUB_HOP_DISTANCE_SQL = """
 WITH RECURSIVE src AS (
-  SELECT origin_airport_id AS id FROM ontime GROUP BY origin_airport_id ORDER BY count(*) DESC, origin_airport_id LIMIT 1
+  SELECT origin_airport_id AS id FROM ontime GROUP BY origin_airport_id
+  ORDER BY count(*) DESC, origin_airport_id LIMIT 1
 ), e AS (
   SELECT DISTINCT origin_airport_id AS a, dest_airport_id AS b FROM ontime WHERE cancelled <= 0.5
 ), bfs(node, hops) AS (
@@ -89,7 +90,8 @@ def airport_pagerank(ontime: DataFrame) -> DataFrame:
     """Weighted PageRank of airports, edge weights being flight counts per route."""
     weights = ontime.groupBy(F.col(ORIGIN).alias("src"), F.col(DEST).alias("dst")).agg(
         F.count(F.lit(1)).cast("double").alias("w"))
-    nodes = weights.select(F.col("src").alias("node")).unionByName(weights.select(F.col("dst").alias("node"))).distinct()
+    nodes = (weights.select(F.col("src").alias("node"))
+             .unionByName(weights.select(F.col("dst").alias("node"))).distinct())
     ranks = graph.pagerank(weights, nodes)
     return ranks.select(F.col("node").cast("int").alias("airport_id"), "rank")
 

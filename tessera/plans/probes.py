@@ -204,7 +204,8 @@ s AS (
   GROUP BY r.request_id
 ), j AS (
   SELECT r.request_id, r.url, r.requested, CAST(coalesce(n_present, 0) AS BIGINT) AS n_present,
-         CAST(r.requested - coalesce(n_present, 0) AS BIGINT) AS n_missing, CAST(coalesce(n_extra, 0) AS BIGINT) AS n_extra
+         CAST(r.requested - coalesce(n_present, 0) AS BIGINT) AS n_missing,
+         CAST(coalesce(n_extra, 0) AS BIGINT) AS n_extra
   FROM r LEFT JOIN s ON r.request_id = s.request_id
 )
 SELECT * FROM j WHERE n_missing > 0 OR n_extra > 0

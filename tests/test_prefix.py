@@ -38,5 +38,5 @@ def test_previous_row_matches_shift_with_a_hot_group(spark):
                                               prev_k=lambda d: d.groupby("g")["k"].shift())
     merged = want.merge(got, on=["g", "k", "v"], suffixes=("", "_got"))
     assert len(merged) == n
-    assert merged["prev_v"].fillna(-1).astype("int64").tolist() == merged["prev_v_got"].fillna(-1).astype("int64").tolist()
-    assert merged["prev_k"].fillna(-1).astype("int64").tolist() == merged["prev_k_got"].fillna(-1).astype("int64").tolist()
+    for c in ("prev_v", "prev_k"):
+        assert merged[c].fillna(-1).astype("int64").tolist() == merged[f"{c}_got"].fillna(-1).astype("int64").tolist()
