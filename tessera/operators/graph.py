@@ -12,12 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.lookup import bounded_broadcast
-from tessera.session import checkpoint_root
-
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from tessera.session import reliable_checkpoint as _checkpoint
 
 
 def bfs_hops(edges: DataFrame, source, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:

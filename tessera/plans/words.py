@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import tokens
 from tessera.operators.text import adjacent_pairs, count_by_key, tokenize, tokenize_positions
-from tessera.session import prepare_session, run_folder
+from tessera.session import prepare_session, reliable_checkpoint, run_folder
 from tessera.sources.sinks import materialize, shard_sorted, write_key_value_text
 from tessera.sources.tables import read_table
 
@@ -233,11 +233,11 @@ def heavy_hitter_words_approx(lines: DataFrame, share: float = 0.005, slack: flo
 
     Counts come from the map-side-combined word count, so each reported count is
     exact; the cut is placed ``slack`` below ``share`` so that every word at or
-    above the share is kept and none below ``share - slack`` is.  The total is a
-    single scalar aggregate.
+    above the share is kept and none below ``share - slack`` is.  The counts are
+    checkpointed once, so the total and the cut read them instead of the text.
     """
-    total = lines.select(F.sum(F.size(tokens("text")))).first()[0] or 0
-    counts = word_count(lines)
+    counts = reliable_checkpoint(word_count(lines))
+    total = counts.agg(F.sum("count")).first()[0] or 0
     return counts.where(F.col("count") >= F.lit((share - slack) * total)).select(
         "word", F.col("count").alias("count_est"))
 
