@@ -18,22 +18,22 @@ from tessera.session import reliable_checkpoint as _checkpoint
 def bfs_hops(edges: DataFrame, source, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:
     """Fewest edges from ``source`` to every reachable node: (node, hops).
 
-    Breadth-first frontier expansion: each round joins the newest frontier with
-    the edges and keeps the nodes not reached before.  It stops when a round adds
-    nothing, so the number of rounds is the source's eccentricity.
+    Breadth-first frontier expansion: each round joins the nodes reached in the
+    previous round with the edges and keeps the nodes not reached before.  The
+    reached set is checkpointed once per round; rounds stop when one adds nothing,
+    so their number is the source's eccentricity.  The distinct edge table is
+    broadcast when it is under the size bound.
     """
     spark = edges.sparkSession
-    e = edges.select(F.col(src).alias("__a"), F.col(dst).alias("__b")).distinct()
-    e = _checkpoint(e)
-    reached = spark.createDataFrame([(source, 0)], "node INT, hops INT")
-    frontier = reached
+    e = bounded_broadcast(_checkpoint(edges.select(F.col(src).alias("__a"), F.col(dst).alias("__b")).distinct()))
+    reached = _checkpoint(spark.createDataFrame([(source, 0)], "node INT, hops INT"))
     for hops in range(1, max_rounds + 1):
+        frontier = reached.where(F.col("hops") == hops - 1)
         step = frontier.join(e, frontier["node"] == e["__a"]).select(F.col("__b").alias("node")).distinct()
-        new = _checkpoint(step.join(reached, "node", "left_anti").select("node", F.lit(hops).alias("hops")))
-        if new.isEmpty():
-            break
+        new = step.join(reached, "node", "left_anti").select("node", F.lit(hops).alias("hops"))
         reached = _checkpoint(reached.unionByName(new))
-        frontier = new
+        if reached.where(F.col("hops") == hops).isEmpty():
+            break
     return reached
 
 
