@@ -177,8 +177,11 @@ def package_results(packages: DataFrame, executions: DataFrame) -> DataFrame:
     return per_pkg.select("package_id", "n_submissions", "n_verdicts", "n_passed", doc.alias("result_json"))
 
 
-def run_package_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return package_results(*read_tables(spark, data_dir, "test_packages", "test_executions"))
+def run_package_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the per-package documents and store them as the table lookups are served from."""
+    out = out_dir or run_folder(spark, "package_results")
+    results = package_results(*read_tables(spark, data_dir, "test_packages", "test_executions"))
+    return write_package_results(results, f"{out}/results")
 
 
 PACKAGE_RESULTS_SQL = f"""

@@ -95,3 +95,14 @@ def test_evaluate_registered_functions(spark):
     got = {(r.package_id, r.test_name): (r.res, r.descr.split("\n")[0]) for r in graded.collect()}
     assert got == {("a", "t1"): (True, "OK"), ("a", "t2"): (False, "Expected: 2 Output: 2.0"),
                    ("a", "t3"): (False, "Error: ScriptException"), ("b", "t1"): (False, "Error: NoSuchMethodException")}
+
+
+def test_lookups_read_the_stored_results(spark, scratch):
+    from .conftest import sf_dir
+    stored = grading.run_package_results(spark, sf_dir("sf0.001"), f"{scratch}/pkg")
+    some = stored.select("package_id").limit(1).first()[0]
+    ids = spark.createDataFrame([(some,), ("never submitted",)], "id STRING")
+    looked = {r.package_id: r.result_json for r in grading.lookup_package_results(
+        spark.read.parquet(f"{scratch}/pkg/results"), ids).collect()}
+    assert looked["never submitted"] == '{"result":[]}'
+    assert json.loads(looked[some])["result"] is not None

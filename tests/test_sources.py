@@ -83,3 +83,10 @@ def test_json_packages_quarantine(spark, scratch):
     assert by_id["p"].tests[0].params == '[1,"a",null]' and by_id["p"].tests[1].params is None
     assert by_id["q"].tests is None and by_id["q"].functionName is None
     assert sorted(r.line for r in spark.read.parquet(f"{scratch}/quarantine").collect()) == sorted(bad)
+
+
+def test_text_lines(spark, scratch):
+    from tessera.sources.text import read_text_lines
+    with open(os.path.join(scratch, "a.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write("x\r\ny\rz\n\n")
+    assert [r.text for r in read_text_lines(spark, scratch).collect()] == ["x", "y", "z", ""]
