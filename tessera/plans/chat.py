@@ -113,6 +113,11 @@ WHERE l.line IS NOT NULL
 """
 
 
+def _ever_open(sessions: DataFrame) -> DataFrame:
+    """Sessions open at some instant: still open, or closed after they opened."""
+    return sessions.where(F.col("closed_at").isNull() | (F.col("closed_at") > F.col("opened_at")))
+
+
 def _time_bounds(sessions: DataFrame):
     """Earliest and latest connect time as timestamp literals (carried as epoch microseconds)."""
     micros = F.unix_micros("opened_at")
@@ -133,9 +138,10 @@ def open_connections(sessions: DataFrame) -> DataFrame:
     if lo is None:
         return sessions.sparkSession.createDataFrame([], "at_hour TIMESTAMP, server_id INT, n_open BIGINT")
     first_hour, last_hour = F.date_trunc("hour", lo), F.date_trunc("hour", hi)
-    opens = sessions.select("server_id", chat.next_whole_hour(F.col("opened_at")).alias("h"),
-                            F.lit(1).alias("delta"))
-    closes = sessions.where(F.col("closed_at").isNotNull()).select(
+    live = _ever_open(sessions)
+    opens = live.select("server_id", chat.next_whole_hour(F.col("opened_at")).alias("h"),
+                        F.lit(1).alias("delta"))
+    closes = live.where(F.col("closed_at").isNotNull()).select(
         "server_id", chat.next_whole_hour(F.col("closed_at")).alias("h"), F.lit(-1).alias("delta"))
     deltas = (opens.unionByName(closes).where(F.col("h") <= last_hour)
               .groupBy("server_id", "h").agg(F.sum("delta").alias("delta")))
@@ -176,8 +182,9 @@ def session_concurrency_peak(sessions: DataFrame) -> DataFrame:
     if lo is None:
         return sessions.sparkSession.createDataFrame([], "on_date DATE, server_id INT, peak_open BIGINT")
     first_day, last_day = F.to_date(lo), F.to_date(hi)
-    opens = sessions.select("server_id", F.col("opened_at").alias("t"), F.lit(1).alias("delta"))
-    closes = sessions.where(F.col("closed_at").isNotNull()).select(
+    live = _ever_open(sessions)
+    opens = live.select("server_id", F.col("opened_at").alias("t"), F.lit(1).alias("delta"))
+    closes = live.where(F.col("closed_at").isNotNull()).select(
         "server_id", F.col("closed_at").alias("t"), F.lit(-1).alias("delta"))
     per_instant = (opens.unionByName(closes).where(F.to_date("t") <= last_day)
                    .groupBy("server_id", "t").agg(F.sum("delta").alias("delta"))

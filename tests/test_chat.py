@@ -91,3 +91,13 @@ def test_delivery_plan_is_an_equi_join(spark):
     plan = chat.message_delivery(messages, sessions)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_sessions_closed_before_opening_never_count(spark):
+    # Made-up sessions: one closes before it opens, one closes at the instant it opens.
+    rows = [(1, 0, at(10, 30), at(9, 10)), (2, 0, at(11, 0), at(11, 0)), (3, 0, at(9, 0), None)]
+    sessions = spark.createDataFrame(rows, CHAT_SESSIONS)
+    hourly = {r.at_hour: r.n_open for r in chat.open_connections(sessions).collect()}
+    assert hourly == {at(9, 0): 1, at(10, 0): 1, at(11, 0): 1}
+    peak = [r.peak_open for r in chat.session_concurrency_peak(sessions).collect()]
+    assert peak == [1]
