@@ -63,58 +63,46 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
 
 
 def pagerank(weights: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-             max_rounds: int = 2000, check_every: int = 10) -> DataFrame:
+             max_rounds: int = 2000, check_every: int = 5) -> DataFrame:
     """Weighted PageRank by power iteration: (node, rank), ranks summing to 1.
 
     ``weights`` holds (src, dst, w); ``nodes`` every node id (column ``node``).  A
     node with no outgoing weight spreads its rank evenly over all nodes.
 
-    Each round is one sparse product ``r' = b + P r``: one join with the edge table
-    and one aggregation, referencing the previous ranks once, so rounds chain
-    without the plan growing more than linearly.  The even spread of dangling rank
-    goes through a collector node outside the id range: dangling nodes send their
-    damped rank to it, and it hands its rank to every node in the next round.  The
-    fixed point is unchanged.  Every ``check_every`` rounds the ranks are
-    checkpointed and the largest relative change of the last round is compared
-    with ``tol``.
+    Each round computes ``b + d * P r`` with one join against the transition table
+    (broadcast when under the size bound) and one aggregation.  The rank lost at
+    nodes without outgoing weight is exactly what keeps the sum below 1, so adding
+    ``(1 - sum) / N`` to every node spreads it in the same round; the sum comes from
+    a one-row aggregate.  Each round is checkpointed, and every ``check_every``
+    rounds the largest relative change of the last round is compared with ``tol``.
     """
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    collector = F.lit(-(1 << 40)).cast("bigint")
     ids = nodes.select(F.col("node").cast("bigint").alias("node"))
     w = weights.select(F.col("src").cast("bigint").alias("src"), F.col("dst").cast("bigint").alias("dst"), "w")
     out_w = w.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    links = w.join(out_w, "src").select("src", "dst", (damping * F.col("w") / F.col("out_weight")).alias("p"))
-    to_collector = ids.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").select(
-        F.col("node").alias("src"), collector.alias("dst"), F.lit(damping).alias("p"))
-    from_collector = ids.select(collector.alias("src"), F.col("node").alias("dst"), F.lit(1.0 / n).alias("p"))
-    # The transition table is fixed for all rounds; under the size bound it is broadcast
-    # instead of shuffled, leaving one shuffle (the sum per node) per round.
-    matrix = bounded_broadcast(_checkpoint(links.unionByName(to_collector).unionByName(from_collector)))
-    base = _checkpoint(ids.select("node", F.lit((1.0 - damping) / n).alias("b")).unionByName(
-        ids.sparkSession.range(1).select(collector.alias("node"), F.lit(0.0).alias("b"))))
-    ranks = _checkpoint(base.select("node", F.when(F.col("b") > 0, F.lit(1.0 / n)).otherwise(F.lit(0.0))
-                                    .alias("rank")))
+    # The transition table is fixed for all rounds; under the size bound it is broadcast instead of shuffled.
+    matrix = bounded_broadcast(_checkpoint(
+        w.join(out_w, "src").select("src", "dst", (damping * F.col("w") / F.col("out_weight")).alias("p"))))
+    base = _checkpoint(ids.select("node", F.lit((1.0 - damping) / n).alias("x")))
+    ranks = _checkpoint(ids.select("node", F.lit(1.0 / n).alias("rank")))
 
     def step(r: DataFrame) -> DataFrame:
-        # r' = b + P r as one aggregation over the base terms and the flow terms: one shuffle per round.
         flow = r.join(matrix, r["node"] == matrix["src"]).select(
             F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("x"))
-        terms = base.select("node", F.col("b").alias("x")).unionByName(flow)
-        return terms.groupBy("node").agg(F.sum("x").alias("rank"))
-
-    done = 0
-    while done < max_rounds:
-        for _ in range(check_every - 1):
-            ranks = step(ranks)
-        previous = _checkpoint(ranks)
-        ranks = _checkpoint(step(previous))
-        done += check_every
-        delta = (ranks.where(F.col("node") != collector)
-                 .join(previous.withColumnRenamed("rank", "old"), "node")
-                 .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0])
-        if delta is None or delta < tol:
-            break
-    # At the fixed point the real nodes' ranks already include the collector's share.
-    return ranks.where(F.col("node") != collector)
+        partial = base.unionByName(flow).groupBy("node").agg(F.sum("x").alias("rank"))
+        total = partial.agg(F.sum("rank").alias("total")).select(
+            F.lit(1).alias("__one"), ((F.lit(1.0) - F.col("total")) / n).alias("spread"))
+        # ``total`` is a global aggregate: exactly one row.
+        return (partial.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
+                .select("node", (F.col("rank") + F.col("spread")).alias("rank")))
+
+    for done in range(1, max_rounds + 1):
+        previous, ranks = ranks, _checkpoint(step(ranks))
+        if done % check_every == 0:
+            delta = ranks.join(previous.withColumnRenamed("rank", "old"), "node").agg(
+                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+            if delta is None or delta < tol:
+                break
+    return ranks
