@@ -13,18 +13,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import reliable_checkpoint
+
 
 def running_sum(df: DataFrame, order: str, values: list[str], group: list[str] | None = None,
-                pieces: int = 64, accuracy: int = 1_000, prefix: str = "run_") -> DataFrame:
+                pieces: int = 64, accuracy: int = 1_000, prefix: str = "run_",
+                checkpoint_input: bool = True) -> DataFrame:
     """Add ``<prefix><value>``: the sum of ``value`` over the rows of the same group up to and
     including this row, in ascending ``order`` (a numeric column).
 
     Rows with equal ``order`` are summed in an arbitrary order among themselves, so
-    callers that need a tie rule encode it in ``order``.
+    callers that need a tie rule encode it in ``order``.  The input is read three
+    times (quantiles, pieces, piece totals), so by default it is checkpointed once
+    rather than recomputed from its sources each time.
     """
     g = list(group or [])
     keys = g if g else ["__all"]
     data = df if g else df.withColumn("__all", F.lit(0))
+    if checkpoint_input:
+        data = reliable_checkpoint(data)
     probs = [i / pieces for i in range(1, pieces)]
     bounds = data.groupBy(*keys).agg(F.percentile_approx(order, probs, accuracy).alias("__bounds"))
     cut = data.join(bounds, keys).withColumn(
@@ -44,20 +51,24 @@ def running_sum(df: DataFrame, order: str, values: list[str], group: list[str] |
 
 
 def previous_row(df: DataFrame, order: str | list[str], columns: list[str], group: list[str] | None = None,
-                 pieces: int = 64, accuracy: int = 1_000, prefix: str = "prev_") -> DataFrame:
+                 pieces: int = 64, accuracy: int = 1_000, prefix: str = "prev_",
+                 checkpoint_input: bool = True) -> DataFrame:
     """Add ``<prefix><column>``: the values of the row just before this one in its group, by ``order``.
 
     The first row of a group gets nulls.  As in ``running_sum``, each group's order
     range is cut into balanced pieces (by the first, numeric, order column); ``lag``
     runs inside each piece, and the first row of a piece takes the last row of the
     nearest earlier non-empty piece.  The order columns together must be unique
-    within a group.
+    within a group.  The input is read several times, so by default it is
+    checkpointed once.
     """
     order_cols = [order] if isinstance(order, str) else list(order)
     order = order_cols[0]
     g = list(group or [])
     keys = g if g else ["__all"]
     data = df if g else df.withColumn("__all", F.lit(0))
+    if checkpoint_input:
+        data = reliable_checkpoint(data)
     probs = [i / pieces for i in range(1, pieces)]
     bounds = data.groupBy(*keys).agg(F.percentile_approx(order, probs, accuracy).alias("__bounds"))
     cut = data.join(bounds, keys).withColumn(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import chat
 from tessera.operators.prefix import running_sum
-from tessera.session import run_folder
+from tessera.session import reliable_checkpoint, run_folder
 from tessera.sources.sinks import materialize
 from tessera.sources.tables import read_tables
 
@@ -234,10 +234,9 @@ def deliveries_per_session(messages: DataFrame, sessions: DataFrame) -> DataFram
     - N(opened_at) where N(t) counts lines strictly before t.  Lines and session
     boundaries are put in one time order (a boundary before the lines of the same
     instant) and N is read off a running count that ``operators.prefix`` splits
-    into balanced time pieces, so a busy hour is not one task.  One extra boundary
-    after every event gives the totals that still-open sessions see, in the same pass.
+    into balanced time pieces, so a busy hour is not one task.  Still-open sessions
+    see the totals, taken from the same written event table.
     """
-    spark = sessions.sparkSession
     lines = chat.message_lines(messages).select(
         "msg_id", "ts", (F.col("type") == chat.USER_MESSAGE).cast("int").alias("u"),
         (F.col("type") == chat.SYSTEM_MESSAGE).cast("int").alias("s"))
@@ -252,24 +251,23 @@ def deliveries_per_session(messages: DataFrame, sessions: DataFrame) -> DataFram
     micros = F.unix_micros("ts") - F.lit(origin)
     no_session, no_role = F.lit(None).cast("bigint"), F.lit(None).cast("int")
     zero = [F.lit(0).alias(c) for c in "aus"]
-    events = (lines.select(no_session.alias("session_id"), no_role.alias("role"),
-                           (micros * 4096 + 1 + F.pmod(F.xxhash64("msg_id"), F.lit(4095))).alias("k"),
-                           F.lit(1).alias("a"), "u", "s")
-              .unionByName(points.select("session_id", "role", (micros * 4096).alias("k"), *zero))
-              .unionByName(spark.range(1).select(no_session.alias("session_id"), F.lit(2).alias("role"),
-                                                 F.lit(1 << 62).alias("k"), *zero)))
-    counted = running_sum(events, "k", ["a", "u", "s"])
-    totals = counted.where(F.col("role") == 2).select(
-        F.lit(1).alias("__one"), *[F.col(f"run_{c}").alias(f"t_{c}") for c in "aus"])
+    # The narrow event table is written once: the messages are decoded a single time, and the
+    # totals and the running counts both read it.
+    events = reliable_checkpoint(
+        lines.select(no_session.alias("session_id"), no_role.alias("role"),
+                     (micros * 4096 + 1 + F.pmod(F.xxhash64("msg_id"), F.lit(4095))).alias("k"),
+                     F.lit(1).alias("a"), "u", "s")
+        .unionByName(points.select("session_id", "role", (micros * 4096).alias("k"), *zero)))
+    totals = events.agg(*[F.sum(c).alias(c) for c in "aus"]).first()
+    counted = running_sum(events, "k", ["a", "u", "s"], checkpoint_input=False)
     per_session = counted.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(*[
         F.sum(F.when(F.col("role") == 1, F.col(f"run_{c}")).otherwise(-F.col(f"run_{c}"))).alias(f"d_{c}")
         for c in "aus"])
-    result = (sessions.select("session_id", "server_id", "closed_at", F.lit(1).alias("__one"))
-              .join(per_session, "session_id", "left")
-              .join(F.broadcast(totals), "__one", "left"))  # totals holds exactly one row: the final boundary
+    result = sessions.select("session_id", "server_id", "closed_at").join(per_session, "session_id", "left")
 
     def count(c):
-        return (F.when(F.col("closed_at").isNull(), F.coalesce(F.col(f"t_{c}"), F.lit(0)) + F.col(f"d_{c}"))
+        total = F.lit(int(totals[c] or 0))
+        return (F.when(F.col("closed_at").isNull(), total + F.col(f"d_{c}"))
                 .otherwise(F.greatest(F.col(f"d_{c}"), F.lit(0))).cast("bigint"))
 
     return result.select("session_id", "server_id", count("a").alias("n_lines"), count("u").alias("n_user"),
