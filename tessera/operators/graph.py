@@ -40,10 +40,13 @@ def bfs_hops(edges: DataFrame, source, src: str = "src", dst: str = "dst", max_r
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:
     """Label every node with the smallest node id of its undirected component: (node, component).
 
-    Minimum-label propagation: each round a node takes the smallest label among
-    itself and its neighbours (one aggregation over the union of both).  Labels
-    never grow, so an unchanged label total means no label changed and the rounds
-    stop.  The symmetric edge table is broadcast when it is under the size bound.
+    Minimum-label propagation with pointer jumping: each round a node takes the
+    smallest label among itself and its neighbours (one aggregation over the union
+    of both), then the label of that label, which halves chains of labels, so the
+    number of rounds grows with the logarithm of the diameter rather than with the
+    diameter.  Labels never grow, so an unchanged label total means no label changed
+    and the rounds stop.  The symmetric edge table is broadcast when it is under the
+    size bound.
     """
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     sym = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(
@@ -54,7 +57,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     for _ in range(max_rounds):
         offers = labels.join(sym, labels["node"] == sym["a"]).select(F.col("b").alias("node"), "label")
-        labels = _checkpoint(offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")))
+        best = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        parent = best.select(F.col("node").alias("__p"), F.col("label").alias("__pl"))
+        jumped = best.join(parent, best["label"] == parent["__p"], "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("__pl"), F.col("label"))).alias("label"))
+        labels = _checkpoint(jumped)
         new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
         if new_total == total:
             break

@@ -65,3 +65,13 @@ def test_airport_pagerank_matches_brute_force(spark):
     assert set(got) == set(want)
     for v in want:
         assert abs(got[v] - want[v]) / want[v] < 1e-8
+
+
+def test_components_on_a_long_chain(spark):
+    # A made-up path 1-2-...-120 listed in shuffled order, plus a separate pair.
+    import random
+    edges = [(i, i + 1) for i in range(1, 120)] + [(500, 501)]
+    random.Random(4).shuffle(edges)
+    df = spark.createDataFrame(edges, "src INT, dst INT")
+    got = {r.node: r.component for r in graph.connected_components(df).collect()}
+    assert got == {**{i: 1 for i in range(1, 121)}, 500: 500, 501: 500}
