@@ -109,3 +109,13 @@ def test_latency_percentiles_within_rank_error(spark):
             below = sum(1 for x in vals if x < v)
             at_most = sum(1 for x in vals if x <= v)
             assert below <= (q + 0.01) * len(vals) and at_most >= (q - 0.01) * len(vals)
+
+
+def test_samples_are_deduplicated_on_the_full_key(spark):
+    from .conftest import sf_dir
+    folder = sf_dir("sf0.01")
+    df = probes.latency_report(spark.read.parquet(f"{folder}/probe_requests.parquet"),
+                               spark.read.parquet(f"{folder}/probe_samples.parquet"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" not in plan
+    assert "hashpartitioning(request_id" in plan and "attempt" in plan
