@@ -32,7 +32,7 @@ def tokens(text) -> Column:
 
 def nonempty(pieces) -> Column:
     """The non-empty entries of an array of split pieces."""
-    return F.filter(_col(pieces), lambda w: w != F.lit(""))
+    return F.array_remove(_col(pieces), "")
 
 
 def leading_empty_token(text, words) -> Column:

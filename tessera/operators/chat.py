@@ -78,7 +78,8 @@ def session_buckets(sessions: DataFrame, horizon_micros: int) -> DataFrame:
     involved in passing it around).
     """
     end = F.coalesce(F.col("closed_at"), F.timestamp_micros(F.lit(horizon_micros)))
-    live = sessions.where(F.col("closed_at").isNull() | (F.col("closed_at") > F.col("opened_at")))
+    live = sessions.where((F.unix_micros("opened_at") <= F.lit(horizon_micros)) & (
+        F.col("closed_at").isNull() | (F.col("closed_at") > F.col("opened_at"))))
     return live.select(
         "session_id", "opened_at", "closed_at",
         F.explode(F.sequence(_bucket(F.col("opened_at")), _bucket(end))).alias("bucket"))

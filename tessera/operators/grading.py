@@ -28,12 +28,15 @@ def _run_one(functions: dict[str, Callable], name, params) -> tuple[str | None,
         return None, SCRIPT_ERROR, "arguments are missing"
     try:
         args = json.loads(params)
-        result = fn(*args) if isinstance(args, list) else fn(args)
+        if not isinstance(args, list):
+            raise TypeError("arguments are not a list")
+        result = fn(*args)
     except Exception as exc:
         return None, SCRIPT_ERROR, f"{type(exc).__name__}: {exc}"
     if result is None:
         return None, SCRIPT_ERROR, "the function returned nothing"
-    return str(result), None, None
+    text = json.dumps(result) if isinstance(result, bool) else str(result)
+    return text.encode("utf-8", "replace").decode(), None, None
 
 
 def evaluate_cases(cases: DataFrame, functions: dict[str, Callable], name_col: str = "function_name",
@@ -42,7 +45,7 @@ def evaluate_cases(cases: DataFrame, functions: dict[str, Callable], name_col: s
 
     A name with no registered function gives a missing-function error; an
     exception, missing arguments or a None result give a script error.  Results
-    are converted with ``str()``.  The input keeps its partitioning; repartition
+    are converted with ``str()``, booleans to 'true' and 'false'.  The input keeps its partitioning; repartition
     it first to spread many cases of one package over several tasks.
     """
     out_schema = T.StructType(list(cases.schema.fields) + [
@@ -58,11 +61,3 @@ def evaluate_cases(cases: DataFrame, functions: dict[str, Callable], name_col: s
             yield pdf
 
     return cases.mapInPandas(run, out_schema)
-
-
-def grade_evaluated(evaluated: DataFrame) -> DataFrame:
-    """Verdicts (res, descr) for cases that carry their own output and error columns."""
-    from tessera.plans.grading import verdict
-    res, descr = verdict(F.col("expected"), F.col("params"), F.col("output"), F.col("error_kind"),
-                         F.col("error_message"), F.lit(True))
-    return evaluated.withColumns({"res": res, "descr": descr})

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Largest dimension shipped to every task as a broadcast: at most this many rows and
-# about this many bytes (strings counted by length, other values as 8 bytes).
+# about this many bytes (strings and binaries counted by their bytes, other values as 8).
 BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 256 << 20
 
 
 def _row_bytes(df: DataFrame):
-    sizes = [F.coalesce(F.length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, T.StringType) else F.lit(8)
+    sizes = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, (T.StringType, T.BinaryType))
+             else F.lit(8)
              for f in df.schema.fields]
     return sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
 
@@ -22,11 +23,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows and about ``max_bytes`` bytes.
 
-    The check reads at most ``max_rows + 1`` rows in one small aggregation, so it
-    stays cheap for any input.  Larger inputs are returned unmarked and the planner
-    shuffles both sides instead.
+    The check is one aggregation, combined in the tasks that read ``df``.  Larger
+    inputs are returned unmarked and the planner shuffles both sides instead.
     """
-    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
     n, size = row["n"], row["b"] or 0
     return F.broadcast(df) if n <= max_rows and size <= max_bytes else df
 

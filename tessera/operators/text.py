@@ -39,6 +39,5 @@ def adjacent_pairs(df: DataFrame, text: str = "text", keep: list[str] | None = N
     with_tokens = df.select(*(keep or []), tokens(text).alias("__t"))
     t = F.col("__t")
     n = F.greatest(F.size(t) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(t, 1, n), F.slice(t, 2, n),
-                       lambda a, b: F.struct(a.alias("word1"), b.alias("word2")))
+    pairs = F.arrays_zip(F.slice(t, 1, n), F.slice(t, 2, n)).cast("array<struct<word1: string, word2: string>>")
     return with_tokens.select(*(keep or []), F.explode(pairs).alias("p")).select(*(keep or []), "p.word1", "p.word2")

@@ -363,3 +363,16 @@ SELECT server_id, CAST(count(*) AS BIGINT) AS n_sessions, CAST(count_if(closed_a
        max((epoch_us(closed_at) - epoch_us(opened_at)) / 1e6) AS max_duration_s
 FROM chat_sessions GROUP BY server_id
 """
+
+
+def session_duration_percentiles(sessions: DataFrame) -> DataFrame:
+    """Per server, closed connections and the approximate median and 95th percentile of their length in seconds."""
+    seconds = (F.unix_micros("closed_at") - F.unix_micros("opened_at")) / 1e6
+    return sessions.groupBy("server_id").agg(
+        F.count("closed_at").alias("n_closed"),
+        F.percentile_approx(seconds, [0.5, 0.95], 1_000).alias("__p")).select(
+        "server_id", "n_closed", F.get("__p", F.lit(0)).alias("p50_s"), F.get("__p", F.lit(1)).alias("p95_s"))
+
+
+def run_session_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return session_duration_percentiles(*read_tables(spark, data_dir, "chat_sessions"))

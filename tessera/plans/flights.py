@@ -464,8 +464,12 @@ def airport_traffic_rank(ontime: DataFrame) -> DataFrame:
     """Departures, arrivals, total and dense-free rank (1 + airports with a larger total)."""
     roles = fl.airport_roles(ontime.select(ORIGIN, DEST)).withColumn(
         "total", F.col("departures") + F.col("arrivals"))
-    return roles.select(F.col("airport_id").cast("int"), "departures", "arrivals", "total",
-                        F.rank().over(Window.orderBy(F.col("total").desc())).cast("int").alias("traffic_rank"))
+    # Airports are counted per total first: the global order then runs over distinct totals, not airports.
+    larger = Window.orderBy(F.col("total").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = roles.groupBy("total").agg(F.count(F.lit(1)).alias("n")).select(
+        "total", (F.coalesce(F.sum("n").over(larger), F.lit(0)) + 1).cast("int").alias("traffic_rank"))
+    return roles.join(ranks, "total").select(
+        F.col("airport_id").cast("int"), "departures", "arrivals", "total", "traffic_rank")
 
 
 def run_airport_traffic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -585,3 +589,38 @@ SELECT *, CAST(100 * n_flights AS DOUBLE) / sum(n_flights) OVER (PARTITION BY or
        AS share
 FROM c
 """
+
+
+def carrier_daily_cancellation_spikes(ontime: DataFrame) -> DataFrame:
+    """Days on which a carrier cancels more than three times the share of its 28 days before.
+
+    Flights are first counted per carrier and date; the window then runs over those
+    rows, and shares are compared as whole numbers, so exactly three times is no spike.
+    """
+    daily = ontime.groupBy("unique_carrier", "fl_date").agg(
+        F.count(F.lit(1)).alias("n_flights"), F.count_if(F.col(fl.CANCELLED) > 0.5).alias("n_cancelled"))
+    before = Window.partitionBy("unique_carrier").orderBy(F.unix_date("fl_date")).rangeBetween(-28, -1)
+    trailing = daily.select("*", F.sum("n_flights").over(before).alias("n"), F.sum("n_cancelled").over(before).alias("c"))
+    spikes = trailing.where(F.col("n_cancelled") * F.col("n") > 3 * F.col("c") * F.col("n_flights"))
+    return spikes.select("unique_carrier", "fl_date", "n_flights", "n_cancelled",
+                         (100 * F.col("n_cancelled") / F.col("n_flights")).alias("pct_cancelled"),
+                         (100 * F.col("c") / F.col("n")).alias("pct_cancelled_28d"))
+
+
+def run_carrier_daily_cancellation_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return carrier_daily_cancellation_spikes(*read_tables(spark, data_dir, "ontime"))
+
+
+CARRIER_DAILY_CANCELLATION_SPIKES_SQL = """
+WITH d AS (
+  SELECT unique_carrier, fl_date, count(*) AS n_flights, count_if(cancelled > 0.5) AS n_cancelled
+  FROM ontime GROUP BY unique_carrier, fl_date
+), w AS (
+  SELECT a.*, sum(b.n_flights) AS n, sum(b.n_cancelled) AS c
+  FROM d a JOIN d b ON a.unique_carrier = b.unique_carrier AND b.fl_date BETWEEN a.fl_date - 28 AND a.fl_date - 1
+  GROUP BY ALL
+)
+SELECT unique_carrier, fl_date, CAST(n_flights AS BIGINT) AS n_flights, CAST(n_cancelled AS BIGINT) AS n_cancelled,
+       100.0 * n_cancelled / n_flights AS pct_cancelled, CAST(100 * c AS DOUBLE) / n AS pct_cancelled_28d
+FROM w WHERE n_cancelled * n > 3 * c * n_flights
+"""

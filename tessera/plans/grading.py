@@ -11,6 +11,8 @@ deduplicated on, so the deduplication's shuffle already places both sides.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,16 +100,29 @@ def grade_packages(packages: DataFrame, executions: DataFrame) -> DataFrame:
     return grade_cases(explode_tests(packages), executions).select(*VERDICT_COLUMNS)
 
 
-def append_verdicts(verdicts: DataFrame, results_path: str) -> None:
-    """Append verdicts to the results table that package lookups read."""
-    verdicts.write.mode("append").parquet(results_path)
+def grade_evaluated(evaluated: DataFrame) -> DataFrame:
+    """Verdicts (res, descr) for cases that carry their own output and error columns."""
+    res, descr = verdict(F.col("expected"), F.col("params"), F.col("output"), F.col("error_kind"),
+                         F.col("error_message"), F.lit(True))
+    return evaluated.withColumns({"res": res, "descr": descr})
+
+
+def append_verdicts(verdicts: DataFrame, results_path: str) -> DataFrame:
+    """Append verdicts to the results table that package lookups read; returns what this call has stored."""
+    run = f"{results_path}/run={uuid.uuid4().hex}"
+    verdicts.write.parquet(run)
+    return verdicts.sparkSession.read.parquet(run)
+
+
+def stored_verdicts(spark: SparkSession, results_path: str) -> DataFrame:
+    """All verdicts in the results table."""
+    return spark.read.parquet(results_path).select(*VERDICT_COLUMNS)
 
 
 def run_grade_packages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     packages, executions = read_tables(spark, data_dir, "test_packages", "test_executions")
     out = out_dir or run_folder(spark, "grade_packages")
-    append_verdicts(grade_packages(packages, executions), f"{out}/verdicts")
-    return spark.read.parquet(f"{out}/verdicts")
+    return append_verdicts(grade_packages(packages, executions), f"{out}/verdicts")
 
 
 def run_explode_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,13 +172,13 @@ def submission_results(packages: DataFrame, verdicts: DataFrame) -> DataFrame:
     return subs.join(per_sub, "submission_id", "left")
 
 
-def package_results(packages: DataFrame, executions: DataFrame) -> DataFrame:
+def package_results(packages: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per distinct package id: submission and verdict counts and the result JSON document.
 
     Verdicts are ordered by submission time, submission id and case position;
     resubmissions append, so repeated verdicts stay.
     """
-    subs = submission_results(packages, grade_packages(packages, executions))
+    subs = submission_results(packages, verdicts)
     frags = F.sort_array(F.collect_list(F.struct("received_at", "submission_id", "fragment")))
     per_pkg = subs.groupBy("package_id").agg(
         F.count(F.lit(1)).alias("n_submissions"),
@@ -178,9 +193,10 @@ def package_results(packages: DataFrame, executions: DataFrame) -> DataFrame:
 
 
 def run_package_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the per-package documents and store them as the table lookups are served from."""
+    """Grade into the results table, and export each package's document from the verdicts stored there."""
     out = out_dir or run_folder(spark, "package_results")
-    results = package_results(*read_tables(spark, data_dir, "test_packages", "test_executions"))
+    packages, executions = read_tables(spark, data_dir, "test_packages", "test_executions")
+    results = package_results(packages, append_verdicts(grade_packages(packages, executions), f"{out}/verdicts"))
     return write_package_results(results, f"{out}/results")
 
 
@@ -205,6 +221,24 @@ def lookup_package_results(results: DataFrame, package_ids: DataFrame) -> DataFr
     return found.select("package_id", F.coalesce("result_json", F.lit(EMPTY_RESULT_JSON)).alias("result_json"))
 
 
+def lookup_results(verdicts: DataFrame, packages: DataFrame, package_ids: DataFrame) -> DataFrame:
+    """Answer lookups from the results table: (package_id, result), one row per distinct id looked up.
+
+    ``result`` lists the id's stored verdicts by submission time, submission id and
+    case position, those of unknown submissions last; without any it is empty.  Ids are
+    compared exactly.
+    """
+    ids = package_ids.select(F.col(package_ids.columns[0]).alias("package_id")).distinct()
+    times = packages.select(F.col("submission_id").alias("__sid"), "received_at")
+    placed = verdicts.join(ids, "package_id", "left_semi").join(times, F.col("submission_id") == F.col("__sid"), "left")
+    found = placed.groupBy(F.col("package_id").alias("__id")).agg(F.sort_array(F.collect_list(F.struct(
+        F.col("received_at").isNull(), "received_at", "submission_id", "seq",
+        F.struct(F.col("test_name").alias("name"), "res", "descr").alias("v")))).alias("found"))
+    result = F.transform("found", lambda x: x.getField("v"))
+    return ids.join(found, F.col("package_id") == F.col("__id"), "left").select(
+        "package_id", F.coalesce(result, F.array().cast("array<struct<name: string, res: boolean, descr: string>>")).alias("result"))
+
+
 # ---------------------------------------------------------------- summaries
 
 def grading_summary_by_function(packages: DataFrame, executions: DataFrame) -> DataFrame:
@@ -299,41 +333,6 @@ def submission_status(packages: DataFrame, executions: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("n_submissions"))
 
 
-def executions_by_submission(executions: DataFrame) -> DataFrame:
-    """One row per submission: a map from case position to its recorded outcome.
-
-    Deduplicated first, so every position appears once; the map is bounded by the
-    size of one submission.
-    """
-    outcome = F.struct("output", "error_kind", "error_message")
-    return dedupe_executions(executions).groupBy("submission_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("test_index", outcome))).alias("runs"))
-
-
-def submission_counts_inline(packages: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per-submission verdict counts computed inside each submission row.
-
-    ``runs`` comes from ``executions_by_submission``.  Each case is graded with the
-    same rules as ``grade_cases`` by looking its position up in the submission's
-    map, so no per-case rows or aggregation are needed; this form also works on a
-    stream of submissions joined to a static ``runs`` table.
-    """
-    joined = packages.join(runs, "submission_id", "left")
-
-    def passed(t: Column, i: Column) -> Column:
-        run = F.when(F.col("runs").isNotNull(), F.col("runs")[i])
-        res, _ = verdict(t.getField("expectedResult"), t.getField("params"), run.getField("output"),
-                         run.getField("error_kind"), run.getField("error_message"), run.isNotNull())
-        return res
-
-    tests = F.coalesce(F.col("tests"), F.array())
-    return joined.select(
-        F.col("packageId").alias("package_id"), "submission_id", "received_at",
-        F.size(tests).cast("bigint").alias("n_cases"),
-        F.size(F.filter(F.transform(tests, passed), lambda r: r)).cast("bigint").alias("n_passed"),
-        F.lit(1).cast("bigint").alias("n_submissions"))
-
-
 def merge_latest_status(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Merge submission rows into the status table keyed by package id.
 

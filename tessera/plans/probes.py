@@ -8,11 +8,12 @@ count, so missing calls add 0 and failed calls still count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import half_even_2dp
 from tessera.functions.urls import last_param, query_params
+from tessera.operators.prefix import running_sum
 from tessera.session import run_folder
 from tessera.sources.sinks import materialize
 from tessera.sources.tables import read_tables
@@ -36,11 +37,11 @@ def parse_probe_requests(requests: DataFrame) -> DataFrame:
     url = last_param(F.col("__p"), "testUrl")
     count = last_param(F.col("__p"), "count")
     absent = url.isNull() | count.isNull()
-    good = count.rlike("^[0-9]{1,9}$")
+    good = count.rlike(r"\A[0-9]{1,9}\z")
     return parsed.select(
         "request_id", "uri",
         F.when(absent, F.lit(DEFAULT_URL)).otherwise(url).alias("url"),
-        F.when(absent, F.lit(0)).when(good, count.cast("int")).alias("requested"),
+        F.when(absent, F.lit(0)).when(good, count.try_cast("int")).alias("requested"),
         F.when(absent, F.lit("defaulted")).when(good, F.lit("ok")).otherwise(F.lit("bad_count")).alias("status"),
     )
 
@@ -81,12 +82,12 @@ PARSE_PROBE_REQUESTS_SQL = f"SELECT request_id, url, requested, status FROM ({_P
 def planned_attempts(parsed: DataFrame) -> DataFrame:
     """One row per planned call (request, url, attempt) of usable requests.
 
-    Attempts are generated in chunks of at most ``ATTEMPT_CHUNK`` so that no single
-    array holds a very large request's calls.
+    Attempts are generated in chunks of at most ``ATTEMPT_CHUNK``, dealt to tasks before
+    they are expanded, so that a very large request fills neither an array nor a task.
     """
     usable = parsed.where(F.col("status").isin("ok", "defaulted") & (F.col("requested") > 0))
     chunks = usable.select("request_id", "url", "requested", F.explode(
-        F.sequence(F.lit(0), F.floor((F.col("requested") - 1) / ATTEMPT_CHUNK).cast("int"))).alias("chunk"))
+        F.sequence(F.lit(0), F.floor((F.col("requested") - 1) / ATTEMPT_CHUNK).cast("int"))).alias("chunk")).repartition("request_id", "chunk")
     start = F.col("chunk") * ATTEMPT_CHUNK
     stop = F.least(F.col("requested"), start + ATTEMPT_CHUNK) - 1
     return chunks.select("request_id", "url", F.explode(F.sequence(start, stop)).alias("attempt"))
@@ -318,3 +319,79 @@ SELECT url, CAST(started_at AS DATE) AS on_date, CAST(count(*) AS BIGINT) AS n_c
        CAST(100 * count_if(ok AND latency_ms <= 1000) AS DOUBLE) / count(*) AS pct_within
 FROM s GROUP BY 1, 2
 """
+
+
+def _ok_samples(requests: DataFrame, samples: DataFrame) -> DataFrame:
+    return samples_in_plan(parse_probe_requests(requests).where(F.col("status") == "ok"), samples)
+
+
+def probe_url_latency_drift(requests: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per URL and UTC day, the exact median latency and its change from the calendar day before.
+
+    Days without samples on the day before give no row.
+    """
+    daily = _ok_samples(requests, samples).groupBy("url", F.to_date("started_at").alias("on_date")).agg(
+        F.count(F.lit(1)).alias("n_samples"), F.percentile("latency_ms", F.lit(0.5)).alias("median_ms"))
+    by_day = Window.partitionBy("url").orderBy("on_date")
+    previous = daily.withColumns({"prev_median_ms": F.lag("median_ms").over(by_day), "__day": F.lag("on_date").over(by_day)})
+    return previous.where(F.datediff("on_date", "__day") == 1).select(
+        "url", "on_date", "n_samples", "median_ms", "prev_median_ms",
+        (F.col("median_ms") - F.col("prev_median_ms")).alias("change_ms"))
+
+
+def run_probe_url_latency_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return probe_url_latency_drift(*read_tables(spark, data_dir, "probe_requests", "probe_samples"))
+
+
+_OK_SAMPLES_SQL = f"""
+SELECT r.url, s.* FROM (SELECT * FROM ({_PARSE_SQL}) WHERE status = 'ok') r
+JOIN ({_SAMPLES_SQL}) s ON r.request_id = s.request_id AND s.attempt >= 0 AND s.attempt < r.requested
+"""
+
+PROBE_URL_LATENCY_DRIFT_SQL = f"""
+WITH d AS (
+  SELECT url, CAST(started_at AS DATE) AS on_date, CAST(count(*) AS BIGINT) AS n_samples, median(latency_ms) AS median_ms
+  FROM ({_OK_SAMPLES_SQL}) GROUP BY ALL
+)
+SELECT a.*, b.median_ms AS prev_median_ms, a.median_ms - b.median_ms AS change_ms
+FROM d a JOIN d b ON a.url = b.url AND b.on_date = a.on_date - 1
+"""
+
+
+def url_outages(requests: DataFrame, samples: DataFrame, min_failures: int = 3) -> DataFrame:
+    """Runs of ``min_failures`` or more failed calls in a row per URL, with the recovery after each.
+
+    The number of successful calls before a call is the same throughout a run of
+    failures and tells it from other runs, so runs are plain groups; the next success
+    has the number after.  The running count works on a busy URL in pieces.
+    """
+    ordered = _ok_samples(requests, samples).select(
+        "url", "request_id", "attempt", "started_at", F.unix_micros("started_at").alias("t"),
+        F.col("ok").cast("int").alias("up"))
+    counted = running_sum(ordered, ["t", "request_id", "attempt"], ["up"], group=["url"])
+    first = F.struct("started_at", "request_id", "attempt")
+    runs = counted.where("up = 0").groupBy("url", "run_up").agg(
+        F.min(first).alias("first"), F.max("started_at").alias("last_failed_at"), F.count(F.lit(1)).alias("n_failed")
+    ).where(F.col("n_failed") >= min_failures)
+    recoveries = counted.where("up = 1").select(
+        F.col("url").alias("__url"), (F.col("run_up") - 1).alias("__run"), F.col("started_at").alias("recovered_at"))
+    return runs.join(recoveries, (F.col("url") == F.col("__url")) & (F.col("run_up") == F.col("__run")), "left").select(
+        "url", F.col("first.request_id").alias("first_request_id"), F.col("first.attempt").alias("first_attempt"),
+        F.col("first.started_at").alias("began_at"), "last_failed_at", "recovered_at", "n_failed")
+
+
+def run_url_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return url_outages(*read_tables(spark, data_dir, "probe_requests", "probe_samples"))
+
+
+URL_OUTAGES_SQL = f"""
+WITH s AS (
+  SELECT *, sum(CAST(ok AS INT)) OVER o AS run, lead(started_at) OVER o AS next_at
+  FROM ({_OK_SAMPLES_SQL}) WINDOW o AS (PARTITION BY url ORDER BY started_at, request_id, attempt)
+)
+SELECT url, arg_min(request_id, (started_at, request_id, attempt)) AS first_request_id,
+       arg_min(attempt, (started_at, request_id, attempt)) AS first_attempt, min(started_at) AS began_at,
+       max(started_at) AS last_failed_at, arg_max_null(next_at, (started_at, request_id, attempt)) AS recovered_at,
+       CAST(count(*) AS BIGINT) AS n_failed
+FROM s WHERE NOT ok GROUP BY url, run HAVING count(*) >= 3
+"""

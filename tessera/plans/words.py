@@ -131,25 +131,18 @@ FROM (SELECT file_name, unnest({TOKENS_SQL}) AS word FROM corpus_lines) GROUP BY
 def line_stats_per_file(lines: DataFrame) -> DataFrame:
     """Per file: lines, blank lines (no token), tokens, distinct words and the most tokens on a line.
 
-    One scan: every line is exploded into its tokens (a blank line into one empty
-    row) and counted in one aggregation with two grouping sets, per (file, word)
-    for the vocabulary and per (file, line) for the line figures.  Both sets are
-    then reduced to one row per file and joined.
+    The line figures are summed in the tasks that read the text; only distinct (file,
+    word) pairs are shuffled for the vocabulary.
     """
-    exploded = lines.select("file_name", "line_id", F.explode_outer(tokens("text")).alias("word"))
-    # Written once: both reductions read the counts, not the text.
-    counted = reliable_checkpoint(exploded.groupingSets([["file_name", "word"], ["file_name", "line_id"]],
-                                                        "file_name", "word", "line_id").agg(
-        F.count("word").alias("n"), F.grouping_id().alias("__set")))
-    by_word = counted.where(F.col("line_id").isNull() & (F.col("__set") == 1) & F.col("word").isNotNull())
-    vocab = by_word.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_distinct_words"))
-    by_line = counted.where(F.col("__set") == 2)
-    totals = by_line.groupBy("file_name").agg(
+    n = F.size(tokens("text"))
+    totals = lines.select("file_name", n.alias("n")).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("n") == 0).alias("n_blank_lines"),
         F.sum("n").cast("bigint").alias("n_tokens"),
         F.max("n").cast("int").alias("max_line_tokens"),
     )
+    words = lines.select("file_name", F.explode(tokens("text")).alias("word")).distinct()
+    vocab = words.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_distinct_words"))
     joined = totals.join(vocab, "file_name", "left")
     return joined.select("file_name", "n_lines", "n_blank_lines", "n_tokens",
                          F.coalesce("n_distinct_words", F.lit(0)).cast("bigint").alias("n_distinct_words"),

@@ -50,14 +50,17 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and side outputs.
 
-    Read from the running context or from ``spark.checkpoint.dir``; only when
-    neither is set is a private folder created and registered.
+    Read from the running context or from ``spark.checkpoint.dir``.  When neither is
+    set, a local session gets a private folder; on a cluster, where executors do not
+    see the driver's disk, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not (sc.master == "local" or sc.master.startswith("local[")):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="tessera-")
     sc.setCheckpointDir(configured)

@@ -3,37 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.plans import grading
 from tessera.session import prepare_session, run_folder
 from tessera.sources.tables import read_table, read_table_stream
-from tessera.streaming.runner import keyed_batch_writer, latest_per_key, read_output, run_until_caught_up
+from tessera.streaming.runner import keyed_batch_writer, list_subfolders, read_output, run_until_caught_up
 
 VERDICT_SCHEMA = "submission_id BIGINT, package_id STRING, seq INT, test_name STRING, res BOOLEAN, descr STRING"
-STATUS_STATE_SCHEMA = ("package_id STRING, latest STRUCT<submission_id: BIGINT, received_at: TIMESTAMP, "
-                       "n_cases: BIGINT, n_passed: BIGINT>, n_submissions BIGINT")
+STATUS_SCHEMA = ("package_id STRING, submission_id BIGINT, received_at TIMESTAMP, n_cases BIGINT, n_passed BIGINT, "
+                 "all_passed BOOLEAN, n_submissions BIGINT")
 
 
-def grading_stream(packages_stream: DataFrame, executions: DataFrame) -> DataFrame:
-    """Verdicts of each arriving submission, graded against the static execution table."""
-    return grading.grade_packages(packages_stream, executions)
+def _executions_of(batch: DataFrame, executions: DataFrame) -> DataFrame:
+    """The executions of a micro-batch's submissions alone."""
+    return executions.join(batch.select("submission_id").distinct(), "submission_id", "left_semi")
 
 
 def start_grading_stream(spark: SparkSession, data_dir: str, results_path: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> None:
-    """Append verdicts to the parquet results table until the input is caught up.
+    """Add verdicts to the results folder until the input is caught up.
 
-    The file sink commits each micro-batch through its metadata log, so readers of
-    ``results_path`` see whole batches only (a subset of the final verdicts), and a
-    restart from ``checkpoint`` neither loses nor repeats a verdict.
+    Each micro-batch is a folder of its own, which a replay after a failure writes
+    again with the same rows, so a restart neither loses nor repeats a verdict.
     """
     prepare_session(spark)
     packages = read_table_stream(spark, data_dir, "test_packages", max_files_per_trigger)
     executions = read_table(spark, data_dir, "test_executions")
-    writer = grading_stream(packages, executions).writeStream.format("parquet").option(
-        "path", results_path).outputMode("append")
-    run_until_caught_up(writer, checkpoint)
+    write = keyed_batch_writer(results_path)
+
+    def grade(batch: DataFrame, batch_id: int) -> None:
+        write(grading.grade_packages(batch, _executions_of(batch, executions)), batch_id)
+
+    run_until_caught_up(packages.writeStream.foreachBatch(grade), checkpoint)
 
 
 def run_grading_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,40 +43,34 @@ def run_grading_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_output(spark, f"{out}/verdicts", VERDICT_SCHEMA)
 
 
-def latest_status_stream(packages_stream: DataFrame, executions: DataFrame) -> DataFrame:
-    """The package status table as a streaming aggregation keyed by package id.
-
-    Each arriving submission is graded inside its own row against the static map
-    of recorded executions; the aggregation then keeps, per package id, the
-    submission with the greatest (received_at, submission_id) and the number of
-    submissions.  The state store is the keyed table: a new id inserts a row, and
-    a row changes only when a later submission arrives, whatever the batch order.
-    """
-    runs = grading.executions_by_submission(executions)
-    rows = grading.submission_counts_inline(packages_stream, runs)
-    latest = F.max_by(F.struct("submission_id", "received_at", "n_cases", "n_passed"),
-                      F.struct("received_at", "submission_id"))
-    return rows.groupBy("package_id").agg(latest.alias("latest"), F.sum("n_submissions").alias("n_submissions"))
+def _status_before(spark: SparkSession, table_path: str, batch_id: int | None = None) -> DataFrame | None:
+    versions = [v for v in list_subfolders(spark, table_path) if batch_id is None or int(v.split("=")[1]) < batch_id]
+    return spark.read.parquet(f"{table_path}/{versions[-1]}") if versions else None
 
 
 def start_latest_status_stream(spark: SparkSession, data_dir: str, table_path: str, checkpoint: str,
                                max_files_per_trigger: int | None = None) -> None:
-    """Update mode: each micro-batch writes the packages whose status changed, keyed by batch id."""
+    """Merge each micro-batch's submissions into a table with one row per package id.
+
+    Every batch writes the merged table as a new version from the one before it, so a
+    replayed batch changes nothing.
+    """
     prepare_session(spark)
     packages = read_table_stream(spark, data_dir, "test_packages", max_files_per_trigger)
     executions = read_table(spark, data_dir, "test_executions")
-    writer = latest_status_stream(packages, executions).writeStream.outputMode("update").foreachBatch(
-        keyed_batch_writer(table_path, ["package_id"]))
-    run_until_caught_up(writer, checkpoint)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        incoming = grading.submission_status(batch, _executions_of(batch, executions))
+        merged = grading.merge_latest_status(_status_before(batch.sparkSession, table_path, batch_id), incoming)
+        merged.write.mode("overwrite").parquet(f"{table_path}/version={batch_id:020d}")
+
+    run_until_caught_up(packages.writeStream.foreachBatch(merge), checkpoint)
 
 
 def read_status_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current status table: the latest written row of every package id."""
-    current = latest_per_key(spark, table_path, ["package_id"], STATUS_STATE_SCHEMA)
-    return current.select(
-        "package_id", "latest.submission_id", "latest.received_at", "latest.n_cases", "latest.n_passed",
-        ((F.col("latest.n_cases") > 0) & (F.col("latest.n_passed") == F.col("latest.n_cases"))).alias("all_passed"),
-        F.col("n_submissions").cast("bigint").alias("n_submissions"))
+    """The newest version of the status table."""
+    current = _status_before(spark, table_path)
+    return spark.createDataFrame([], STATUS_SCHEMA) if current is None else current
 
 
 def run_latest_status_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,30 +11,22 @@ from tessera.sources.tables import read_table, read_table_stream
 from tessera.streaming.runner import keyed_batch_writer, latest_per_key, read_output, run_until_caught_up
 
 
-def _in_plan(sample_stream: DataFrame, requests: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
-    """Distinct in-plan samples of 'ok' requests; repeats of (request, attempt) are dropped by state.
-
-    With ``allowed_lateness`` the repeat-detection state is bounded by a watermark on
-    ``started_at`` (samples later than that are dropped); without it every sample counts.
-    """
+def _in_plan(sample_stream: DataFrame, requests: DataFrame) -> DataFrame:
+    """Distinct in-plan samples of 'ok' requests, however late; repeats of (request, attempt) are dropped by
+    state, which holds in-plan samples only."""
     parsed = probes.parse_probe_requests(requests).where(F.col("status") == "ok").select(
         "request_id", "url", "requested")
-    if allowed_lateness:
-        s = sample_stream.withWatermark("started_at", allowed_lateness).dropDuplicatesWithinWatermark(
-            ["request_id", "attempt"])
-    else:
-        s = sample_stream.dropDuplicates(["request_id", "attempt"])
-    return s.join(parsed, "request_id").where((F.col("attempt") >= 0) & (F.col("attempt") < F.col("requested")))
+    in_plan = (F.col("attempt") >= 0) & (F.col("attempt") < F.col("requested"))
+    return sample_stream.join(parsed, "request_id").where(in_plan).dropDuplicates(["request_id", "attempt"])
 
 
-def latency_stream(sample_stream: DataFrame, requests: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
+def latency_stream(sample_stream: DataFrame, requests: DataFrame) -> DataFrame:
     """Mean response time of each request, emitted in the micro-batch where its last attempt arrives.
 
     After completion no attempt can change the request's aggregate (repeats are
     dropped, out-of-plan attempts filtered), so update mode emits it exactly once.
-    ``allowed_lateness`` bounds the repeat-detection state (see ``_in_plan``).
     """
-    agg = _in_plan(sample_stream, requests, allowed_lateness).groupBy("request_id", "url", "requested").agg(
+    agg = _in_plan(sample_stream, requests).groupBy("request_id", "url", "requested").agg(
         F.count(F.lit(1)).alias("n"), F.sum("latency_ms").alias("total_ms"))
     return agg.where((F.col("requested") > 0) & (F.col("n") == F.col("requested"))).select(
         "request_id", "url", "requested", F.col("total_ms").cast("bigint").alias("total_ms"),
@@ -58,11 +50,9 @@ def read_emitted(spark: SparkSession, path: str, schema) -> DataFrame:
     return read_output(spark, path, schema)
 
 
-def latency_hourly_windows(sample_stream: DataFrame, requests: DataFrame,
-                           allowed_lateness: str | None = None) -> DataFrame:
-    """Calls, failures and mean latency per URL and UTC hour of the call start, late samples included
-    (or, with ``allowed_lateness``, up to that lateness, which bounds the state)."""
-    s = _in_plan(sample_stream, requests, allowed_lateness)
+def latency_hourly_windows(sample_stream: DataFrame, requests: DataFrame) -> DataFrame:
+    """Calls, failures and mean latency per URL and UTC hour of the call start, late samples included."""
+    s = _in_plan(sample_stream, requests)
     agg = s.groupBy(F.window("started_at", "1 hour").alias("w"), "url").agg(
         F.count(F.lit(1)).alias("n_samples"), F.count_if(~F.col("ok")).alias("n_failed"),
         F.avg("latency_ms").alias("mean_latency_ms"))

@@ -101,3 +101,38 @@ def test_sessions_closed_before_opening_never_count(spark):
     assert hourly == {at(9, 0): 1, at(10, 0): 1, at(11, 0): 1}
     peak = [r.peak_open for r in chat.session_concurrency_peak(sessions).collect()]
     assert peak == [1]
+
+
+def test_session_percentiles_are_within_a_hundredth_of_their_rank(spark):
+    from tessera.plans import chat
+
+    from .conftest import sf_dir
+    sessions = spark.read.parquet(f"{sf_dir('sf0.01')}/chat_sessions.parquet")
+    lengths = {}
+    for r in sessions.collect():
+        own = lengths.setdefault(r.server_id, [])
+        if r.closed_at is not None:
+            own.append((r.closed_at - r.opened_at).total_seconds())
+    for r in chat.session_duration_percentiles(sessions).collect():
+        own = lengths.pop(r.server_id)
+        assert r.n_closed == len(own)
+        for q, v in ((0.5, r.p50_s), (0.95, r.p95_s)) if own else ():
+            assert sum(x < v for x in own) <= (q + 0.01) * len(own) and sum(x <= v for x in own) >= (q - 0.01) * len(own)
+    assert not lengths
+
+
+def test_daily_name_estimates_are_near_the_exact_counts(spark):
+    from tessera.operators.chat import decode_messages, distinct_messages
+    from tessera.plans import chat
+
+    from .conftest import sf_dir
+    folder = sf_dir("sf0.1")
+    rows = decode_messages(distinct_messages(spark.read.parquet(f"{folder}/chat_messages.parquet"))).collect()
+    exact = {}
+    for r in rows:
+        if r.name is not None and r.type == "usermsg":
+            exact.setdefault(r.ts.date(), set()).add(r.name)
+    got = chat.run_daily_active_names_approx(spark, folder)
+    day, estimate = got.columns[0], got.columns[-1]
+    errors = [abs(r[estimate] - len(exact[r[day]])) / len(exact[r[day]]) for r in got.collect() if r[day] in exact]
+    assert errors and max(errors) <= 0.15 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)

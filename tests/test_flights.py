@@ -177,6 +177,8 @@ def test_distinct_tails_estimate(spark):
         if e.t <= 100:
             assert r.n_tails_est == e.t
         assert math.isclose(r.n_tails_est, e.t, rel_tol=0.15)
+    near = [math.isclose(r.n_tails_est, exact.loc[(r.unique_carrier, r.month)].t, rel_tol=0.05) for r in df.itertuples()]
+    assert sum(near) >= 0.95 * len(near)
 
 
 def test_broadcast_guard(spark):

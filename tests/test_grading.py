@@ -53,7 +53,7 @@ def test_case_without_execution_or_params_is_a_script_error(spark):
 
 
 def test_package_documents_and_lookup(spark, tables):
-    results = grading.package_results(*tables)
+    results = grading.package_results(tables[0], grading.grade_packages(*tables))
     docs = {r.package_id: (r.n_submissions, r.n_verdicts, r.n_passed, json.loads(r.result_json))
             for r in results.collect()}
     n_sub, n_ver, n_pass, doc = docs["a"]
@@ -86,12 +86,12 @@ def test_latest_status_merge_is_order_free(spark, tables):
 
 
 def test_evaluate_registered_functions(spark):
-    from tessera.operators.grading import evaluate_cases, grade_evaluated
+    from tessera.operators.grading import evaluate_cases
     cases = grading.explode_tests(spark.createDataFrame([
         (1, T0, "a", "", "div", [_case("t1", "2.0", "[4,2]"), _case("t2", "2", "[4,2]"), _case("t3", "0", "[1,0]")]),
         (2, T0, "b", "", "absent", [_case("t1", "1", "[]")]),
     ], TEST_PACKAGES))
-    graded = grade_evaluated(evaluate_cases(cases, {"div": lambda a, b: a / b}))
+    graded = grading.grade_evaluated(evaluate_cases(cases, {"div": lambda a, b: a / b}))
     got = {(r.package_id, r.test_name): (r.res, r.descr.split("\n")[0]) for r in graded.collect()}
     assert got == {("a", "t1"): (True, "OK"), ("a", "t2"): (False, "Expected: 2 Output: 2.0"),
                    ("a", "t3"): (False, "Error: ScriptException"), ("b", "t1"): (False, "Error: NoSuchMethodException")}
@@ -106,3 +106,18 @@ def test_lookups_read_the_stored_results(spark, scratch):
         spark.read.parquet(f"{scratch}/pkg/results"), ids).collect()}
     assert looked["never submitted"] == '{"result":[]}'
     assert json.loads(looked[some])["result"] is not None
+
+
+def test_lookups_read_the_results_table(spark, tables, scratch):
+    packages, executions = tables
+    verdicts = grading.grade_packages(packages, executions)
+    first = grading.append_verdicts(verdicts, f"{scratch}/verdicts")
+    assert first.count() == verdicts.count()
+    # A made-up verdict that arrives later, and an id that nobody has submitted.
+    later = spark.createDataFrame([(None, "later", None, "t1", True, "OK")], first.schema)
+    assert grading.append_verdicts(later, f"{scratch}/verdicts").count() == 1
+    ids = packages.select("packageId").union(spark.createDataFrame([("later",), ("nobody",)], "id STRING"))
+    found = {r.package_id: r.result for r in grading.lookup_results(
+        grading.stored_verdicts(spark, f"{scratch}/verdicts"), packages, ids).collect()}
+    assert [tuple(v) for v in found["later"]] == [("t1", True, "OK")] and found["nobody"] == []
+    assert sum(map(len, found.values())) == verdicts.count() + 1

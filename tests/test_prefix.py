@@ -40,3 +40,12 @@ def test_previous_row_matches_shift_with_a_hot_group(spark):
     assert len(merged) == n
     for c in ("prev_v", "prev_k"):
         assert merged[c].fillna(-1).astype("int64").tolist() == merged[f"{c}_got"].fillna(-1).astype("int64").tolist()
+
+
+def test_rows_are_never_shuffled_on_the_group_alone(spark):
+    rows = spark.range(1000).selectExpr("id % 2 AS g", "id AS k", "1 AS v")
+    plan = running_sum(rows, "k", ["v"], group=["g"])._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(g" in line]
+    # Shuffles on the group alone carry one row per piece, or the cut points, which both branches use.
+    alone = [line for line in shuffles if "__piece" not in line.split("hashpartitioning(")[1].split(")")[0]]
+    assert shuffles and len(alone) <= 3

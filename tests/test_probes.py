@@ -119,3 +119,10 @@ def test_samples_are_deduplicated_on_the_full_key(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_COL" not in plan
     assert "hashpartitioning(request_id" in plan and "attempt" in plan
+
+
+def test_counts_with_line_ends_are_bad_counts(spark):
+    uris = [f"/?testUrl=u&count=5{end}" for end in ("", "%0A", "%0D", "%E2%80%A8", "%00")]
+    rows = spark.createDataFrame(list(enumerate(uris)), "request_id BIGINT, uri STRING")
+    got = {r.request_id: (r.requested, r.status) for r in probes.parse_probe_requests(rows).collect()}
+    assert got == {0: (5, "ok"), **{k: (None, "bad_count") for k in range(1, 5)}}

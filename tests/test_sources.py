@@ -38,7 +38,8 @@ def test_flights_csv_positions_blank_delay_and_quotes(spark, scratch):
     assert sum(1 for r in rows if r.origin_id == 7 and r.cancelled == 1.0) == 1
 
 
-@pytest.mark.parametrize("bad", [_line(delay="abc"), _line(width=10), _line(origin="1.5"), _line(cancelled="")])
+@pytest.mark.parametrize("bad", [_line(delay="abc"), _line(width=10), _line(origin="1.5"), _line(cancelled=""),
+                                 _line(delay="10d")])
 def test_flights_csv_bad_line_fails_by_default_and_drops_with_reject(spark, scratch, bad):
     _write(scratch, "in/a.csv", [HEADER, _line(), bad])
     with pytest.raises(Exception):
@@ -90,3 +91,40 @@ def test_text_lines(spark, scratch):
     with open(os.path.join(scratch, "a.txt"), "w", encoding="utf-8", newline="") as f:
         f.write("x\r\ny\rz\n\n")
     assert [r.text for r in read_text_lines(spark, scratch).collect()] == ["x", "y", "z", ""]
+
+
+def test_csv_fields_keep_their_positions(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.sources.csv import csv_fields
+    long = "x" * 100_000
+    lines = {",a,b": ["", "a", "b"], "a,,": ["a", "", ""], f'"{long}",b': [long, "b"], '"say ""hi"", you",b': ['say "hi", you', "b"],
+             "a": ["a"], "a,b,c,d,e": ["a", "b", "c", "d"]}
+    rows = spark.createDataFrame([(k,) for k in lines], "line STRING").select("line", csv_fields(F.col("line"), 4).alias("f"))
+    assert {r.line: r.f for r in rows.collect()} == lines
+
+
+def test_json_objects_are_told_from_what_only_begins_like_one(spark):
+    from tessera.functions.json import is_json_object
+    good = ['{"a":1.50}', ' {"a":[1,{}]} ', "{}"]
+    # Made-up malformed payloads.
+    bad = ['{"a":1} xyz', '{"a":1}{"b":2}', "{'a':1}", '{"a":1}]', '{"a":1},{"b":2}', '{"a":1}],[0', "[1]", "1", "", "null", None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t STRING").select("t", is_json_object("t").alias("ok")).collect()
+    assert {r.t for r in rows if r.ok} == set(good)
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+@pytest.mark.parametrize("folder", [True, False])
+def test_a_table_stream_reads_a_file_or_a_folder_by_path_or_uri(spark, scratch, scheme, folder):
+    from tessera.sources.tables import read_table_stream
+    from tessera.streaming.runner import run_until_caught_up
+
+    from .conftest import sf_dir
+    source = sf_dir("sf0.001")
+    want = spark.read.parquet(f"{source}/chat_sessions.parquet")
+    if folder:
+        source = f"{scratch}/data"
+        want.repartition(2).write.parquet(f"{source}/chat_sessions.parquet")
+    stream = read_table_stream(spark, f"{scheme}{source}", "chat_sessions")
+    run_until_caught_up(stream.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/checkpoint")
+    assert spark.read.parquet(f"{scratch}/out").count() == want.count() > 0
