@@ -1,13 +1,15 @@
 """Iterative graph algorithms expressed as repeated DataFrame joins and aggregations.
 
-Each round is a join of the current state with the edge table followed by an
-aggregation.  State is checkpointed to the session's checkpoint folder every few
-rounds, which bounds the plan's lineage and lets a lost executor recompute from
-the last checkpoint instead of from the first round.
+Each round joins the current state with the edge table and aggregates it.  State is
+checkpointed to the session's checkpoint folder every round, which bounds the plan's
+lineage and lets a lost executor recompute from the last round instead of the first.
+Rounds go on until the result is final.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,62 +17,65 @@ from tessera.operators.lookup import bounded_broadcast
 from tessera.session import reliable_checkpoint as _checkpoint
 
 
-def bfs_hops(edges: DataFrame, source, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, source, src: str = "src", dst: str = "dst") -> DataFrame:
     """Fewest edges from ``source`` to every reachable node: (node, hops).
 
     Breadth-first frontier expansion: each round joins the nodes reached in the
-    previous round with the edges and keeps the nodes not reached before.  The
-    reached set is checkpointed once per round; rounds stop when one adds nothing,
-    so their number is the source's eccentricity.  The distinct edge table is
-    broadcast when it is under the size bound.
+    previous round with the edges and keeps the nodes not reached before.  Only the
+    new frontier is written; rounds stop when it is empty, so their number is the
+    source's eccentricity.  The distinct edge table is broadcast when it is under the
+    size bound.
     """
     spark = edges.sparkSession
     e = bounded_broadcast(_checkpoint(edges.select(F.col(src).alias("__a"), F.col(dst).alias("__b")).distinct()))
-    reached = _checkpoint(spark.createDataFrame([(source, 0)], "node INT, hops INT"))
-    for hops in range(1, max_rounds + 1):
-        frontier = reached.where(F.col("hops") == hops - 1)
+    frontier = reached = _checkpoint(spark.createDataFrame([(source, 0)], "node INT, hops INT"))
+    hops = 0
+    while not frontier.isEmpty():
+        hops += 1
         step = frontier.join(e, frontier["node"] == e["__a"]).select(F.col("__b").alias("node")).distinct()
-        new = step.join(reached, "node", "left_anti").select("node", F.lit(hops).alias("hops"))
-        reached = _checkpoint(reached.unionByName(new))
-        if reached.where(F.col("hops") == hops).isEmpty():
-            break
+        frontier = _checkpoint(step.join(reached, "node", "left_anti").select("node", F.lit(hops).alias("hops")))
+        reached = reached.unionByName(frontier)
     return reached
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:
+def _follow(parents: DataFrame) -> DataFrame:
+    """Replace every node's parent by the last of its line of parents, doubling the step each time."""
+    while True:
+        above = parents.select(F.col("node").alias("__p"), F.col("parent").alias("__pp"))
+        parents = _checkpoint(parents.join(above, parents["parent"] == above["__p"], "left").select(
+            "node", F.coalesce("__pp", "parent").alias("parent"),
+            F.coalesce(F.col("__pp") != F.col("parent"), F.lit(False)).alias("moved")))
+        if parents.where("moved").isEmpty():
+            return parents.select("node", "parent")
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node id of its undirected component: (node, component).
 
-    Minimum-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours (one aggregation over the union
-    of both), then the label of that label, which halves chains of labels, so the
-    number of rounds grows with the logarithm of the diameter rather than with the
-    diameter.  Labels never grow, so an unchanged label total means no label changed
-    and the rounds stop.  The symmetric edge table is broadcast when it is under the
-    size bound.
+    Every node takes its smallest neighbour, if that is smaller, as its parent; lines
+    of parents are followed to their end, and the edges are then drawn between those
+    ends, where most of them vanish.  This at least halves the nodes that still have
+    edges, so the rounds grow with the logarithm of the graph and end when no edge is left.
     """
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    sym = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(
-        F.col("a") != F.col("b")).distinct()
-    sym = bounded_broadcast(_checkpoint(sym))
-    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    labels = _checkpoint(nodes.select("node", F.col("node").alias("label")))
-    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    for _ in range(max_rounds):
-        offers = labels.join(sym, labels["node"] == sym["a"]).select(F.col("b").alias("node"), "label")
-        best = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        parent = best.select(F.col("node").alias("__p"), F.col("label").alias("__pl"))
-        jumped = best.join(parent, best["label"] == parent["__p"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("__pl"), F.col("label"))).alias("label"))
-        labels = _checkpoint(jumped)
-        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        if new_total == total:
-            break
-        total = new_total
+    pairs = _checkpoint(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
+    labels = _checkpoint(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+                         .select("node", F.col("node").alias("label")))
+    pairs = pairs.where("a <> b")
+    while not pairs.isEmpty():
+        both = pairs.union(pairs.select("b", "a"))
+        parents = _follow(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).select(
+            "node", F.least("node", "least").alias("parent")))
+        of_a = parents.select(F.col("node").alias("__a"), F.col("parent").alias("new_a"))
+        of_b = parents.select(F.col("node").alias("__b"), F.col("parent").alias("new_b"))
+        pairs = _checkpoint(pairs.join(of_a, F.col("a") == F.col("__a")).join(of_b, F.col("b") == F.col("__b")).select(
+            F.col("new_a").alias("a"), F.col("new_b").alias("b")).where("a <> b").distinct())
+        labels = _checkpoint(labels.join(of_a, F.col("label") == F.col("__a"), "left").select(
+            "node", F.coalesce("new_a", "label").alias("label")))
     return labels.select("node", F.col("label").alias("component"))
 
 
 def pagerank(weights: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-             max_rounds: int = 2000, check_every: int = 5) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """Weighted PageRank by power iteration: (node, rank), ranks summing to 1.
 
     ``weights`` holds (src, dst, w); ``nodes`` every node id (column ``node``).  A
@@ -82,6 +87,8 @@ def pagerank(weights: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: f
     ``(1 - sum) / N`` to every node spreads it in the same round; the sum comes from
     a one-row aggregate.  Each round is checkpointed, and every ``check_every``
     rounds the largest relative change of the last round is compared with ``tol``.
+    Each round shrinks the error by ``damping``; if the change has not come under
+    ``tol`` after twice the rounds that this needs, the job fails.
     """
     n = nodes.count()
     if n == 0:
@@ -105,11 +112,12 @@ def pagerank(weights: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: f
         return (partial.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
                 .select("node", (F.col("rank") + F.col("spread")).alias("rank")))
 
-    for done in range(1, max_rounds + 1):
+    enough = 2 * math.ceil(math.log(tol / n) / math.log(damping)) + check_every
+    for done in range(1, enough + 1):
         previous, ranks = ranks, _checkpoint(step(ranks))
         if done % check_every == 0:
             delta = ranks.join(previous.withColumnRenamed("rank", "old"), "node").agg(
                 F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
             if delta is None or delta < tol:
-                break
-    return ranks
+                return ranks
+    raise RuntimeError(f"PageRank has not settled to {tol} after {enough} rounds")
