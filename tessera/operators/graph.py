@@ -8,6 +8,7 @@ Rounds go on until the result is final.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -38,40 +39,34 @@ def bfs_hops(edges: DataFrame, source, src: str = "src", dst: str = "dst") -> Da
     return reached
 
 
-def _follow(parents: DataFrame) -> DataFrame:
-    """Replace every node's parent by the last of its line of parents, doubling the step each time."""
-    while True:
-        above = parents.select(F.col("node").alias("__p"), F.col("parent").alias("__pp"))
-        parents = _checkpoint(parents.join(above, parents["parent"] == above["__p"], "left").select(
-            "node", F.coalesce("__pp", "parent").alias("parent"),
-            F.coalesce(F.col("__pp") != F.col("parent"), F.lit(False)).alias("moved")))
-        if parents.where("moved").isEmpty():
-            return parents.select("node", "parent")
-
-
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node id of its undirected component: (node, component).
 
-    Every node takes its smallest neighbour, if that is smaller, as its parent; lines
-    of parents are followed to their end, and the edges are then drawn between those
-    ends, where most of them vanish.  This at least halves the nodes that still have
-    edges, so the rounds grow with the logarithm of the graph and end when no edge is left.
+    Each round merges every node into whichever node up to two edges away comes first in
+    an order drawn anew by hashing, and draws the edges between what the nodes merged
+    into.  A star vanishes at once and a long chain at least halves on average, so the
+    rounds grow with the logarithm of the graph at most; they end when no edge is left.
+    Edges with a null end are left out.
     """
-    pairs = _checkpoint(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
-    labels = _checkpoint(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-                         .select("node", F.col("node").alias("label")))
-    pairs = pairs.where("a <> b")
-    while not pairs.isEmpty():
-        both = pairs.union(pairs.select("b", "a"))
-        parents = _follow(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).select(
-            "node", F.least("node", "least").alias("parent")))
-        of_a = parents.select(F.col("node").alias("__a"), F.col("parent").alias("new_a"))
-        of_b = parents.select(F.col("node").alias("__b"), F.col("parent").alias("new_b"))
-        pairs = _checkpoint(pairs.join(of_a, F.col("a") == F.col("__a")).join(of_b, F.col("b") == F.col("__b")).select(
-            F.col("new_a").alias("a"), F.col("new_b").alias("b")).where("a <> b").distinct())
-        labels = _checkpoint(labels.join(of_a, F.col("label") == F.col("__a"), "left").select(
-            "node", F.coalesce("new_a", "label").alias("label")))
-    return labels.select("node", F.col("label").alias("component"))
+    a, b = F.col(src), F.col(dst)
+    ends = [F.struct(x.alias("a"), y.alias("b")) for x, y in ((a, b), (b, a), (a, a), (b, b))]
+    # Every node also has an edge to itself, in every round.
+    pairs = _checkpoint(edges.where(a.isNotNull() & b.isNotNull()).select(F.inline(F.array(*ends))).distinct())
+    labels = None
+    for seed in itertools.count():
+        near = pairs.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(seed))).alias("near"))
+        into = pairs.join(near.withColumnRenamed("a", "b"), "b").groupBy("a").agg(
+            F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("a_into"))
+        # Written with the edges, so that labels and later rounds read the same choice.
+        step = _checkpoint(pairs.join(into, "a").join(into.toDF("b", "b_into"), "b").select("a", "b", "a_into", "b_into"))
+        moves = step.where("a = b").select(F.col("a").alias("label"), F.col("a_into").alias("into"))
+        labels = moves.toDF("node", "label") if labels is None else labels.join(moves, "label").select(
+            "node", F.col("into").alias("label"))
+        if step.where("a_into <> b_into").isEmpty():
+            break
+        pairs = step.select(F.col("a_into").alias("a"), F.col("b_into").alias("b")).distinct()
+    labels = _checkpoint(labels)
+    return labels.join(labels.groupBy("label").agg(F.min("node").alias("component")), "label").select("node", "component")
 
 
 def pagerank(weights: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-11,
