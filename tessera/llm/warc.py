@@ -130,9 +130,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     known = records.where(F.col("record_id").isNotNull())
     captures = known.where(is_capture).groupBy("record_id").agg(F.first(fields).alias("capture"))
     others = known.where(F.col("record_type").isin("request", "metadata")).select("record_id", fields.alias("part"))
-    named = known.select("record_id", "record_type", F.explode("concurrent_to").alias("other"))
-    pairs = named.where(is_capture).select(F.col("record_id").alias("capture_id"), F.col("other").alias("part_id")).union(
-        named.where(~is_capture).select("other", "record_id")).distinct()
+    named = known.select("record_id", is_capture.alias("names_part"), F.explode("concurrent_to").alias("other"))
+    pairs = named.select(F.when(F.col("names_part"), F.col("record_id")).otherwise(F.col("other")).alias("capture_id"),
+                         F.when(F.col("names_part"), F.col("other")).otherwise(F.col("record_id")).alias("part_id")).distinct()
     parts = others.join(pairs, F.col("record_id") == F.col("part_id")).groupBy("capture_id", "part_id").agg(
         F.first("part").alias("part"))
     grouped = parts.groupBy("capture_id").agg(
