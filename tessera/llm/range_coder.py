@@ -4,9 +4,10 @@ Ids are first replaced by their rank in frequency, from a list that all blocks o
 call share.  A token is then told to be, or not to be, the one that followed the same
 two tokens (or the same one token) last time; how likely that is, is mixed from three
 adaptive estimates.  Any other token is coded as the magnitude of its rank, by
-adaptive frequencies in the context of the two magnitudes before, and its remaining
-bits.  Every block starts from the same state and can be read without the others.
-All arithmetic is on integers, so every machine decodes what any other has written.
+adaptive frequencies in the context of the magnitude before.  The bits below the
+leading one are as good as random and follow the coded part as they are.  Every block
+starts from the same state and can be read without the others.  All arithmetic is on
+integers, so every machine decodes what any other has written.
 """
 
 from __future__ import annotations
@@ -17,22 +18,26 @@ from decimal import Decimal
 
 import numpy as np
 
-MAGIC = b"TKB1"
-HEADER = struct.Struct("<4sII")
+MAGIC = b"TKB2"
+#: Magic, number of tokens, checksum of their ids, bytes of the arithmetic code.
+HEADER = struct.Struct("<4sIII")
 BLOCK_TOKENS = 4096
-#: Blocks coded side by side; their models take about 20 kB each.
+#: Blocks coded side by side; their models take about 5 kB each.
 LANES = 2048
 #: Ids have up to this many bits.
 ID_BITS = 24
 _FREQ_BITS, _FLAG_BITS = 14, 12
-_TOTAL = 1 << _FREQ_BITS
-_SLOTS = 1 << 10
+_TOTAL, _PLACES = 1 << _FREQ_BITS, np.int64(1 << _FREQ_BITS + _FLAG_BITS)
+_SLOTS = 1 << 9
 _LOW = np.uint64(0xFFFFFFFF)
 _WORD = np.uint64(32)
 
 #: After symbol s, the frequencies up to each symbol's end move towards row s: all but 8 counts per symbol belong to s.
 _TOWARDS = np.array([[8 * j if j <= s else _TOTAL - 8 * (16 - j) for j in range(1, 17)] for s in range(16)], np.int16)
 _ROW = np.dtype("V32")
+#: Of a rank plus one, by magnitude: the leading one, and how many bits are stored.  The last magnitude stores all bits.
+_LEAD = np.array([*(1 << s for s in range(15)), 0], np.int64)
+_BITS = np.array([*range(15), ID_BITS], np.int64)
 #: Probabilities of 12 bits to log odds in steps of 1/256, and back.
 _SQUASH = np.array([int(4096 / (1 + (Decimal(-x) / 256).exp())) for x in range(-2047, 2048)], np.int32).clip(1, 4095)
 _STRETCH = np.searchsorted(_SQUASH, np.arange(4096)).clip(0, 4094).astype(np.int32) - 2047
@@ -43,21 +48,20 @@ class _Writer:
         self.low = np.zeros(lanes, np.uint64)
         self.range = np.full(lanes, 0xFFFFFFFFFFFFFFFF, np.uint64)
         self.at = np.zeros(lanes, np.int64)
-        self.words = np.zeros((lanes, tokens // 2 + 16), np.uint32)
+        self.words = np.zeros((lanes, tokens // 4 + 16), np.uint32)
 
-    def narrow(self, on: np.ndarray, start: np.ndarray, size: np.ndarray | int, bits: np.ndarray | int) -> None:
+    def narrow(self, start: np.ndarray, size: np.ndarray) -> None:
         """Cut the lanes' ranges to the parts of these symbols, and pass on the bits that are settled."""
-        step = self.range[on] >> np.uint64(bits)
-        low = self.low[on] + step * start.astype(np.uint64)
-        width = step * np.uint64(size)
-        short = np.flatnonzero(width <= _LOW)
+        step = self.range >> np.uint64(_FREQ_BITS + _FLAG_BITS)
+        self.low += step * start.view(np.uint64)
+        self.range = step * size.view(np.uint64)
+        short = np.flatnonzero(self.range <= _LOW)
         if len(short):
-            a, b = low[short], width[short]
+            a, b = self.low[short], self.range[short]
             # A range that straddles a border of 32 bits gives up what lies beyond it.
             b = np.where((a ^ (a + b)) > _LOW, (~a + np.uint64(1)) & _LOW, b)
-            self.shift(on[short], a)
-            low[short], width[short] = a << _WORD, b << _WORD
-        self.low[on], self.range[on] = low, width
+            self.shift(short, a)
+            self.low[short], self.range[short] = a << _WORD, b << _WORD
 
     def shift(self, on: np.ndarray, low: np.ndarray) -> None:
         at = self.at[on]
@@ -74,102 +78,130 @@ class _Writer:
 
 
 class _Reader(_Writer):
-    def __init__(self, parts: list[bytes]):
-        self.low = np.zeros(len(parts), np.uint64)
-        self.range = np.full(len(parts), 0xFFFFFFFFFFFFFFFF, np.uint64)
-        self.words = np.zeros((len(parts), max(map(len, parts)) // 4 + 2), np.uint32)
-        for k, part in enumerate(parts):
-            self.words[k, :len(part) // 4] = np.frombuffer(part[:len(part) // 4 * 4], "<u4")
+    def __init__(self, codes: list[bytes], rests: list[bytes]):
+        super().__init__(len(codes), 4 * (max(map(len, codes)) // 4))
+        for k, code in enumerate(codes):
+            self.words[k, :len(code) // 4] = np.frombuffer(code, "<u4")
         self.code = (self.words[:, 0].astype(np.uint64) << _WORD) | self.words[:, 1]
-        self.at = np.full(len(parts), 2, np.int64)
+        self.at += 2
+        held = np.frombuffer(b"".join(rests) + bytes(4), np.uint8).astype(np.uint32)
+        # The 32 bits from every byte on.
+        self.windows = held[:-3] | held[1:-2] << 8 | held[2:-1] << 16 | held[3:] << 24
+        sizes = np.array([len(r) for r in rests], np.int64)
+        self.bit = (np.cumsum(sizes) - sizes) * 8
 
     def shift(self, on: np.ndarray, low: np.ndarray) -> None:
         at = self.at[on]
         self.code[on] = (self.code[on] << _WORD) | self.words[on, np.minimum(at, self.words.shape[1] - 1)]
         self.at[on] = at + 1
 
-    def place(self, on: np.ndarray, bits: np.ndarray | int) -> np.ndarray:
-        """Where the coded value lies in the range, out of 2 to the power of ``bits``."""
-        place = (self.code[on] - self.low[on]) // (self.range[on] >> np.uint64(bits))
-        return np.minimum(place, (np.uint64(1) << np.uint64(bits)) - np.uint64(1)).astype(np.int64)
+    def place(self) -> np.ndarray:
+        """Where the coded values lie in the ranges."""
+        place = (self.code - self.low) // (self.range >> np.uint64(_FREQ_BITS + _FLAG_BITS))
+        return np.minimum(place.view(np.int64), _PLACES - 1)
 
+    def rest(self, on: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """The lanes' next stored bits."""
+        bit = self.bit[on]
+        self.bit[on] = bit + bits
+        return self.windows.take(bit >> 3, mode="clip") >> (bit & 7) & (1 << bits) - 1
 
-def _run(coder: _Writer, lengths: np.ndarray, ranks: np.ndarray | None) -> np.ndarray:
-    """Code ``ranks``, a row to a lane, or read them if there are none.  Lengths do not grow from lane to lane."""
-    lanes, writes = len(lengths), ranks is not None
-    out = ranks if writes else np.zeros((lanes, int(lengths.max(initial=0))), np.int32)
-    frequencies = np.empty((lanes * 256, 16), np.int16)
+
+def _run(coder: _Writer, out: np.ndarray, bits: np.ndarray | None) -> None:
+    """Code the ranks ``out``, a column to a lane, and note how many bits of each are stored, or read the ranks
+    into ``out`` if ``bits`` is None."""
+    steps, lanes = out.shape
+    magnitudes = np.minimum(np.frexp(np.arange(1, int(out.max(initial=0)) + 2))[1] - 1, 15)
+    frequencies = np.empty((lanes * 16, 16), np.int16)
     frequencies[:] = np.arange(1, 17) * (_TOTAL // 16)
     frequencies = frequencies.view(_ROW)[:, 0]
-    followers = [np.zeros(lanes * _SLOTS, np.int32) for _ in range(2)]
-    trust = [np.zeros(lanes * _SLOTS, np.int8) for _ in range(2)]
-    odds = [np.full(lanes * 32, 1024, np.int32) for _ in range(3)]
-    weights = [np.full(lanes, 22000, np.int64) for _ in range(3)]
-    every = np.arange(lanes)
-    history, sizes, before, last = (np.zeros(lanes, np.int64) for _ in range(4))
-    for t in range(out.shape[1]):
-        n = lanes if t < lengths[-1] else int(np.searchsorted(-lengths, -t, "left"))
-        on = every[:n]
-        one = on * _SLOTS + (last[:n] * 0x9E35 >> 3 & _SLOTS - 1)
-        two = on * _SLOTS + ((before[:n] * 0x2F0B + last[:n]) * 0x9E3779B1 >> 15 & _SLOTS - 1)
-        after_one, after_two, trust_one, trust_two = followers[0][one], followers[1][two], trust[0][one], trust[1][two]
-        guess = np.where(trust_two > 0, after_two, after_one).astype(np.int64)
-        contexts = (on * 32 + trust_two * 2 + (after_one == after_two), on * 32 + trust_one * 2, on * 32 + history[:n])
-        chances = [o[c] for o, c in zip(odds, contexts)]
-        inputs = [_STRETCH[c] for c in chances]
-        mixed = (weights[0][:n] * inputs[0] + weights[1][:n] * inputs[1] + weights[2][:n] * inputs[2]) >> 16
-        chance = _SQUASH.take(mixed + 2047, mode="clip")
-        if writes:
-            token = ranks[:n, t].astype(np.int64)
+    # By hashed context of one and of two tokens: the token that followed, times 16, plus how often in a row it did.
+    followers = np.zeros(2 * lanes * _SLOTS, np.int32)
+    odds = np.full(3 * lanes * 32, 1024, np.int32)
+    weights = np.full((3, lanes), 22000, np.int32)
+    slot_base = np.arange(2 * lanes).reshape(2, lanes) * _SLOTS
+    odds_base = np.arange(3 * lanes).reshape(3, lanes) * 32
+    contexts, keys = np.zeros((3, lanes), np.int64), np.zeros((2, lanes), np.int64)
+    history, before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+    for t in range(steps):
+        slots = (keys * 0x9E3779B1 >> 15 & _SLOTS - 1) + slot_base
+        held = followers.take(slots)
+        known = held >> 4
+        guess = np.where(held[1] > 0, known[1], known[0])
+        np.bitwise_and(held, 15, out=contexts[:2])
+        contexts[:2] += (known[0] == known[1]) * 16
+        contexts[2] = history
+        own = contexts + odds_base
+        chances = odds.take(own)
+        inputs = _STRETCH.take(chances)
+        chance = _SQUASH.take(((weights * inputs).sum(axis=0, dtype=np.int32) >> 16) + 2047, mode="clip")
+        border = chance.astype(np.int64) << _FREQ_BITS
+        if bits is not None:
+            token = out[t]
             hit = token == guess
         else:
-            hit = coder.place(on, _FLAG_BITS) < chance
-        coder.narrow(on, np.where(hit, 0, chance), np.where(hit, chance, 4096 - chance).astype(np.uint64), _FLAG_BITS)
-        aim = np.where(hit, 4095, 31)
-        error = (aim - chance) * 6
-        for o, c, p, w, x in zip(odds, contexts, chances, weights, inputs):
-            o[c] = p + ((aim - p) >> 5)
-            w[:n] += (x * error) >> 12
-        history[:n] = history[:n] * 2 + hit & 31
+            place = coder.place()
+            hit = place < border
+        weights += inputs * ((np.where(hit, 4095, 31).astype(np.int32) - chance) * 6) >> 12
+        odds[own] = chances + (np.where(hit, 4095, 31).astype(np.int32) - chances >> 5)
+        history = history * 2 + hit & 31
 
         miss = np.flatnonzero(~hit)
-        row = miss * 256 + sizes[miss]
-        held = frequencies.take(row).view(np.int16)
-        ends = held.reshape(-1, 16)
-        if writes:
-            value = token[miss] + 1
-            size = np.minimum(np.frexp(value)[1] - 1, 15).astype(np.int64)
+        row = miss * 16 + before[miss]
+        frequency = frequencies.take(row).view(np.int16)
+        ends = frequency.reshape(-1, 16)
+        share = 4096 - chance[miss].astype(np.int64)
+        if bits is not None:
+            size = magnitudes.take(token[miss])
+            bits[t, miss] = _BITS.take(size)
         else:
             # A comparison's bytes are 0 or 1, so counting bits counts the symbols that end before the place.
-            below = np.less_equal(ends, coder.place(miss, _FREQ_BITS).astype(np.int16)[:, None])
+            below = np.less_equal(ends, ((place[miss] - border[miss]) // share).astype(np.int16)[:, None])
             size = np.bitwise_count(below.view(np.uint64)).sum(axis=1, dtype=np.int64)
-        at = np.arange(len(miss)) * 16 + size
-        start = np.where(size > 0, held.take(at - 1, mode="wrap"), 0)
-        coder.narrow(miss, start, (held.take(at) - start).astype(np.uint64), _FREQ_BITS)
+            token = guess
+            token[miss] = (_LEAD.take(size) | coder.rest(miss, _BITS.take(size))) - 1
+            out[t] = token
+        at = np.arange(0, len(frequency), 16) + size
+        start = np.where(size > 0, frequency.take(at - 1, mode="wrap"), 0)
+        starts, widths = np.zeros(lanes, np.int64), border
+        starts[miss] = border[miss] + start * share
+        widths[miss] = (frequency.take(at) - start) * share
+        coder.narrow(starts, widths)
         towards = _TOWARDS.take(size, axis=0)
         towards -= ends
         towards >>= 4
         towards += ends
         frequencies[row] = towards.view(_ROW)[:, 0]
-        bits = np.where(size < 15, size, ID_BITS)
-        rest = value - (1 << size) if writes else coder.place(miss, bits)
-        coder.narrow(miss, rest, 1, bits)
-        if not writes:
-            token = guess
-            token[miss] = (1 << size) + rest - 1
-            out[:n, t] = token
-        sizes[:n] = sizes[:n] * 16 & 255
-        sizes[miss] += size
-        for k, slot, known, held_trust in ((0, one, after_one, trust_one), (1, two, after_two, trust_two)):
-            trust[k][slot] = np.where(known == token, np.minimum(held_trust + 1, 15), 1)
-            followers[k][slot] = token
-        before[:n], last[:n] = last[:n], token
-    return out
+        before[:] = 0
+        before[miss] = size
+        followers[slots] = np.where(known == token, np.minimum(held + 1, held | 15), token * 16 + 1)
+        keys[1] = keys[0] * 0x2F0B + token
+        keys[0] = token
+
+
+def _stored_bits(ranks: np.ndarray, bits: np.ndarray) -> list[bytes]:
+    """The lowest ``bits`` bits of each rank plus one, packed by lane."""
+    found = []
+    for a in range(0, ranks.shape[1], 128):
+        lengths = bits[:, a:a + 128].T.astype(np.int64)
+        ends = np.cumsum(lengths, axis=1)
+        sizes = (ends[:, -1] + 7) // 8
+        first = np.cumsum(sizes) - sizes
+        some = lengths > 0
+        length = lengths[some]
+        at = (ends - lengths + first[:, None] * 8)[some]
+        value = (ranks[:, a:a + 128].T[some].astype(np.int64) + 1 & (1 << length) - 1) << (at & 31)
+        # No two values share a bit, so their sum is their union.
+        words = int(sizes.sum()) // 4 + 2
+        packed = np.bincount(at >> 5, value & 0xFFFFFFFF, words) + np.bincount((at >> 5) + 1, value >> 32, words + 1)[:words]
+        data = packed.astype("<u4").tobytes()
+        found += [data[s:s + n] for s, n in zip(first.tolist(), sizes.tolist())]
+    return found
 
 
 def encode_blocks(ids: np.ndarray) -> tuple[bytes, list[bytes]]:
     """The ids by falling frequency, and blocks of up to ``BLOCK_TOKENS`` ids, each with their number and checksum."""
-    if len(ids) and not 0 <= int(ids.min()) <= int(ids.max()) < 1 << ID_BITS:
+    if len(ids) and not 0 <= int(ids.min()) <= int(ids.max()) < (1 << ID_BITS) - 1:
         raise ValueError(f"token ids need 0 to {ID_BITS} bits")
     counts = np.bincount(ids) if len(ids) else np.zeros(0, np.int64)
     order = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
@@ -178,15 +210,16 @@ def encode_blocks(ids: np.ndarray) -> tuple[bytes, list[bytes]]:
     blocks = []
     for a in range(0, len(ids), BLOCK_TOKENS * LANES):
         part = ids[a:a + BLOCK_TOKENS * LANES]
-        lanes = -(-len(part) // BLOCK_TOKENS)
-        lengths = np.minimum(BLOCK_TOKENS, len(part) - np.arange(lanes) * BLOCK_TOKENS)
-        rows = np.zeros(lanes * int(lengths[0]), np.int32)
-        rows[:len(part)] = rank[part]
-        rows = rows.reshape(lanes, -1)
-        writer = _Writer(lanes, rows.shape[1])
-        _run(writer, lengths, rows)
-        blocks += [HEADER.pack(MAGIC, n, zlib.crc32(part[k * BLOCK_TOKENS:k * BLOCK_TOKENS + n].astype("<u4").tobytes())) + body
-                   for k, (n, body) in enumerate(zip(lengths.tolist(), writer.finish()))]
+        steps = min(BLOCK_TOKENS, len(part))
+        # The last block is filled up with the commonest id, which readers leave out.
+        rows = np.zeros((-(-len(part) // steps), steps), np.int32)
+        rows.reshape(-1)[:len(part)] = rank[part]
+        ranks = np.ascontiguousarray(rows.T)
+        writer, bits = _Writer(len(rows), steps), np.zeros(ranks.shape, np.uint8)
+        _run(writer, ranks, bits)
+        for k, (code, rest) in enumerate(zip(writer.finish(), _stored_bits(ranks, bits))):
+            own = part[k * steps:(k + 1) * steps].astype("<u4")
+            blocks.append(HEADER.pack(MAGIC, len(own), zlib.crc32(own.tobytes()), len(code)) + code + rest)
     return order.astype("<u4").tobytes(), blocks
 
 
@@ -199,12 +232,11 @@ def decode_blocks(order: bytes, blocks: list[bytes]) -> np.ndarray:
         heads = [HEADER.unpack_from(b) for b in part]
         if any(h[0] != MAGIC for h in heads):
             raise ValueError("not a token block")
-        lengths = np.array([h[1] for h in heads])
-        longest_first = np.argsort(-lengths, kind="stable")
-        rows = _run(_Reader([part[k][HEADER.size:] for k in longest_first]), lengths[longest_first], None)
-        own = dict(zip(longest_first.tolist(), rows))
-        for k, (_, n, checksum) in enumerate(heads):
-            ids = names.take(own[k][:n], mode="clip")
+        borders = [HEADER.size + h[3] for h in heads]
+        ranks = np.zeros((max(h[1] for h in heads), len(part)), np.int32)
+        _run(_Reader([b[HEADER.size:k] for b, k in zip(part, borders)], [b[k:] for b, k in zip(part, borders)]), ranks, None)
+        for own, (_, n, checksum, _) in zip(np.ascontiguousarray(ranks.T), heads):
+            ids = names.take(own[:n], mode="clip")
             if zlib.crc32(ids.tobytes()) != checksum:
                 raise ValueError("a token block is damaged")
             found.append(ids)
