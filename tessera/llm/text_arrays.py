@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
+#: Bytes hashed at a time, few enough to stay in a processor's cache.
+_STRETCH = 1 << 15
 #: The bytes 0x20 and 0x09-0x0D part words.
 IS_BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: A-Z in lower case, every other byte as it is.
@@ -59,17 +62,30 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's bytes: a polynomial over the whole array, shifted back to the word's start."""
-    powers = np.full(len(data) + 1, _MULTIPLIER, np.uint64)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[:-1], out=sums[1:])
-    powers = np.full(len(data) + 1, _INVERSE, np.uint64)
+@cache
+def _powers(base: int, size: int) -> np.ndarray:
+    powers = np.full(size, base, np.uint64)
     powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    return mix((sums[ends] - sums[starts]) * powers[starts] + (ends - starts).astype(np.uint64))
+    return np.multiply.accumulate(powers, out=powers)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word's bytes: a polynomial over a stretch of the array, shifted back to the word's start."""
+    out = np.empty(len(starts), np.uint64)
+    a = 0
+    while a < len(starts):
+        begin = int(starts[a])
+        b = max(a + 1, int(np.searchsorted(ends, begin + _STRETCH, "right")))
+        size = int(ends[b - 1]) - begin
+        # Longer words than a stretch are rare, so their powers are not kept.
+        powers, inverse = (_powers(m, _STRETCH + 1) if size <= _STRETCH else _powers.__wrapped__(m, size + 1)
+                           for m in (_MULTIPLIER, _INVERSE))
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data[begin:begin + size]] * powers[:size], out=sums[1:])
+        first, last = starts[a:b] - begin, ends[a:b] - begin
+        out[a:b] = mix((sums[last] - sums[first]) * inverse[first] + (last - first).astype(np.uint64))
+        a = b
+    return out
 
 
 def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,44 @@ from tessera.llm.text_arrays import slices, text_bytes, word_hashes, word_spans
 from tessera.operators.lookup import bounded_broadcast
 from tessera.session import run_folder
 
-#: Words whose tokens a worker remembers at a time.
-REMEMBERED_WORDS = 500_000
+#: Distinct words whose tokens a worker remembers before it starts anew; about 30 bytes each.
+REMEMBERED_WORDS = 4_000_000
 
 
-@cache
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
+class _Vocabulary:
+    """Tokens of the words met so far: sorted hashes, and where each word's tokens lie in the pool."""
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(definition), {}
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.pool = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        """Places of the hashes that are not known yet."""
+        if not len(self.hashes):
+            return np.arange(len(hashes))
+        return np.flatnonzero(self.hashes.take(np.searchsorted(self.hashes, hashes), mode="clip") != hashes)
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        ids, sizes = self.tokens(words)
+        at = np.searchsorted(self.hashes, hashes)
+        self.starts = np.insert(self.starts, at, len(self.pool) + np.cumsum(sizes) - sizes)
+        self.sizes, self.hashes = np.insert(self.sizes, at, sizes), np.insert(self.hashes, at, hashes)
+        self.pool = np.concatenate([self.pool, ids])
+
+
+_vocabulary = cache(_Vocabulary)
 
 
 def tokenize(texts: pa.Array, definition: str, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -40,28 +69,23 @@ def tokenize(texts: pa.Array, definition: str, by_word: bool) -> tuple[np.ndarra
     ``by_word`` is for tokenizers that treat every word between white space alone: each
     distinct word is then tokenized once.
     """
-    tokenizer, known = _tokenizer(definition)
+    known = _vocabulary(definition)
     if not by_word:
-        found = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(
-            [t or "" for t in texts.to_pylist()], add_special_tokens=False)]
-        return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(f) for f in found], np.int64)
+        return known.tokens([t or "" for t in texts.to_pylist()])
     data, offsets = text_bytes(texts)
     starts, ends, bounds = word_spans(data, offsets)
     hashes, first, word = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    if len(known) > REMEMBERED_WORDS:
-        known.clear()
-    names = hashes.tolist()
-    new = [k for k, h in enumerate(names) if h not in known]
-    raw = data.tobytes()
-    words = [raw[starts[i]:ends[i]].decode("utf-8", "replace") for i in first[new].tolist()]
-    for k, e in zip(new, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-        known[names[k]] = np.array(e.ids, np.uint32).tobytes()
-    pieces = [known[h] for h in names]
-    pool, sizes = np.frombuffer(b"".join(pieces), np.uint32), np.array([len(p) // 4 for p in pieces], np.int64)
-    at = np.cumsum(sizes) - sizes
-    length = sizes[word]
+    if len(known.hashes) > REMEMBERED_WORDS:
+        known.forget()
+    new = known.missing(hashes)
+    if len(new):
+        raw = data.tobytes()
+        spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
+        known.learn(hashes[new], [raw[a:b].decode("utf-8", "replace") for a, b in spans])
+    place = np.searchsorted(known.hashes, hashes)
+    length = known.sizes[place][word]
     end = np.concatenate([[0], np.cumsum(length)])
-    ids = pool[np.repeat(at[word] - end[:-1], length) + np.arange(end[-1])]
+    ids = known.pool[np.repeat(known.starts[place][word] - end[:-1], length) + np.arange(end[-1])]
     return ids, end[bounds[1:]] - end[bounds[:-1]]
 
 
