@@ -21,14 +21,14 @@ import numpy as np
 MAGIC = b"TKB2"
 #: Magic, number of tokens, checksum of their ids, bytes of the arithmetic code.
 HEADER = struct.Struct("<4sIII")
-BLOCK_TOKENS = 4096
-#: Blocks coded side by side; their models take about 5 kB each.
-LANES = 2048
+BLOCK_TOKENS = 1024
+#: Blocks coded side by side; their models take about 3 kB each.
+LANES = 8192
 #: Ids have up to this many bits.
 ID_BITS = 24
 _FREQ_BITS, _FLAG_BITS = 14, 12
 _TOTAL, _PLACES = 1 << _FREQ_BITS, np.int64(1 << _FREQ_BITS + _FLAG_BITS)
-_SLOTS = 1 << 9
+_SLOTS = 1 << 8
 _LOW = np.uint64(0xFFFFFFFF)
 _WORD = np.uint64(32)
 

@@ -74,11 +74,12 @@ def test_large_tiles_are_compared_in_blocks(spark, monkeypatch):
 
 def test_range_coder_round_trip_and_checksums():
     rng = np.random.default_rng(1)
-    for n in (0, 1, 4096, 4097, 9000):
+    size = range_coder.BLOCK_TOKENS
+    for n in (0, 1, size, size + 1, 4096, 4097, 9000):
         ids = rng.zipf(1.3, n) % 200_000
         assert (range_coder.decode_blocks(*range_coder.encode_blocks(ids)) == ids).all()
     order, blocks = range_coder.encode_blocks(ids)
-    assert (range_coder.decode_blocks(order, blocks[1:2]) == ids[4096:8192]).all()
+    assert (range_coder.decode_blocks(order, blocks[1:2]) == ids[size:2 * size]).all()
     assert sum(map(len, blocks)) < 2 * len(ids)
     damaged = bytearray(blocks[0])
     damaged[100] ^= 1
