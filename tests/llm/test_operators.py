@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -117,6 +118,18 @@ def test_benchmark_passages_are_found_in_spite_of_changed_words(spark, odd_docs,
     assert contamination.contaminated(odd_docs, tests).count() == contamination.contaminated(no_docs, tests).count() == 0
 
 
+def test_no_pattern_of_changed_words_hides_a_passage(spark):
+    words = [f"term{i}" for i in range(40)]
+    patterns = list(itertools.combinations(range(15), 4))
+    texts = [" ".join("other" if i in changed else w for i, w in enumerate(words[:15])) for changed in patterns]
+    texts += [f"before {' '.join(words[a:a + 14])} after" for a in range(15, 27)] + [" ".join(words[20:33])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id INT, text STRING")
+    items = spark.createDataFrame([(1, " ".join(words[:15])), (2, " ".join(words[15:]))], "item_id INT, text STRING")
+    got = {(r.doc_id, r.item_id): round(r.agreement, 2) for r in contamination.contaminated(docs, items).collect()}
+    n = len(patterns)
+    assert got == {(i, 1): 0.73 for i in range(n)} | {(n + i, 2): 0.7 for i in range(12)}
+
+
 def test_fingerprints_add_up_and_ignore_order(spark, odd_docs):
     texts = [("a", "One line.\nTwo lines.\n"), ("b", "Two lines.\nOne line.\n"), ("one", "One line.\n"), ("two", "Two lines.\n"),
              ("other", "Nothing alike.\n"), ("none", None)]
