@@ -17,13 +17,20 @@ from tessera.session import reliable_checkpoint
 #: A mask, and the fewest and most words of the items that it is for.  If 7 in 10 words of an item, or of 20 in a row,
 #: are left as they were, some mask falls on equal words, whichever the changed ones are.  Masks with 3 marked words
 #: would do for long items too, but common phrases would then meet far more often.
-MASKS = (("111", 7, 11), ("1101", 7, 11), ("1011", 7, 11),
+#: Shorter items must occur whole.
+MASKS = (*[("1" * n, n, n) for n in range(1, 7)], ("111", 7, 11), ("1101", 7, 11), ("1011", 7, 11),
          ("1111", 12, None), ("11011", 12, None), ("110101", 12, None))
+#: So few words are common in any text: an item of no more is found only as a whole document.
+WHOLE_TEXT = 2
+#: Characters of scripts that put no spaces between words.  The range before them is quicker to rule out.
+UNSPACED = r"[\x{E00}-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]"
 
 
 def benchmark_words(text: Column) -> Column:
-    """Lower-case runs of letters, marks and digits."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
+    """Lower-case runs of letters, marks and digits; in scripts without spaces, each character with its marks."""
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    parted = F.when(lower.rlike(UNSPACED), F.regexp_replace(lower, rf"({UNSPACED}\p{{M}}*)", " $1 ")).otherwise(lower)
+    return F.array_remove(F.split(parted, r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
 def _is_for(fewest: int, most: int | None) -> Column:
@@ -51,20 +58,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, masks: tuple[tuple[str,
 
     Where both share a seed, the item's words are held against the document's at the same
     distance.  Of some ``window`` words in a row, or of all words of a shorter item, at
-    least ``min_agreement`` must be equal; the first equal one is given.  Items with fewer
-    words than any mask is for, and null texts, meet nothing.  Repeated rows give one row,
-    and a null id is kept as an id.
+    least ``min_agreement`` must be equal; the first equal one is given.  Items of 3 to 6
+    words must occur whole, and those of 1 or 2 be the whole document.  Texts without words,
+    null texts included, meet nothing.  Repeated rows give one row, and a null id is kept as
+    an id.
     """
     items = reliable_checkpoint(benchmark.select(
         F.xxhash64("item_id", "text").alias("item"), "item_id", benchmark_words(F.col("text")).alias("words")).distinct())
     # Documents are searched only for masks that some item uses.
     uses = items.agg(*[F.max(_is_for(fewest, most)) for _, fewest, most in masks]).first()
     masks = [m for m, used in zip(masks, uses) if used] or masks[:1]
-    of_items = {mask: _is_for(fewest, most) for mask, fewest, most in masks}
+    of_items: dict[str, Column] = {}
+    for mask, fewest, most in masks:
+        of_items[mask] = of_items.get(mask, F.lit(False)) | _is_for(fewest, most)
     index = _seeds(items.select("item", "words"), of_items).select("item", F.col("at").alias("item_at"), "seed")
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("document"), "text")
     words = rows.select("document", benchmark_words(F.col("text")).alias("words"))
-    seeds = _seeds(words, {mask: F.lit(True) for mask in of_items})
+    seeds = _seeds(words, {mask: F.lit(len(mask) > WHOLE_TEXT) | (F.size("words") == len(mask)) for mask in of_items})
     # Seeds at the same distance belong to one meeting.
     meetings = reliable_checkpoint(
         seeds.join(bounded_broadcast(index), "seed").groupBy("document", "item", (F.col("at") - F.col("item_at")).alias("ahead"))

@@ -130,6 +130,15 @@ def test_no_pattern_of_changed_words_hides_a_passage(spark):
     assert got == {(i, 1): 0.73 for i in range(n)} | {(n + i, 2): 0.7 for i in range(12)}
 
 
+def test_short_passages_and_scripts_without_spaces(spark):
+    items = ["Yes", "two words", "Who wrote it first?", "水在标准大气压下加热到多少度会沸腾", "น้ำเดือดที่อุณหภูมิกี่องศา", "富士山の高さ"]
+    docs = ["yes!", "Yes, it is.", "Two words", "these two words", "He asked who wrote it first.", "who wrote it last", "who wrote it",
+            "问题：水在标准大气压下加热至多少度会沸腾？一百度。", "เขาถามว่าน้ำเดือดที่อุณหภูมิกี่องศาครับ", "富士山の高さは？", "富士山の形"]
+    got = contamination.contaminated(spark.createDataFrame(list(enumerate(docs)), "doc_id INT, text STRING"),
+                                     spark.createDataFrame(list(enumerate(items)), "item_id INT, text STRING"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(0, 0), (2, 1), (4, 2), (7, 3), (8, 4), (9, 5)}
+
+
 def test_fingerprints_add_up_and_ignore_order(spark, odd_docs):
     texts = [("a", "One line.\nTwo lines.\n"), ("b", "Two lines.\nOne line.\n"), ("one", "One line.\n"), ("two", "Two lines.\n"),
              ("other", "Nothing alike.\n"), ("none", None)]
