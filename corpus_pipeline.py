@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import contamination, languages, mixing, near_duplicates, token_store
-from tessera.session import run_folder
+from tessera.session import reliable_checkpoint, run_folder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,20 +21,28 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return judged.where(F.col("lang_pred") != languages.UNKNOWN).select("row.*")
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    ids = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows with ``row_key``, which tells apart texts under one id and is never null; null ids come last."""
+    return docs.withColumn("row_key", F.struct(
+        F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("text")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents that share four fifths of their five-word n-grams, keep that with the smallest id."""
-    found = near_duplicates.near_duplicates(docs.select("doc_id", "text"), words=5, percent=80)
-    return _without(docs, found.where("doc_id <> component_id"))
+    """Of each group of documents that share four fifths of their five-word n-grams, keep one row: that with the smallest id."""
+    rows = _keyed(docs)
+    found = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), words=5, percent=80)
+    several = reliable_checkpoint(found.groupBy(F.col("doc_id").alias("row_key")).agg(
+        F.count(F.lit(1)).alias("rows"), F.max(F.col("doc_id") != F.col("component_id")).alias("dropped")).where("rows > 1 or dropped"))
+    repeated = rows.join(several.where("not dropped"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return rows.join(several, "row_key", "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    return _without(docs, contamination.contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    rows = _keyed(docs)
+    found = contamination.contaminated(rows.select(F.col("row_key").alias("doc_id"), "text"),
+                                       spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
