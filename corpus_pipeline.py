@@ -16,6 +16,8 @@ from tessera.session import reliable_checkpoint, run_folder
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: those without text or letters."""
     names, table = languages.learn_languages(docs)
+    if not names:  # without labels, letters alone tell that there is a language
+        return docs.where(languages.has_letter(F.col("text")))
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
     judged = languages.predict_languages(rows, names, table, keep=("row",))
     return judged.where(F.col("lang_pred") != languages.UNKNOWN).select("row.*")

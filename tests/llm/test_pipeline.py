@@ -21,3 +21,9 @@ def test_only_rows_with_a_passage_are_dropped(spark, scratch):
     rows = [(1, _text("a"), "en"), (1, _text("b"), "en"), (None, _text("a"), "en"), (None, _text("c"), "en")]
     kept = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, DOCS), scratch)
     assert {tuple(r) for r in kept.collect()} == {rows[1], rows[3]}
+
+
+def test_documents_without_any_label_stay(spark):
+    rows = [(1, "some words", None), (2, "1 + 1", None), (3, None, None), (4, "слова", None)]
+    kept = corpus_pipeline.keep_identified_languages(spark, spark.createDataFrame(rows, DOCS), "")
+    assert {r.doc_id for r in kept.collect()} == {1, 4}
