@@ -12,8 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A piece of text with what ends it: a line break, or punctuation before white space.
-PARAGRAPH_END = r"(?<=\n)|(?<=[.,:;!?|%$&*#]\s)"
+#: A piece of text with what ends it: a line break, punctuation before white space, or a sign that ends sentences or
+#: clauses without white space in its script.
+PARAGRAPH_END = r"(?<=[\n。！？｡．，、；：।॥؟۔؛،።၊။។])|(?<=[.,:;!?|%$&*#]\s)"
+#: Pieces with more characters are cut further.
+LONGEST = 128
+#: Parts of a long piece's UTF-8 bytes.  Each ends with a character whose last byte is one of some, so that the same
+#: text is cut alike wherever it stands, or after 128 bytes if there is none.
+_ENDS = "".join(f"\\x{byte:02X}" for byte in range(256) if byte % 16 in (6, 7))
+LONG_PARTS = rf"(?s).{{24,127}}?[{_ENDS}](?![\x80-\xBF])|.{{1,128}}(?![\x80-\xBF])"
 #: Three counters of 21 bits share a number; the highest bit of each takes its carry and is cleared.
 COUNTER_BITS, COUNTERS = 21, 3
 ONES = sum(1 << COUNTER_BITS * k for k in range(COUNTERS))
@@ -33,10 +40,26 @@ def _sum_hashes(hashes: Column) -> Column:
     return F.array(*[total(shift) for shift in range(COUNTER_BITS)], F.size(hashes).cast("long").bitwiseAND(F.lit(MODULUS - 1)))
 
 
+def _cut_long(pieces: Column) -> Column:
+    """The pieces, long ones replaced by their parts."""
+    def is_long(piece):
+        return F.length(piece) > LONGEST
+
+    def parts(piece):
+        # One character for each byte.
+        return F.regexp_extract_all(F.decode(piece.cast("binary"), "ISO-8859-1"), F.lit(LONG_PARTS), 0)
+
+    def cut(held):
+        return F.when(F.exists(held, is_long), F.flatten(F.transform(
+            held, lambda p: F.when(is_long(p), parts(p)).otherwise(F.array(p))))).otherwise(held)
+    # As an array's only member, the list of pieces is computed once.
+    return F.get(F.transform(F.array(pieces), cut), 0)
+
+
 def paragraph_hashes(text: Column) -> Column:
-    """One hash for each paragraph of the text; a null or empty text has none."""
+    """One hash for each paragraph of the text, or part of a long one; a null or empty text has none."""
     pieces = F.array_remove(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), "")
-    return F.transform(pieces, lambda p: F.xxhash64(p))
+    return F.transform(_cut_long(pieces), lambda p: F.xxhash64(p))
 
 
 def fingerprint(hashes: Column) -> Column:

@@ -153,6 +153,19 @@ def test_fingerprints_add_up_and_ignore_order(spark, odd_docs):
     assert hashed.select(fingerprints.to_text(fingerprints.fingerprint(F.col("h"))).alias("t")).where("length(t) = 352").count() == 9
 
 
+def test_an_edit_of_unpunctuated_text_changes_the_pieces_around_it(spark):
+    rng = random.Random(3)
+    latin = " ".join("".join(rng.choices("etaoinshrdlucmfwypvbgk", k=5)) for _ in range(400))
+    han = "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(900))
+    ended = "。".join(han[i:i + 15] for i in range(0, 900, 15))
+    texts = [latin, han, ended, "same " * 400]
+    rows = [(t, "new" + t[:len(t) // 2] + "put in" + t[len(t) // 2:], t[:len(t) * 2 // 3]) for t in texts]
+    a, b, c = (fingerprints.fingerprint(fingerprints.paragraph_hashes(F.col(x))) for x in "abc")
+    got = spark.createDataFrame(rows, "a STRING, b STRING, c STRING").select(
+        fingerprints.likeness(a, b).alias("edited"), fingerprints.likeness(a, c).alias("cut")).collect()
+    assert all(r.edited > 0.6 for r in got[:3]) and all(r["cut"] > 0.5 for r in got), got
+
+
 def test_languages_of_unseen_and_mixed_texts(spark, odd_docs, no_docs):
     rng = random.Random(2)
     syllables = {"xx": ["ba", "ko", "ti", "mu", "ra"], "yy": ["schl", "ein", "gro", "wer", "zü"]}
