@@ -8,6 +8,8 @@ archive does not break it.
 
 from __future__ import annotations
 
+import base64
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -69,6 +71,10 @@ def _parse(record: bytes) -> dict | None:
     if (first("content-type") or "").startswith("application/http"):
         payload = payload.partition(b"\r\n\r\n")[2]
     digest = first("warc-payload-digest")
+    if first("warc-type") == "response" and (digest or "").startswith("sha1:"):
+        found = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        if digest != f"sha1:{found}":
+            raise ValueError(f"the payload of {first('warc-record-id')} has the digest sha1:{found}, not {digest}")
     return {"record_id": first("warc-record-id"), "record_type": first("warc-type"), "date": first("warc-date"),
             "target_uri": first("warc-target-uri"), "concurrent_to": fields.get("warc-concurrent-to", []),
             "refers_to": first("warc-refers-to"), "payload_digest": digest and digest.removeprefix("sha1:"),
@@ -106,7 +112,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     A gzip file is read by one task from its start, one record in memory at a time.
     Of HTTP messages the payload is what follows the header.  A truncated archive is
-    an error.
+    an error, and so is a response whose payload does not have the SHA-1 that its header
+    gives.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string

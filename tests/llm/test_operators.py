@@ -217,6 +217,15 @@ def test_archives_with_quoted_records_are_read_back(spark, scratch):
     assert digest == base64.b32encode(hashlib.sha1(payloads[3]).digest()).decode()
 
 
+def test_a_damaged_payload_is_an_error():
+    # Made-up records; the second one's payload is damaged on purpose.
+    digest = base64.b32encode(hashlib.sha1(b"page").digest())
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Payload-Digest: sha1:" + digest + b"\r\nContent-Length: 4\r\n\r\n"
+    assert warc._parse(record + b"page\r\n\r\n")["payload"] == b"page"
+    with pytest.raises(ValueError, match="digest"):
+        warc._parse(record + b"pagE\r\n\r\n")
+
+
 def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     rng = random.Random(1)
     rows = [(i, " ".join(["w"] * rng.randint(0, 40)), f"s{min(i % 7, 3)}") for i in range(2000)]
