@@ -58,7 +58,8 @@ def _passages(data: np.ndarray, offsets: np.ndarray, length: int, hot: KeyFilter
         keys, seen = np.minimum(keys[:-seen], keys[seen:]), 2 * seen
     if seen < width:
         keys = np.minimum(keys[:seen - width], keys[width - seen:])
-    split = np.zeros(len(data), bool)
+    # The smallest hashes are small numbers; spread again, they fill a filter evenly.
+    keys, split = mix(keys), np.zeros(len(data), bool)
     if hot is not None:
         split = whole[:-1] & hot.may_hold(keys)
         keys[split] = _hash_strings(eights, np.flatnonzero(split), length)
