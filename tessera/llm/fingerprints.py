@@ -9,7 +9,7 @@ and how far two fingerprints lie apart estimates how many paragraphs differ.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A piece of text with what ends it: a line break, punctuation before white space, or a sign that ends sentences or
@@ -67,6 +67,11 @@ def fingerprint(hashes: Column) -> Column:
     return _sum_hashes(hashes)
 
 
+def text_fingerprint(text: str) -> Column:
+    """The fingerprint of a column of texts."""
+    return fingerprint(paragraph_hashes(F.col(text)))
+
+
 def add(a: Column, b: Column) -> Column:
     """The fingerprint of both collections of paragraphs together."""
     return F.zip_with(a, b, lambda x, y: (x + y).bitwiseAND(F.lit(KEEP)))
@@ -107,3 +112,18 @@ def likeness(a: Column, b: Column) -> Column:
     apart = size(subtract(a, b))
     return F.when(a == b, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(
         F.lit(1.0), 1 - apart / F.greatest(size(a) + size(b), F.lit(1.0)))))
+
+
+def compare_versions(rows: DataFrame) -> DataFrame:
+    """Tell how alike each text's fingerprint ``own`` is to that of the text ``edited`` and to the fingerprint ``other``.
+
+    Returns (doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
+    near_next); null texts count as empty.
+    """
+    found = rows.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+                        F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
+                        "own", text_fingerprint("edited").alias("changed"), "other")
+    return found.select("doc_id", "n_chars", "edited_sha256", to_text(F.col("own")).alias("fingerprint"),
+                        to_text(F.col("changed")).alias("edited_fingerprint"),
+                        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+                        likeness(F.col("own"), F.col("other")).alias("near_next"))
