@@ -52,8 +52,14 @@ class _Vocabulary:
             return np.arange(len(hashes))
         return np.flatnonzero(self.hashes.take(np.searchsorted(self.hashes, hashes), mode="clip") != hashes)
 
+    def word_tokens(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``tokens``, but for many short words, which cost less as parts of one text."""
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = found.ids
+        return np.fromiter(ids, np.uint32, len(ids)), np.bincount(np.fromiter(found.word_ids, np.int64, len(ids)), minlength=len(words))
+
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        ids, sizes = self.tokens(words)
+        ids, sizes = self.word_tokens(words)
         at = np.searchsorted(self.hashes, hashes)
         self.starts = np.insert(self.starts, at, len(self.pool) + np.cumsum(sizes) - sizes)
         self.sizes, self.hashes = np.insert(self.sizes, at, sizes), np.insert(self.hashes, at, hashes)
