@@ -12,10 +12,12 @@ deduplicated on, so the deduplication's shuffle already places both sides.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.grading import evaluate_cases
 from tessera.operators.prefix import previous_row
 from tessera.session import run_folder
 from tessera.sources.sinks import materialize
@@ -107,6 +109,18 @@ def grade_evaluated(evaluated: DataFrame) -> DataFrame:
     return evaluated.withColumns({"res": res, "descr": descr})
 
 
+def run_and_grade(packages: DataFrame, functions: dict[str, Callable], results_path: str, time_limit: float = 10.0) -> DataFrame:
+    """Run every submitted case with the registered functions, and append the verdicts to the results table.
+
+    Cases are spread over all tasks first, since one of them may take up to ``time_limit``
+    seconds.  Returns the verdicts with each case's output and kind of error.
+    """
+    cases = explode_tests(packages).repartition("submission_id", "seq")
+    evaluated = evaluate_cases(cases, functions, time_limit=time_limit)
+    graded = grade_evaluated(evaluated).select(*VERDICT_COLUMNS, "output", "error_kind")
+    return append_verdicts(graded, results_path)
+
+
 def append_verdicts(verdicts: DataFrame, results_path: str) -> DataFrame:
     """Append verdicts to the results table that package lookups read; returns what this call has stored."""
     run = f"{results_path}/run={uuid.uuid4().hex}"

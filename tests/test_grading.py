@@ -97,6 +97,32 @@ def test_evaluate_registered_functions(spark):
                    ("a", "t3"): (False, "Error: ScriptException"), ("b", "t1"): (False, "Error: NoSuchMethodException")}
 
 
+def _loop(*_):
+    while True:
+        try:
+            while True:
+                pass
+        except Exception:
+            pass
+
+
+def test_functions_that_never_return_are_stopped(spark, scratch):
+    packages = spark.createDataFrame([
+        (1, T0, "a", "", "loop", [_case("t1", "1", "[1]"), _case("t2", "1", "[2]")]),
+        (2, T0, "b", "", "mul", [_case("t1", "6", "[2,3]"), _case("t2", "6", "[2,4]"), _case("t3", None, None)]),
+        (3, T0, "b", "", "mul", [_case("t1", "1" + "0" * 6000, f"[1{'0' * 3000},1{'0' * 3000}]")]),
+        (4, T0, "c", "", "absent", [_case("t1", "1", "[]")]),
+    ], TEST_PACKAGES)
+    got = grading.run_and_grade(packages, {"loop": _loop, "mul": lambda a, b: a * b}, f"{scratch}/verdicts", time_limit=0.5)
+    found = {(r.submission_id, r.test_name): (r.res, r.error_kind, r.descr[:25]) for r in got.collect()}
+    stopped = (False, "ScriptException", "Error: ScriptException\nst")
+    assert found == {
+        (1, "t1"): stopped, (1, "t2"): stopped, (2, "t1"): (True, None, "OK"), (2, "t2"): (False, None, "Expected: 6 Output: 8"),
+        (2, "t3"): (False, "ScriptException", "Error: ScriptException\nar"), (3, "t1"): (True, None, "OK"),
+        (4, "t1"): (False, "NoSuchMethodException", "Error: NoSuchMethodExcept")}
+    assert grading.stored_verdicts(spark, f"{scratch}/verdicts").count() == 7
+
+
 def test_lookups_read_the_stored_results(spark, scratch):
     from .conftest import sf_dir
     stored = grading.run_package_results(spark, sf_dir("sf0.001"), f"{scratch}/pkg")
