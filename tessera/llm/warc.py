@@ -28,6 +28,16 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def name_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
+    """Add ``digest`` and ``original`` to (page_id, payload): of pages with equal payloads of ``min_bytes`` or more, that
+    with the largest id is stored and the others name it as their original; it and all smaller ones have none."""
+    rows = pages.withColumn("digest", payload_digest(F.col("payload")))
+    newest = rows.where(F.octet_length("payload") >= min_bytes).groupBy(F.col("digest").alias("n_digest")).agg(
+        F.max("page_id").alias("newest"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies")
+    return rows.join(newest, F.col("digest") == F.col("n_digest"), "left").withColumn(
+        "original", F.when(F.col("newest") != F.col("page_id"), F.col("newest"))).drop("n_digest", "newest")
+
+
 def _header_value(value: Column) -> Column:
     """A header's value stays on its line: control characters are written as in URLs."""
     safe = F.replace(F.replace(value, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -148,6 +158,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     originals = captures.where("capture.record_type = 'response'").select(
         F.col("record_id").alias("original_id"), F.struct(
             F.col("capture.record_id"), F.col("capture.target_uri"), F.col("capture.payload_bytes")).alias("original"))
+    # A capture that refers to nothing looks for itself under a name that no record has, so that such captures are spread out.
+    refers_to = F.coalesce(F.col("capture.refers_to"), F.concat(F.lit("none for "), "record_id"))
     return (captures.join(grouped, F.col("record_id") == F.col("capture_id"), "left")
-            .join(originals, F.col("capture.refers_to") == F.col("original_id"), "left")
+            .join(originals, refers_to == F.col("original_id"), "left")
             .select("record_id", "capture", "request", "metadata", "original"))
