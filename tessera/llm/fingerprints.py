@@ -69,7 +69,8 @@ def fingerprint(hashes: Column) -> Column:
 
 def text_fingerprint(text: str) -> Column:
     """The fingerprint of a column of texts."""
-    return fingerprint(paragraph_hashes(F.col(text)))
+    # As an array's only member, the list of hashes is computed once for all sums.
+    return F.get(F.transform(F.array(paragraph_hashes(F.col(text))), fingerprint), 0)
 
 
 def add(a: Column, b: Column) -> Column:

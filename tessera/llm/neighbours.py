@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.session import reliable_checkpoint
 
 #: Text that a part of the order holds, about.
-PART_BYTES = 16 << 20
+PART_BYTES = 4 << 20
 MOST_PARTS = 10_000
 
 
