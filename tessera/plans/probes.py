@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.numbers import half_even_2dp
 from tessera.functions.urls import last_param, query_params
 from tessera.operators.prefix import running_sum
-from tessera.session import run_folder
+from tessera.session import reliable_checkpoint, run_folder
 from tessera.sources.sinks import materialize
 from tessera.sources.tables import read_tables
 
@@ -395,3 +395,50 @@ SELECT url, arg_min(request_id, (started_at, request_id, attempt)) AS first_requ
        CAST(count(*) AS BIGINT) AS n_failed
 FROM s WHERE NOT ok GROUP BY url, run HAVING count(*) >= 3
 """
+
+
+def latency_under_load(requests: DataFrame, samples: DataFrame) -> DataFrame:
+    """Calls, failures and mean latency per URL and number of calls in flight when a call starts.
+
+    A call is in flight from its start until its latency has passed; it counts itself and
+    all others of its URL that are running when it starts.  Starts and ends are netted per
+    instant, and the running sum over them is split into balanced pieces of time, so that a
+    busy URL is not one task.
+    """
+    s = _ok_samples(requests, samples).select(
+        "url", F.unix_micros("started_at").alias("at"), "latency_ms", "ok",
+        F.coalesce((F.col("latency_ms") > 0) & F.col("started_at").isNotNull(), F.lit(False)).alias("runs"))
+    s = reliable_checkpoint(s)
+    measures = ["n_calls", "n_failed", "total_ms", "n_timed"]
+    starts = s.groupBy("url", "at", "runs").agg(
+        F.count(F.lit(1)).alias("n_calls"), F.count_if(~F.col("ok")).alias("n_failed"),
+        F.sum("latency_ms").alias("total_ms"), F.count("latency_ms").alias("n_timed"))
+    ends = s.where("runs").groupBy("url", (F.col("at") + F.col("latency_ms") * 1000).alias("at")).agg(
+        (-F.count(F.lit(1))).alias("delta"))
+    # A call without duration runs at no instant: it sees the others, and counts itself on top.
+    calls = F.struct("runs", *measures)
+    steps = starts.select("url", "at", F.when(F.col("runs"), F.col("n_calls")).otherwise(0).alias("delta"), calls.alias("calls"))
+    instants = steps.unionByName(ends, allowMissingColumns=True).groupBy("url", "at").agg(
+        F.sum("delta").alias("delta"), F.collect_list("calls").alias("calls"))  # two at most
+    counted = running_sum(instants, "at", ["delta"], group=["url"]).select("url", "run_delta", F.inline("calls"))
+    return counted.groupBy("url", (F.col("run_delta") + F.when(F.col("runs"), 0).otherwise(1)).alias("in_flight")).agg(
+        F.sum("n_calls").alias("n_calls"), F.sum("n_failed").alias("n_failed"),
+        (F.sum("total_ms") / F.sum("n_timed")).alias("mean_ms"))
+
+
+def run_latency_under_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latency_under_load(*read_tables(spark, data_dir, "probe_requests", "probe_samples"))
+
+
+LATENCY_UNDER_LOAD_SQL = f"""
+WITH s AS ({_OK_SAMPLES_SQL}),
+counted AS (
+  SELECT a.url, a.request_id, a.attempt, any_value(a.ok) AS ok, any_value(a.latency_ms) AS latency_ms,
+         1 + count(b.request_id) AS in_flight
+  FROM s a LEFT JOIN s b ON b.url = a.url AND (b.request_id <> a.request_id OR b.attempt <> a.attempt)
+    AND b.started_at <= a.started_at AND a.started_at < b.started_at + b.latency_ms * INTERVAL 1 MILLISECOND
+  GROUP BY a.url, a.request_id, a.attempt
+)
+SELECT url, in_flight, count(*) AS n_calls, count(*) FILTER (WHERE NOT ok) AS n_failed, avg(latency_ms) AS mean_ms
+FROM counted GROUP BY url, in_flight
+"""

@@ -244,3 +244,47 @@ def heavy_hitter_words_approx(lines: DataFrame, share: float = 0.005, slack: flo
 
 def run_heavy_hitter_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitter_words_approx(_lines(spark, data_dir))
+
+
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each file apart from the rest of the corpus, by log-likelihood ratio.
+
+    A word's score compares how often it occurs in the file and elsewhere with what equal
+    shares would give; only words more frequent in the file take part.  Scores are rounded
+    to three decimals, and ties go to the smaller word.
+    """
+    counts = reliable_checkpoint(word_count_per_file(lines).where("file_name is not null"))
+    by_word = counts.groupBy("word").agg(F.sum("count").alias("everywhere"))
+    by_file = reliable_checkpoint(counts.groupBy("file_name").agg(F.sum("count").alias("size")))
+    total = by_file.agg(F.sum("size")).first()[0] or 0
+    a, b, c = F.col("count"), F.col("everywhere") - F.col("count"), F.col("size")
+    d = F.lit(total) - c
+    expected = F.col("everywhere").cast("double") / total if total else F.lit(0.0)
+    score = 2 * (a * F.log(a / (c * expected)) + F.when(b > 0, b * F.log(b / (d * expected))).otherwise(0.0))
+    # The products of counts can pass 64 bits.
+    more_here = a.cast("decimal(19,0)") * d.cast("decimal(19,0)") > b.cast("decimal(19,0)") * c.cast("decimal(19,0)")
+    scored = counts.join(by_word, "word").join(by_file, "file_name").where(more_here).select(
+        "file_name", "word", a.alias("n_file"), b.alias("n_other"), F.round(score, 3).alias("score"))
+    best = Window.partitionBy("file_name").orderBy(F.col("score").desc(), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "file_name", "rank", "word", "n_file", "n_other", "score")
+
+
+def run_file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return file_keywords(_lines(spark, data_dir))
+
+
+FILE_KEYWORDS_SQL = f"""
+WITH n AS ({WORD_COUNT_PER_FILE_SQL}),
+s AS (
+  SELECT file_name, word, count AS a, sum(count) OVER (PARTITION BY word) - count AS b,
+         sum(count) OVER (PARTITION BY file_name) AS c, sum(count) OVER () - sum(count) OVER (PARTITION BY file_name) AS d
+  FROM n WHERE file_name IS NOT NULL
+), scored AS (
+  SELECT file_name, word, a, b, round(2 * (a * ln(a / (c * (a + b) / (c + d)))
+         + CASE WHEN b > 0 THEN b * ln(b / (d * (a + b) / (c + d))) ELSE 0 END), 3) AS score
+  FROM s WHERE a * d > b * c
+), ranked AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS rank FROM scored)
+SELECT file_name, CAST(rank AS INT) AS rank, word, CAST(a AS BIGINT) AS n_file, CAST(b AS BIGINT) AS n_other, score
+FROM ranked WHERE rank <= 10
+"""

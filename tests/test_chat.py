@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from tessera.operators.chat import decode_messages
 from tessera.plans import chat
 from tessera.schemas import CHAT_MESSAGES, CHAT_SESSIONS
 
@@ -136,3 +137,14 @@ def test_daily_name_estimates_are_near_the_exact_counts(spark):
     day, estimate = got.columns[0], got.columns[-1]
     errors = [abs(r[estimate] - len(exact[r[day]])) / len(exact[r[day]]) for r in got.collect() if r[day] in exact]
     assert errors and max(errors) <= 0.15 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_numbers_keep_their_spelling(spark):
+    # Made-up payloads.
+    payloads = ['{"message": 1.50, "name": "a \\" 1.50", "color": -0, "type": [1, 2]}', '{"message":1e3,"name":"1.0","type":{"a":7}}',
+                '{"message":"x: 5","name":12345678901234567890123.10}', '{"message": 1.50', '{"message": "' + "ab\\\\ 7" * 20_000 + '", "name": 2.0}']
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "msg_id INT, payload STRING")
+    got = [tuple(r)[2:] for r in decode_messages(df).orderBy("msg_id").collect()]
+    assert got[:4] == [("1.50", 'a " 1.50', "-0", "[1,2]"), ("1e3", "1.0", None, '{"a":7}'),
+                       ("x: 5", "12345678901234567890123.10", None, None), (None,) * 4]
+    assert got[4][0] == "ab\\ 7" * 20_000 and got[4][1] == "2.0"
