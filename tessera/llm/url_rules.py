@@ -14,8 +14,11 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: URLs of one host are dealt over this many sweeps, each with all the rules of the host.
-SWEEPS = 16
+from tessera.operators.lookup import bounded_broadcast
+from tessera.session import reliable_checkpoint
+
+#: URLs of one sweep.  A domain with more is dealt over several, each with all the rules of the domain.
+SWEEP_URLS = 100_000
 #: Above every character of a path, in the order in which Spark compares strings.
 LAST = "\U0010ffff"
 
@@ -75,11 +78,15 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow", url: s
     # A rule may name the host itself or any domain above it: one key for each.
     above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(F.reverse(labels), 1, n), "."))
     keys = seen.where("host <> ''").select("url", F.explode(above).alias("host"), F.col("path").alias("key"))
-    keys = keys.join(pieces.select("host").distinct(), "host", "left_semi").select(
+    keys = keys.join(bounded_broadcast(pieces.select("host").distinct()), "host", "left_semi")
+    # One row per domain that has both rules and URLs.
+    sweeps = bounded_broadcast(reliable_checkpoint(keys.groupBy("host").agg(
+        F.ceil(F.count(F.lit(1)) / SWEEP_URLS).cast("int").alias("sweeps"))))
+    keys = keys.join(sweeps, "host").select(
         "host", "key", F.lit(2).alias("step"), F.lit(0).alias("tie"), F.lit(None).cast(pieces.schema["found"].dataType).alias("found"),
-        "url", F.pmod(F.xxhash64("url"), F.lit(SWEEPS)).cast("int").alias("sweep"))
-    dealt = pieces.select("*", F.lit(None).cast("string").alias("url"), F.explode(
-        F.sequence(F.lit(0), F.lit(SWEEPS - 1))).alias("sweep"))
+        "url", F.pmod(F.xxhash64("url"), F.col("sweeps")).cast("int").alias("sweep"))
+    dealt = pieces.join(sweeps, "host").select(*pieces.columns, F.lit(None).cast("string").alias("url"), F.explode(
+        F.sequence(F.lit(0), F.col("sweeps") - 1)).alias("sweep"))
     # A piece without a rule must hide the one before it, so pieces are told from URLs by a wrapper that is never null.
     order = Window.partitionBy("host", "sweep").orderBy("key", "step", "tie").rowsBetween(Window.unboundedPreceding, 0)
     swept = keys.unionByName(dealt).withColumn(
