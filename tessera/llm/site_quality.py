@@ -4,7 +4,8 @@ Text statistics are cut into classes, and how often good and bad labelled docume
 fall into each gives every document a log-likelihood ratio.  Sites are judged by
 their documents: a host's rate of good documents is drawn towards the rate of all
 documents, and a section's towards its host's, the more so the fewer documents there
-are.  How strongly is learned from how much the sites differ (empirical Bayes).
+are.  How strongly is learned from how much the sites differ (empirical Bayes).  A
+document is left out of the rates that it is judged by, so its text counts once.
 """
 
 from __future__ import annotations
@@ -43,8 +44,11 @@ def _expected(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), log_odds))))
 
 
-def _site_rates(rows: DataFrame, keys: list[str], prior: Column, name: str) -> DataFrame:
-    """The rate of good documents of each site, drawn to ``prior`` as by ``strength`` documents at that rate.
+def _with_rates(rows: DataFrame, keys: list[str], prior: Column, name: str) -> DataFrame:
+    """Add the rate of good documents among the others of a row's site, and the number of all of them.
+
+    The rate is drawn to ``prior`` as by ``strength`` documents at that rate; a document
+    that is alone in its site gets ``prior`` itself.
 
     The strength comes from the spread of the sites' rates: what exceeds the spread
     that chance would give is how much sites really differ.
@@ -57,13 +61,10 @@ def _site_rates(rows: DataFrame, keys: list[str], prior: Column, name: str) -> D
                     F.sum(F.col("n") * chance).alias("most")).first()
     share = min(1.0, max(1e-3, ((row["spread"] or 0.0) - (row["chance"] or 0.0)) / max(row["most"] or 0.0, 1e-9)))
     strength = 1 / share
-    return sites.select(*[F.col(k).alias(f"{name}_{k}") for k in keys], F.col("n").alias(f"{name}_docs"), (
-        (F.col("good") + strength * F.col("prior")) / (F.col("n") + strength)).alias(f"{name}_rate"))
-
-
-def _with_rates(rows: DataFrame, rates: DataFrame, keys: list[str], name: str) -> DataFrame:
-    same = [rows[k].eqNullSafe(rates[f"{name}_{k}"]) for k in keys]
-    return rows.join(bounded_broadcast(rates), same, "left").drop(*[f"{name}_{k}" for k in keys])
+    known = bounded_broadcast(sites.select(*[F.col(k).alias(f"s_{k}") for k in keys], F.col("n").alias(f"{name}_docs"), "good"))
+    same = [rows[k].eqNullSafe(known[f"s_{k}"]) for k in keys]
+    others = (F.col("good") - F.col("p") + strength * prior) / (F.col(f"{name}_docs") - 1 + strength)
+    return rows.join(known, same, "left").withColumn(f"{name}_rate", others).drop("good", *[f"s_{k}" for k in keys])
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, host: str, section: str, least: float = 0.5) -> DataFrame:
@@ -96,14 +97,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: str, section: str, l
     everywhere = totals["good"] / (totals["good"] + totals["bad"]) if learned else 0.5
     scored = rows.select("doc_id", "host", "section", evidence.alias("evidence")).withColumn(
         "p", _expected(F.col("evidence") + _logit(F.lit(everywhere))))
-    hosts = _site_rates(scored, ["host"], F.lit(everywhere), "h")
-    by_host = _with_rates(scored, hosts, ["host"], "h")
-    sections = _site_rates(by_host, ["host", "section"], F.col("h_rate"), "s")
-    quality = _expected(F.col("evidence") + _logit(F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), F.col("s_rate")))))
-    return _with_rates(by_host, sections, ["host", "section"], "s").select(
-        "doc_id", F.col("h_docs").alias("host_docs"), F.col("h_rate").alias("host_rate"),
-        F.col("s_docs").alias("section_docs"), F.col("s_rate").alias("section_rate"), quality.alias("quality"),
-        (quality >= least).alias("keep"))
+    by_host = _with_rates(scored, ["host"], F.lit(everywhere), "host")
+    by_section = _with_rates(by_host, ["host", "section"], F.col("host_rate"), "section")
+    rate = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), F.col("section_rate")))
+    quality = _expected(F.col("evidence") + _logit(rate))
+    return by_section.select("doc_id", "host_docs", "host_rate", "section_docs", "section_rate",
+                             quality.alias("quality"), (quality >= least).alias("keep"))
 
 
 def run_site_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

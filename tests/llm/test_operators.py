@@ -199,6 +199,16 @@ def test_the_longest_of_nested_rules_wins(spark):
         assert got[i] == (host, path, *(max(fits)[1:] if fits else (None, "allow"))), url
 
 
+def test_a_large_domain_is_dealt_over_many_sweeps(spark, monkeypatch):
+    monkeypatch.setattr(url_rules, "SWEEP_URLS", 7)
+    pages = spark.createDataFrame([(i, f"http://h{i % 5}.net/{'en' if i % 3 else 'de'}/{i}") for i in range(200)], "page_id INT, url STRING")
+    rules = spark.createDataFrame([("net", "/", "block"), ("h1.net", "/en/", "allow")], "host STRING, path STRING, verdict STRING")
+    got = {r.page_id: r.rule for r in url_rules.filter_urls(pages, rules).collect()}
+    assert got == {i: "h1.net/en/" if i % 5 == 1 and i % 3 else "net/" for i in range(200)}
+    assert url_rules.filter_urls(pages.limit(0), rules).count() == 0
+    assert {r.verdict for r in url_rules.filter_urls(pages, rules.limit(0)).collect()} == {"allow"}
+
+
 def test_archives_with_quoted_records_are_read_back(spark, scratch):
     # Made-up pages, one of which quotes the start of an archive record.
     payloads = [b"", b"WARC/1.1\r\nWARC-Type: response\r\n\r\nWARC/1.", b"\r\n\r\n", b"plain\xff\r\n", b"x" * 300_000]
@@ -246,5 +256,10 @@ def test_quality_follows_text_and_site(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(60)], "doc_id INT, quality INT")
     got = {r.doc_id: r for r in site_quality.score_quality(docs, labels, "source", "lang").collect()}
     assert all(got[i].keep == (i % 2 == 0) for i in range(200)) and got[0].host_rate > 0.9 > 0.1 > got[1].host_rate
+    alone = docs.unionByName(spark.createDataFrame([(900, bad, "fine", "de"), (901, bad, "new", "de")], docs.schema))
+    lone = {r.doc_id: r for r in site_quality.score_quality(alone, labels, "source", "lang").where("doc_id >= 900").collect()}
+    # Alone in its section, a document gets the host's rate; alone on its host, that of all labelled documents.
+    assert lone[900].section_docs == 1 and abs(lone[900].section_rate - lone[900].host_rate) < 1e-9 and lone[900].host_rate > 0.9
+    assert lone[901].host_docs == 1 and abs(lone[901].section_rate - 0.5) < 1e-9 and not lone[901].keep
     assert site_quality.score_quality(odd_docs, labels, "source", "lang").count() == 9
     assert site_quality.score_quality(no_docs, labels, "source", "lang").count() == 0
