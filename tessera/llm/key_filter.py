@@ -7,15 +7,21 @@ as it nearly does once there are more keys than it has bits.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: 32 MB.
 MOST_BITS = 28
 FEWEST_BITS = 12
+#: Keys are counted by their first 44 bits: 12 name a part, 32 the key in it.
+_DROPPED, _IN_PART = np.uint64(20), np.uint64(32)
+#: Keys that a task holds before it hands them on.
+MOST_KEYS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -38,3 +44,62 @@ def build_filter(keys: DataFrame) -> KeyFilter:
     words = np.zeros(1 << bits - 6, np.uint64)
     words[held.column("word").to_numpy()] = held.column("bits").to_numpy().view(np.uint64)
     return KeyFilter(words, bits)
+
+
+def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every key once, in order, with the sum of its counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    opens = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[opens], np.add.reduceat(counts[order], opens) if len(opens) else counts
+
+
+def _to_bytes(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each part's 32-bit numbers, first their lowest bytes, then the next ones: the highest are mostly zero and pack well."""
+    sizes = np.diff(bounds)
+    place, step = np.repeat(3 * bounds[:-1], sizes) + np.arange(len(numbers)), np.repeat(sizes, sizes)
+    held = np.empty(4 * len(numbers), np.uint8)
+    for k, column in enumerate(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T):
+        held[place + k * step] = column
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(4 * bounds), pa.py_buffer(held)]).cast(pa.binary())
+
+
+def _from_bytes(held: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(held, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _pack(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    part = (keys >> _IN_PART).astype(np.int32)
+    opens = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)])
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    gaps[opens] = keys[opens] & np.uint64(0xFFFFFFFF)
+    bounds = np.append(opens, len(keys)).astype(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(part[opens]), _to_bytes(gaps, bounds), _to_bytes(counts, bounds)], ["part", "gaps", "counts"])
+
+
+PACKED = "part int, gaps binary, counts binary"
+
+
+def pack_counts(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``PACKED`` from 64-bit hashes and their counts: about four bytes for each hash of a task."""
+    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for more, times in found:
+        keys, counts = _add_up(np.concatenate([keys, more >> _DROPPED]), np.concatenate([counts, times]))
+        if len(keys) > MOST_KEYS:
+            yield _pack(keys, counts)
+            keys, counts = keys[:0], counts[:0]
+    if len(keys):
+        yield _pack(keys, counts)
+
+
+def frequent_keys(packed: DataFrame, at_least: int) -> DataFrame:
+    """(key, n) for the hashes counted ``at_least`` times, their last bits being zero.  Hashes that differ only there
+    count as one, which a filter allows."""
+    def count(part: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.cumsum(_from_bytes(held), dtype=np.uint64) for held in part.column("gaps").to_pylist()])
+        counts = np.concatenate([_from_bytes(held) for held in part.column("counts").to_pylist()]).astype(np.int64)
+        keys, counts = _add_up(keys, counts)
+        kept = counts >= at_least
+        whole = (np.uint64(part.column("part")[0].as_py()) << _IN_PART | keys[kept]) << _DROPPED
+        return pa.table({"key": whole.view(np.int64), "n": counts[kept]})
+    return packed.groupBy("part").applyInArrow(count, "key long, n long")

@@ -8,8 +8,9 @@ the shorter runs, so all their counts follow from the flow.  Where one edge lead
 a node and one leads out, and nothing begins or ends there, the edges are joined to a
 path.
 
-Edges that hold a rare pair of words cannot be part of a phrase.  A first pass counts
-pairs by their hashes, and walks end before a rare pair.
+Edges that hold a rare run of words cannot be part of a phrase.  A first pass counts
+words and pairs by their hashes, a second one the longer runs of frequent pairs, and
+walks end before a rare run.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.key_filter import KeyFilter, build_filter
+from tessera.llm.key_filter import PACKED, KeyFilter, build_filter, frequent_keys, pack_counts
 from tessera.llm.text_arrays import LOWER, mix, slices, text_bytes, word_hashes
 from tessera.operators.lookup import bounded_broadcast
 from tessera.session import reliable_checkpoint
@@ -33,7 +36,8 @@ LONGEST = 4
 ENDS_PIECE = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 PARTS_WORDS = ENDS_PIECE | np.isin(np.arange(256), [0x20, 0x09])
 UNKNOWN = "und"
-SLICE_BYTES = 8 << 20
+#: Text that a task holds as words at a time; the arrays over it take some 50 times as much memory.
+SLICE_BYTES = 2 << 20
 #: Parts in which a language's best phrases are found before they are ranked together.
 PARTS = 64
 
@@ -72,58 +76,86 @@ class _Words:
         """Whether the next word is in the same piece."""
         return self.piece[:-1] == self.piece[1:]
 
-
-def _count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extend(self, short: KeyFilter, long: KeyFilter | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length up to ``LONGEST``, where runs of that many words begin that may be frequent, and their hashes."""
+        goes_on = np.zeros(len(self.starts), bool)
+        goes_on[:-1] = self.followed() & short.may_hold(self.pairs())
+        on = np.flatnonzero(short.may_hold(self.hashes))
+        keys = self.hashes[on]
+        yield 1, on, keys
+        for k in range(2, LONGEST + 1):
+            further = goes_on[on + k - 2]
+            on = on[further]
+            keys = mix(keys[further] * np.uint64(5) + self.hashes[on + k - 1])
+            if long is not None and k > 2:
+                held = long.may_hold(keys)
+                on, keys = on[held], keys[held]
+            yield k, on, keys
+
+    def runs(self, first: np.ndarray, length: np.ndarray) -> pa.StringArray:
+        """The ``length`` words from each word in ``first`` on, with a space between them."""
+        ends = np.concatenate([[0], np.cumsum(self.ends - self.starts)]).astype(np.int64)
+        held = self.data[~PARTS_WORDS[self.data]]
+        texts = pa.Array.from_buffers(pa.large_string(), len(self.starts), [None, pa.py_buffer(ends), pa.py_buffer(held)]).cast(pa.string())
+        offsets = np.concatenate([[0], np.cumsum(length)])
+        places = np.repeat(first - offsets[:-1], length) + np.arange(offsets[-1])
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), texts.take(pa.array(places))), " ")
+
+
+def _count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
         for part in slices(batch, "text", SLICE_BYTES):
             words = _Words(part)
-            keys, counts = np.unique(np.concatenate([words.hashes, words.pairs()[words.followed()]]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+            yield np.unique(np.concatenate([words.hashes, words.pairs()[words.followed()]]), return_counts=True)
 
 
-def _walk(batches: Iterator[pa.RecordBatch], frequent: KeyFilter) -> Iterator[pa.RecordBatch]:
-    """From every word, the words up to the next rare pair, ``LONGEST`` at most, each such walk with its count; and
-    the number of all words, as the count of null."""
+def _count_long(batches: Iterator[pa.RecordBatch], short: KeyFilter) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for part in slices(batch, "text", SLICE_BYTES):
+            found = [keys for k, _, keys in _Words(part).extend(short) if k > 2]
+            yield np.unique(np.concatenate(found), return_counts=True)
+
+
+def _walk(batches: Iterator[pa.RecordBatch], short: KeyFilter, long: KeyFilter) -> Iterator[pa.RecordBatch]:
+    """From every word, the words as far as they may be frequent together, ``LONGEST`` at most, each such walk with its
+    count; and the number of all words, as the count of null."""
     for batch in batches:
         for part in slices(batch, "text", SLICE_BYTES):
             words = _Words(part)
-            size = len(words.starts)
-            goes_on = np.zeros(size, bool)
-            goes_on[:-1] = words.followed() & frequent.may_hold(words.pairs())
-            length, key = np.ones(size, np.int64), words.hashes.copy()
-            on = np.flatnonzero(frequent.may_hold(words.hashes))
-            begins = on
-            for k in range(1, LONGEST):
-                on = on[goes_on[on + k - 1]]
-                length[on] += 1
-                key[on] = mix(key[on] * np.uint64(5) + words.hashes[on + k])
+            length, key = np.ones(len(words.starts), np.int64), words.hashes.copy()
+            for k, on, keys in words.extend(short, long):
+                if k == 1:
+                    begins = on
+                length[on], key[on] = k, keys
             _, first, counts = np.unique(key[begins], return_index=True, return_counts=True)
             at = begins[first]
-            raw, starts, ends = words.data.tobytes(), words.starts.tolist(), words.ends.tolist()
-            found = [[raw[starts[j]:ends[j]].decode("utf-8", "replace") for j in range(i, i + n)]
-                     for i, n in zip(at.tolist(), length[at].tolist())]
             totals = np.bincount(words.lang, minlength=len(words.langs))
-            langs = [words.langs[k] for k in words.lang[at].tolist()] + words.langs
+            langs = pa.array(words.langs, pa.string())
+            yield pa.RecordBatch.from_arrays([
+                langs.take(pa.array(words.lang[at])), words.runs(at, length[at]), pa.array(counts, pa.int64())], ["lang", "words", "n"])
             yield pa.RecordBatch.from_arrays([
-                pa.array(langs, pa.string()), pa.array(found + [None] * len(totals), pa.list_(pa.string())),
-                pa.array(np.concatenate([counts, totals]), pa.int64())], ["lang", "words", "n"])
+                langs, pa.nulls(len(langs), pa.string()), pa.array(totals, pa.int64())], ["lang", "words", "n"])
 
 
 def count_walks(docs: DataFrame, min_count: int) -> DataFrame:
-    """(lang, words, n): edges and shorter walks with their counts, and for null words the number of all words."""
+    """(lang, words, n): edges and shorter walks, parted by spaces, with their counts, and for null words the number of all words."""
     texts = docs.select("text", "lang")
-    short = texts.select("text", "lang").mapInArrow(_count_short, "key long, n long")
-    frequent = texts.sparkSession.sparkContext.broadcast(
-        build_filter(reliable_checkpoint(short.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("key"))))
-    walks = texts.mapInArrow(lambda batches: _walk(batches, frequent.value), "lang string, words array<string>, n long")
+    context = texts.sparkSession.sparkContext
+
+    def keep(packed: DataFrame) -> Broadcast:
+        return context.broadcast(build_filter(reliable_checkpoint(frequent_keys(packed, min_count).select("key"))))
+    short = keep(texts.mapInArrow(lambda batches: pack_counts(_count_short(batches)), PACKED))
+    long = keep(texts.mapInArrow(lambda batches: pack_counts(_count_long(batches, short.value)), PACKED))
+    walks = texts.mapInArrow(lambda batches: _walk(batches, short.value, long.value), "lang string, words string, n long")
     return walks.groupBy("lang", "words").agg(F.sum("n").alias("n"))
 
 
 def node_flow(walks: DataFrame) -> DataFrame:
     """(lang, words, n) of every run of one to four words: what leaves it and what ends in it."""
-    starts = F.transform(F.sequence(F.lit(1), F.size("words")), lambda k: F.slice("words", 1, k))
+    size = F.size(F.split("words", " "))
+    starts = F.transform(F.sequence(F.lit(1), size), lambda k: F.call_function("substring_index", "words", F.lit(" "), k))
     return walks.where("words is not null").select("lang", F.explode(starts).alias("words"), "n").groupBy("lang", "words").agg(
-        F.sum("n").alias("n"))
+        F.sum("n").alias("n")).withColumn("words", F.split("words", " "))
 
 
 def compact_paths(runs: DataFrame) -> DataFrame:

@@ -2,11 +2,15 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tessera.llm import phrases
+from tessera.llm.key_filter import KeyFilter
 
 
 def _brute(rows, min_count, cover, best):
@@ -61,3 +65,16 @@ def test_unary_paths_are_joined(spark):
 def test_no_texts_have_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], "text STRING, lang STRING")).count() == 0
     assert phrases.collocations(spark.createDataFrame([(None, None)], "text STRING, lang STRING")).where(F.col("n") >= 0).count() == 0
+
+
+def test_a_batch_of_long_texts_takes_little_memory():
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(["some", "words", "of", "a", "text", "é"], k=40_000)) for _ in range(60)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * 60})
+    every = KeyFilter(np.full(64, np.iinfo(np.uint64).max), 12)
+    tracemalloc.start()
+    counted = sum(sum(part.column("n").to_pylist()) for part in phrases._walk(iter([batch]), every, every))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counted == 2 * 60 * 40_000
+    assert peak < 200 << 20
