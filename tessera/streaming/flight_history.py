@@ -19,6 +19,8 @@ from tessera.sources.tables import read_table_stream
 from tessera.streaming.runner import path_exists, run_until_caught_up
 
 DATE = "fl_date"
+#: Rows that a task compares and sorts at a time, about.
+PART_ROWS = 500_000
 
 
 def read_flight_history(spark: SparkSession, path: str) -> DataFrame:
@@ -35,17 +37,21 @@ def add_flights(batch: DataFrame, path: str) -> None:
     Rows are the same if all columns are equal, nulls and NaN included.
     """
     spark = batch.sparkSession
-    rows = batch.dropDuplicates()
+    rows = batch
+    # One row per flight date of the batch.
+    sizes = {r[0]: r[1] for r in batch.groupBy(DATE).count().collect()}
     if path_exists(spark, path):
-        # One row per flight date of the batch.
-        dates = [r[0] for r in batch.select(DATE).distinct().collect()]
+        dates = list(sizes)
         stored = read_flight_history(spark, path).where(F.col(DATE).isin(dates) | F.col(DATE).isNull())
         same = [rows[c].eqNullSafe(stored[c]) for c in batch.columns]
         # The hash spreads a date over many tasks; the columns decide.
         same.append(F.xxhash64(*[rows[c] for c in batch.columns]) == F.xxhash64(*[stored[c] for c in batch.columns]))
         rows = rows.join(stored, reduce(lambda a, b: a & b, same), "left_anti")
-    # Few files per date, but several where a date is large.
-    rows.hint("rebalance", DATE).write.mode("append").partitionBy(DATE).parquet(path)
+    # Few files per date, but several where a date is large.  Equal rows have equal hashes, so they meet in one piece.
+    pieces = -(-max(sizes.values(), default=1) // PART_ROWS)
+    parts = max(min(len(sizes), spark.sparkContext.defaultParallelism), -(-sum(sizes.values()) // PART_ROWS), 1)
+    dealt = rows.withColumn("__piece", F.pmod(F.xxhash64(*batch.columns), F.lit(pieces))).repartition(parts, DATE, "__piece")
+    dealt.dropDuplicates().drop("__piece").write.mode("append").partitionBy(DATE).parquet(path)
 
 
 def start_flight_history(spark: SparkSession, data_dir: str, path: str, checkpoint: str,
