@@ -8,7 +8,10 @@ The state lives in the stream's checkpoint, so a restarted relay knows all sessi
 
 from __future__ import annotations
 
+import pickle
+import tempfile
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
@@ -27,24 +30,49 @@ NEVER = np.iinfo(np.int64).max
 NO_ID = np.iinfo(np.int64).min
 #: Deliveries that a shard hands on at a time.
 OUTPUT_ROWS = 100_000
+#: Messages that a shard holds in memory at a time.
+MESSAGE_ROWS = 50_000
 
 _STATE = "ids BINARY, opened BINARY, closed BINARY"
 _DELIVERED = "msg_id BIGINT, session_id BIGINT, at BIGINT, server_id BIGINT, line STRING"
 
 
+def _set_aside(batches: Iterator[pd.DataFrame], file: BinaryIO) -> tuple[pd.DataFrame, int]:
+    """Write the messages to ``file`` in pieces; returns the events and the number of pieces."""
+    events, held, pieces = [], [], 0
+    for rows in batches:
+        is_message = rows["event"] == ""
+        events.append(rows.loc[~is_message, ["event", "id", "at"]])
+        held.append(rows[is_message])
+        if sum(map(len, held)) >= MESSAGE_ROWS:
+            pickle.dump(pd.concat(held, ignore_index=True), file)
+            held, pieces = [], pieces + 1
+    pickle.dump(pd.concat(held, ignore_index=True) if held else pd.DataFrame({"at": []}), file)
+    return pd.concat(events, ignore_index=True), pieces + 1
+
+
 def _deliver(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Learn what opened and closed in this batch, then deliver its messages to the shard's sessions."""
-    rows = pd.concat(list(batches), ignore_index=True)
+    """Learn what opened and closed in this batch, then deliver its messages to the shard's sessions.
+
+    Events may come after the messages that they concern, so these wait in a file that vanishes when it is closed.
+    """
     known = state.get if state.exists else (b"", b"", b"")
     sessions = pd.DataFrame({c: np.frombuffer(part, np.int64) for c, part in zip(("id", "opened", "closed"), known)})
-    events = rows[rows["event"] != ""]
-    if len(events):
-        new = pd.DataFrame({"id": events["id"], "opened": events["at"].where(events["event"] == OPENED, NEVER),
-                            "closed": events["at"].where(events["event"] == CLOSED, NEVER)})
-        sessions = pd.concat([sessions, new]).groupby("id", as_index=False).min()
-        state.update(tuple(sessions[c].to_numpy(np.int64).tobytes() for c in ("id", "opened", "closed")))
-    messages = rows[rows["event"] == ""].sort_values("at")
-    # In order of time, the messages that a session receives lie side by side.
+    with tempfile.TemporaryFile() as file:
+        events, pieces = _set_aside(batches, file)
+        if len(events):
+            new = pd.DataFrame({"id": events["id"], "opened": events["at"].where(events["event"] == OPENED, NEVER),
+                                "closed": events["at"].where(events["event"] == CLOSED, NEVER)})
+            sessions = pd.concat([sessions, new]).groupby("id", as_index=False).min()
+            state.update(tuple(sessions[c].to_numpy(np.int64).tobytes() for c in ("id", "opened", "closed")))
+        file.seek(0)
+        for _ in range(pieces):
+            yield from _match(pickle.load(file).sort_values("at"), sessions)
+
+
+def _match(messages: pd.DataFrame, sessions: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Each message, given in order of time, with every session that was open then."""
+    # The messages that a session receives lie side by side.
     times = messages["at"].to_numpy()
     first = np.searchsorted(times, sessions["opened"].to_numpy())
     count = np.maximum(np.searchsorted(times, sessions["closed"].to_numpy()) - first, 0)
@@ -53,8 +81,9 @@ def _deliver(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     for some in np.split(receiving, np.flatnonzero(np.diff(part)) + 1):
         n = count[some]
         out = messages.iloc[np.arange(n.sum()) + np.repeat(first[some] - np.cumsum(n) + n, n)]
-        yield pd.DataFrame({"msg_id": out["id"].to_numpy(), "session_id": np.repeat(sessions["id"].to_numpy()[some], n),
-                            "at": out["at"].to_numpy(), "server_id": out["server_id"].to_numpy(), "line": out["line"].to_numpy()})
+        if len(out):
+            yield pd.DataFrame({"msg_id": out["id"].to_numpy(), "session_id": np.repeat(sessions["id"].to_numpy()[some], n),
+                                "at": out["at"].to_numpy(), "server_id": out["server_id"].to_numpy(), "line": out["line"].to_numpy()})
 
 
 def live_deliveries(messages_stream: DataFrame, events_stream: DataFrame, shards: int = 32) -> DataFrame:

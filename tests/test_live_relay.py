@@ -2,6 +2,11 @@
 
 import datetime as dt
 import json
+import tracemalloc
+from types import SimpleNamespace
+
+import numpy as np
+import pandas as pd
 
 from tessera.schemas import CHAT_MESSAGES
 from tessera.streaming import live_relay
@@ -46,3 +51,22 @@ def test_sessions_that_open_and_close_during_the_run(spark, scratch, monkeypatch
 
 def test_nothing_arrives(spark, scratch):
     assert _relay(spark, scratch, [([], []), ([(1, 1)], []), ([], [(1, "opened", 5)])]) == [[], [], []]
+
+
+def test_a_shard_holds_few_messages_at_a_time(monkeypatch):
+    monkeypatch.setattr(live_relay, "MESSAGE_ROWS", 10_000)
+    monkeypatch.setattr(live_relay, "OUTPUT_ROWS", 10_000)
+
+    def arriving():
+        for start in range(0, 300_000, 5_000):
+            ids = np.arange(start, start + 5_000)
+            # Made-up chat lines.
+            yield pd.DataFrame({"event": "", "id": ids, "at": ids, "server_id": 1, "line": [f"made-up line {i}" for i in ids]})
+        yield pd.DataFrame({"event": ["opened", "closed"], "id": 7, "at": [10, 299_000], "server_id": 0, "line": ""})
+    tracemalloc.start()
+    state = SimpleNamespace(exists=False, update=lambda _: None)
+    delivered = sum(len(rows) for rows in live_relay._deliver((0,), arriving(), state))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert delivered == 298_990
+    assert peak < 20 << 20
