@@ -98,3 +98,13 @@ def delay_band(delay: str = DELAY) -> Column:
     d = F.col(delay)
     return (F.when(d <= 0, "0").when(d <= 15, "1-15").when(d <= 60, "16-60")
             .when(d <= 180, "61-180").otherwise("181+"))
+
+
+def row_digest(columns: list[str]) -> tuple[Column, Column]:
+    """128 bits in two numbers that tell rows apart by all ``columns``; null equals null and NaN equals NaN.
+
+    Among a billion different rows, two share a digest with a chance below 1e-20.
+    """
+    # A hash passes over nulls, so their places are hashed too.
+    parts = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return F.xxhash64(*parts), F.xxhash64(F.lit(1), *reversed(parts))

@@ -232,32 +232,33 @@ def ontime_quality_report(ontime: DataFrame, airport_codes: DataFrame) -> DataFr
     """Per flight date, counts of repeated rows, blank/NaN/negative delays, cancelled
     flights with a delay, and rows naming an airport id missing from the lookup.
 
-    Rows are first grouped on all columns (nulls and NaNs group together), which
-    both finds exact repeats and shrinks the data; every other count is a function
-    of the columns, so it is weighted by the group size.
+    Rows are first grouped by date and a digest of all columns (nulls and NaNs group
+    together), which both finds exact repeats and shrinks the data.  The checks that a row
+    fails follow from its columns, so they are weighted by the group size.
     """
-    cols = ontime.columns
-    groups = ontime.groupBy(*cols).agg(F.count(F.lit(1)).alias("c"))
     codes = bounded_broadcast(airport_codes.select(F.col("code")).where(F.col("code").isNotNull()).distinct())
     o = codes.select(F.col("code").alias("__o"), F.lit(True).alias("__o_known"))
     d = codes.select(F.col("code").alias("__d"), F.lit(True).alias("__d_known"))
-    g = (groups.join(o, groups[ORIGIN] == o["__o"], "left")
-         .join(d, groups[DEST] == d["__d"], "left"))
     delay, cancelled = F.col(DELAY), F.col(fl.CANCELLED)
+    checks = {
+        "n_blank_delay": delay.isNull() & (cancelled <= 0.5),
+        "n_nan_delay": F.isnan(delay),
+        "n_negative_delay": delay < 0,
+        "n_cancelled_with_delay": (cancelled > 0.5) & (delay > 0) & ~F.isnan(delay),
+        "n_unknown_airport": F.col("__o_known").isNull() | F.col("__d_known").isNull(),
+    }
+    # One bit for each check.
+    failed = sum((F.when(check, 1 << k).otherwise(0) for k, check in enumerate(checks.values())), F.lit(0))
+    rows = ontime.withColumns(dict(zip(("__digest", "__digest2"), fl.row_digest(ontime.columns))))
+    rows = rows.join(o, rows[ORIGIN] == o["__o"], "left").join(d, rows[DEST] == d["__d"], "left")
+    groups = rows.select("fl_date", "__digest", "__digest2", failed.alias("failed")).groupBy(
+        "fl_date", "__digest", "__digest2", "failed").agg(F.count(F.lit(1)).alias("c"))
     weight = F.col("c")
-
-    def weighted(cond):
-        return F.sum(F.when(cond, weight).otherwise(F.lit(0))).cast("bigint")
-
-    return g.groupBy("fl_date").agg(
+    return groups.groupBy("fl_date").agg(
         F.sum(weight).cast("bigint").alias("n_rows"),
         F.sum(weight - 1).cast("bigint").alias("n_repeats"),
-        weighted(delay.isNull() & (cancelled <= 0.5)).alias("n_blank_delay"),
-        weighted(F.isnan(delay)).alias("n_nan_delay"),
-        weighted(delay < 0).alias("n_negative_delay"),
-        weighted((cancelled > 0.5) & (delay > 0) & ~F.isnan(delay)).alias("n_cancelled_with_delay"),
-        weighted(F.col("__o_known").isNull() | F.col("__d_known").isNull()).alias("n_unknown_airport"),
-    )
+        *[F.sum(F.when(F.col("failed").bitwiseAND(1 << k) != 0, weight).otherwise(F.lit(0))).cast("bigint").alias(name)
+          for k, name in enumerate(checks)])
 
 
 def run_ontime_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,3 +188,15 @@ def test_broadcast_guard(spark):
     assert "BroadcastHashJoin" in hinted
     assert bounded_broadcast(small, max_rows=1) is small
     assert bounded_broadcast(small, max_bytes=5) is small
+
+
+def test_quality_report_groups_narrow_rows(spark):
+    """Rows are told apart by all columns, but only their digests are kept in memory and moved."""
+    odd = [("2026-01-01", 1, 2, None, 5.0, 0.0, "x"), ("2026-01-01", 1, 2, 5.0, None, 0.0, "x"), ("2026-01-01", 1, 2, 5.0, None, 0.0, "x"),
+           ("2026-01-01", 1, 2, float("nan"), float("nan"), 0.0, None), ("2026-01-01", 1, 2, float("nan"), float("nan"), -0.0, None)]
+    rows = spark.createDataFrame(odd, "fl_date STRING, origin_airport_id INT, dest_airport_id INT, arr_delay DOUBLE, "
+                                 "arr_delay_new DOUBLE, cancelled DOUBLE, tail_num STRING")
+    report = flights.ontime_quality_report(rows, spark.createDataFrame([(1, "one")], "code INT, description STRING"))
+    assert [tuple(r) for r in report.collect()] == [("2026-01-01", 5, 2, 2, 2, 0, 0, 5)]
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert not any("tail_num" in line for line in plan.splitlines() if "Aggregate(" in line)
