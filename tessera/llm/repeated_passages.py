@@ -3,7 +3,8 @@
 All strings of ``length`` bytes are compared, wherever they begin.  Each of them has a
 key, the smallest hash of the 16 bytes at any place in it, so equal strings have equal
 keys, and neighbouring strings mostly share theirs and travel together as one passage.
-Only passages whose key is found in several documents are sent on.  The passages of
+Only strings whose key is found in several documents are sent on, and only if their
+largest hash goes with it in several documents too.  The passages of
 equal keys meet in one shard, whose suffix array and common prefixes tell which
 strings are equal; a string is covered if a document with a smaller id holds it.
 """
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.key_filter import KeyFilter, build_filter
+from tessera.llm.key_filter import PACKED, KeyFilter, build_filter, frequent_keys, pack_counts
 from tessera.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tessera.llm.text_arrays import mix, slices, text_bytes, word_hashes
 from tessera.session import reliable_checkpoint
@@ -45,24 +46,42 @@ def _hash_strings(eights: np.ndarray, at: np.ndarray | slice, length: int) -> np
     return found
 
 
-def _passages(data: np.ndarray, offsets: np.ndarray, length: int, hot: KeyFilter | None) -> tuple[np.ndarray, ...]:
-    """Start, end and key of all passages, and whether the key was split; those of one text overlap by ``length`` - 1 bytes."""
+def _over_windows(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The least or greatest of the ``width`` values from each place on."""
+    seen = 1
+    while 2 * seen <= width:
+        values, seen = choose(values[:-seen], values[seen:]), 2 * seen
+    return choose(values[:seen - width], values[width - seen:]) if seen < width else values
+
+
+def _passages(data: np.ndarray, offsets: np.ndarray, length: int, hot: KeyFilter | None = None, shared: KeyFilter | None = None,
+              paired: KeyFilter | None = None) -> tuple[np.ndarray, ...]:
+    """Start, end and key of all passages; those of one text overlap by ``length`` - 1 bytes.
+
+    Given ``shared``, only strings with these keys count, and their keys are those of both their hashes; given ``paired``
+    too, only strings with such pairs count, and have their own keys again.  Strings with a key in ``hot`` always count
+    in the end, each with a key of its own.
+    """
     full = np.flatnonzero(np.diff(offsets))
     whole = np.ones(len(data) + 1, bool)
     whole[-1] = False
     tails = offsets[full + 1][:, None] - np.arange(1, length)
     whole[np.maximum(tails, offsets[full][:, None])] = False
     eights = _eights(data, length)
-    keys, width, seen = _hash_strings(eights, slice(0, len(data) + length - HASHED), HASHED), length - HASHED + 1, 1
-    while 2 * seen <= width:
-        keys, seen = np.minimum(keys[:-seen], keys[seen:]), 2 * seen
-    if seen < width:
-        keys = np.minimum(keys[:seen - width], keys[width - seen:])
+    hashes, width = _hash_strings(eights, slice(0, len(data) + length - HASHED), HASHED), length - HASHED + 1
     # The smallest hashes are small numbers; spread again, they fill a filter evenly.
-    keys, split = mix(keys), np.zeros(len(data), bool)
+    keys, split = mix(_over_windows(np.minimum, hashes, width)), np.zeros(len(data), bool)
     if hot is not None:
         split = whole[:-1] & hot.may_hold(keys)
-        keys[split] = _hash_strings(eights, np.flatnonzero(split), length)
+    if shared is not None:
+        on = shared.may_hold(keys) & ~split
+        pairs = mix(keys * np.uint64(3) + _over_windows(np.maximum, hashes, width))
+        if paired is None:
+            keys = pairs
+        else:
+            on = on & paired.may_hold(pairs) | split
+            keys[split] = _hash_strings(eights, np.flatnonzero(split), length)
+        whole[:-1] &= on
     opens = whole[:-1].copy()
     opens[1:] &= ~whole[:-2] | (keys[1:] != keys[:-1])
     closes = whole[:-1] & (~whole[1:] | np.append(keys[1:] != keys[:-1], True))
@@ -70,18 +89,18 @@ def _passages(data: np.ndarray, offsets: np.ndarray, length: int, hot: KeyFilter
     cuts = -(-(ends - starts) // LONGEST_RUN)
     number = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
     starts, ends = np.repeat(starts, cuts) + number * LONGEST_RUN, np.repeat(ends, cuts)
-    return starts, np.minimum(ends, starts + LONGEST_RUN) + length - 1, keys[starts], split[starts]
+    return starts, np.minimum(ends, starts + LONGEST_RUN) + length - 1, keys[starts]
 
 
-def _count_keys(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _count_keys(batches: Iterator[pa.RecordBatch], length: int, *filters: KeyFilter | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of passages and the number of texts that hold each."""
     for batch in batches:
         for part in slices(batch, "text", SLICE_BYTES):
             data, offsets = text_bytes(part.column("text"))
-            starts, _, keys, _ = _passages(data, offsets, length, None)
+            starts, _, keys = _passages(data, offsets, length, *filters)
             text = np.searchsorted(offsets, starts, "right").astype(np.uint64)
             _, first = np.unique(mix(keys ^ mix(text)), return_index=True)
-            found, docs = np.unique(keys[first], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(docs)], ["key", "docs"])
+            yield np.unique(keys[first], return_counts=True)
 
 
 def _cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,16 +120,14 @@ def _later(contents: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndar
     return later, first
 
 
-def _find_passages(batches: Iterator[pa.RecordBatch], length: int, shared: KeyFilter, hot: KeyFilter | None,
+def _find_passages(batches: Iterator[pa.RecordBatch], length: int, filters: tuple[KeyFilter | None, ...],
                    schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Passages that several documents may hold; of those that one slice holds in full more than once, the later
     ones are covered at once and come without their bytes."""
     for batch in batches:
         for part in slices(batch, "text", SLICE_BYTES):
             data, offsets = text_bytes(part.column("text"))
-            starts, ends, keys, split = _passages(data, offsets, length, hot)
-            on = split | shared.may_hold(keys)
-            starts, ends, keys = starts[on], ends[on], keys[on]
+            starts, ends, keys = _passages(data, offsets, length, *filters)
             text = np.searchsorted(offsets, starts, "right") - 1
             order, document = (part.column(c).to_numpy()[text] for c in ("order", "document"))
             later, _ = _later(word_hashes(data, starts, ends), order)
@@ -206,11 +223,13 @@ def repeated_spans(docs: DataFrame, length: int = 50, hot_documents: int = HOT_D
     """(document, span): byte ranges of texts that hold only strings of ``length`` bytes which also begin in a document
     with a smaller id.  Ranges may overlap; ``document`` is the hash of id and text."""
     context = docs.sparkSession.sparkContext
-    counts = docs.select("text").mapInArrow(lambda batches: _count_keys(batches, length), "key long, docs long")
-    keys = reliable_checkpoint(counts.groupBy("key").agg(F.sum("docs").alias("docs")).where("docs > 1"))
+    texts = docs.select("text")
+    keys = reliable_checkpoint(frequent_keys(texts.mapInArrow(lambda batches: pack_counts(_count_keys(batches, length)), PACKED), 2))
     shared = context.broadcast(build_filter(keys))
-    crowded = keys.where(F.col("docs") > hot_documents)
+    crowded = keys.where(F.col("n") > hot_documents)
     hot = context.broadcast(build_filter(crowded) if crowded.limit(1).count() else None)
+    pairs = texts.mapInArrow(lambda batches: pack_counts(_count_keys(batches, length, hot.value, shared.value)), PACKED)
+    paired = context.broadcast(build_filter(reliable_checkpoint(frequent_keys(pairs, 2))))
     fields = "key long, order long, document long, start long, end long, passage binary"
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
@@ -218,7 +237,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, hot_documents: int = HOT_D
     schema = to_arrow_schema(_parse_datatype_string(fields))
     # A null id comes before all others.
     rows = docs.select("text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)).alias("order"), _document().alias("document"))
-    passages = rows.mapInArrow(lambda batches: _find_passages(batches, length, shared.value, hot.value, schema), fields)
+    passages = rows.mapInArrow(lambda batches: _find_passages(
+        batches, length, (hot.value, shared.value, paired.value), schema), fields)
     return passages.repartition("key").sortWithinPartitions("key").mapInArrow(
         lambda batches: _find_covered(batches, length), "document long, span long")
 
