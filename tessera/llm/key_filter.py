@@ -54,30 +54,43 @@ def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[opens], np.add.reduceat(counts[order], opens) if len(opens) else counts
 
 
-def _to_bytes(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Each part's 32-bit numbers, first their lowest bytes, then the next ones: the highest are mostly zero and pack well."""
+def _extremes(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every key in order, once with its least value and, if there is another, once with its greatest."""
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order]
+    opens = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    if not len(opens):
+        return keys, values
+    both = np.stack([np.minimum.reduceat(values, opens), np.maximum.reduceat(values, opens)], axis=1)
+    kept = np.stack([np.ones(len(opens), bool), both[:, 0] != both[:, 1]], axis=1)
+    return np.repeat(keys[opens], kept.sum(axis=1)), both[kept]
+
+
+def _to_bytes(numbers: np.ndarray, bounds: np.ndarray, width: int) -> pa.Array:
+    """Each part's numbers, first their lowest bytes, then the next ones: the highest are mostly zero and pack well."""
     sizes = np.diff(bounds)
-    place, step = np.repeat(3 * bounds[:-1], sizes) + np.arange(len(numbers)), np.repeat(sizes, sizes)
-    held = np.empty(4 * len(numbers), np.uint8)
-    for k, column in enumerate(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T):
+    place, step = np.repeat((width - 1) * bounds[:-1], sizes) + np.arange(len(numbers)), np.repeat(sizes, sizes)
+    held = np.empty(width * len(numbers), np.uint8)
+    for k, column in enumerate(numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T):
         held[place + k * step] = column
-    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(4 * bounds), pa.py_buffer(held)]).cast(pa.binary())
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(width * bounds), pa.py_buffer(held)]).cast(pa.binary())
 
 
-def _from_bytes(held: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(held, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def _from_bytes(held: bytes, width: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(held, np.uint8).reshape(width, -1).T).view(f"<u{width}").ravel()
 
 
-def _pack(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def _pack(keys: np.ndarray, values: np.ndarray, width: int) -> pa.RecordBatch:
     part = (keys >> _IN_PART).astype(np.int32)
     opens = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)])
     gaps = np.diff(keys, prepend=np.uint64(0))
     gaps[opens] = keys[opens] & np.uint64(0xFFFFFFFF)
     bounds = np.append(opens, len(keys)).astype(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(part[opens]), _to_bytes(gaps, bounds), _to_bytes(counts, bounds)], ["part", "gaps", "counts"])
+    return pa.RecordBatch.from_arrays([pa.array(part[opens]), _to_bytes(gaps, bounds, 4), _to_bytes(values, bounds, width)],
+                                      ["part", "gaps", "values"])
 
 
-PACKED = "part int, gaps binary, counts binary"
+PACKED = "part int, gaps binary, values binary"
 
 
 def pack_counts(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -86,20 +99,47 @@ def pack_counts(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.R
     for more, times in found:
         keys, counts = _add_up(np.concatenate([keys, more >> _DROPPED]), np.concatenate([counts, times]))
         if len(keys) > MOST_KEYS:
-            yield _pack(keys, counts)
+            yield _pack(keys, counts, 4)
             keys, counts = keys[:0], counts[:0]
     if len(keys):
-        yield _pack(keys, counts)
+        yield _pack(keys, counts, 4)
+
+
+def pack_values(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``PACKED`` from 64-bit hashes and a 64-bit number for what was found under each."""
+    pending: list[tuple[np.ndarray, np.ndarray]] = []
+    for keys, values in found:
+        pending.append((keys >> _DROPPED, values))
+        if sum(len(k) for k, _ in pending) > MOST_KEYS:
+            yield _pack(*_extremes(*map(np.concatenate, zip(*pending))), 8)
+            pending = []
+    if sum(len(k) for k, _ in pending):
+        yield _pack(*_extremes(*map(np.concatenate, zip(*pending))), 8)
+
+
+def _unpack(part: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    return (np.concatenate([np.cumsum(_from_bytes(held, 4), dtype=np.uint64) for held in part.column("gaps").to_pylist()]),
+            np.concatenate([_from_bytes(held, width) for held in part.column("values").to_pylist()]))
+
+
+def _whole_keys(part: pa.Table, keys: np.ndarray) -> np.ndarray:
+    return ((np.uint64(part.column("part")[0].as_py()) << _IN_PART | keys) << _DROPPED).view(np.int64)
 
 
 def frequent_keys(packed: DataFrame, at_least: int) -> DataFrame:
     """(key, n) for the hashes counted ``at_least`` times, their last bits being zero.  Hashes that differ only there
     count as one, which a filter allows."""
     def count(part: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.cumsum(_from_bytes(held), dtype=np.uint64) for held in part.column("gaps").to_pylist()])
-        counts = np.concatenate([_from_bytes(held) for held in part.column("counts").to_pylist()]).astype(np.int64)
-        keys, counts = _add_up(keys, counts)
+        keys, counts = _unpack(part, 4)
+        keys, counts = _add_up(keys, counts.astype(np.int64))
         kept = counts >= at_least
-        whole = (np.uint64(part.column("part")[0].as_py()) << _IN_PART | keys[kept]) << _DROPPED
-        return pa.table({"key": whole.view(np.int64), "n": counts[kept]})
+        return pa.table({"key": _whole_keys(part, keys[kept]), "n": counts[kept]})
     return packed.groupBy("part").applyInArrow(count, "key long, n long")
+
+
+def differing_keys(packed: DataFrame) -> DataFrame:
+    """(key) for the hashes under which ``pack_values`` found different numbers, their last bits being zero."""
+    def find(part: pa.Table) -> pa.Table:
+        keys, _ = _extremes(*_unpack(part, 8))
+        return pa.table({"key": _whole_keys(part, keys[1:][keys[1:] == keys[:-1]])})
+    return packed.groupBy("part").applyInArrow(find, "key long")

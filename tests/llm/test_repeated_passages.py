@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import repeated_passages
 from tessera.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -52,6 +53,18 @@ def test_repeated_passages_match_brute_force(spark, length, hot):
     assert sum(r[2] for r in got) > 1000
 
 
+def test_long_repeats_move_few_bytes(spark):
+    rng = random.Random(5)
+    # Made-up texts: one long passage in all of them, between letters of their own.
+    repeated, own = ("".join(rng.choices("abcdefghij ", k=3000)) for _ in range(2))
+    rows = [(i, own[60 * i:60 * i + 60] + repeated + own[-60 * i - 60:-60 * i or None]) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id INT, text STRING").repartition(20)
+    moved = repeated_passages.possible_repeats(docs).agg(F.sum(F.length("passage"))).first()[0]
+    assert moved < 20 * 3000 / 2
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_passages.remove_repeats(docs).collect()]
+    assert sorted(got) == _brute(rows, 50)
+
+
 def test_texts_without_passages(spark):
     schema = "doc_id INT, text STRING"
     assert repeated_passages.remove_repeats(spark.createDataFrame([], schema)).count() == 0
