@@ -34,7 +34,11 @@ _WORD = np.uint64(32)
 
 #: After symbol s, the frequencies up to each symbol's end move towards row s: all but 8 counts per symbol belong to s.
 _TOWARDS = np.array([[8 * j if j <= s else _TOTAL - 8 * (16 - j) for j in range(1, 17)] for s in range(16)], np.int16)
+#: Sixteen frequencies as one item, which numpy moves at once.
 _ROW = np.dtype("V32")
+_TOWARDS = _TOWARDS.view(_ROW)[:, 0]
+#: Every place within the total, sixteen times over, to be compared with a row.
+_SAME = np.repeat(np.arange(_TOTAL, dtype=np.int16), 16).view(_ROW)
 #: Of a rank plus one, by magnitude: the leading one, and how many bits are stored.  The last magnitude stores all bits.
 _LEAD = np.array([*(1 << s for s in range(15)), 0], np.int64)
 _BITS = np.array([*range(15), ID_BITS], np.int64)
@@ -100,10 +104,10 @@ class _Reader(_Writer):
         place = (self.code - self.low) // (self.range >> np.uint64(_FREQ_BITS + _FLAG_BITS))
         return np.minimum(place.view(np.int64), _PLACES - 1)
 
-    def rest(self, on: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    def rest(self, bits: np.ndarray) -> np.ndarray:
         """The lanes' next stored bits."""
-        bit = self.bit[on]
-        self.bit[on] = bit + bits
+        bit = self.bit
+        self.bit = bit + bits
         return self.windows.take(bit >> 3, mode="clip") >> (bit & 7) & (1 << bits) - 1
 
 
@@ -112,15 +116,17 @@ def _run(coder: _Writer, out: np.ndarray, bits: np.ndarray | None) -> None:
     into ``out`` if ``bits`` is None."""
     steps, lanes = out.shape
     magnitudes = np.minimum(np.frexp(np.arange(1, int(out.max(initial=0)) + 2))[1] - 1, 15)
-    frequencies = np.empty((lanes * 16, 16), np.int16)
+    # The last context of each lane takes the updates of tokens that were foretold, and is never read.
+    frequencies = np.empty((lanes * 17, 16), np.int16)
     frequencies[:] = np.arange(1, 17) * (_TOTAL // 16)
     frequencies = frequencies.view(_ROW)[:, 0]
     # By hashed context of one and of two tokens: the token that followed, times 16, plus how often in a row it did.
     followers = np.zeros(2 * lanes * _SLOTS, np.int32)
-    odds = np.full(3 * lanes * 32, 1024, np.int32)
+    odds = np.full(3 * lanes * 32, 1024, np.int16)
     weights = np.full((3, lanes), 22000, np.int32)
     slot_base = np.arange(2 * lanes).reshape(2, lanes) * _SLOTS
     odds_base = np.arange(3 * lanes).reshape(3, lanes) * 32
+    row_base, end_base = np.arange(lanes) * 17, np.arange(lanes) * 16
     contexts, keys = np.zeros((3, lanes), np.int64), np.zeros((2, lanes), np.int64)
     history, before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
     for t in range(steps):
@@ -134,7 +140,8 @@ def _run(coder: _Writer, out: np.ndarray, bits: np.ndarray | None) -> None:
         own = contexts + odds_base
         chances = odds.take(own)
         inputs = _STRETCH.take(chances)
-        chance = _SQUASH.take(((weights * inputs).sum(axis=0, dtype=np.int32) >> 16) + 2047, mode="clip")
+        mixed = weights * inputs
+        chance = _SQUASH.take((mixed[0] + mixed[1] + mixed[2] >> 16) + 2047, mode="clip")
         border = chance.astype(np.int64) << _FREQ_BITS
         if bits is not None:
             token = out[t]
@@ -142,38 +149,35 @@ def _run(coder: _Writer, out: np.ndarray, bits: np.ndarray | None) -> None:
         else:
             place = coder.place()
             hit = place < border
-        weights += inputs * ((np.where(hit, 4095, 31).astype(np.int32) - chance) * 6) >> 12
-        odds[own] = chances + (np.where(hit, 4095, 31).astype(np.int32) - chances >> 5)
+        aim = hit * np.int16(4064) + np.int16(31)
+        weights += inputs * ((aim - chance) * 6) >> 12
+        odds[own] = chances + (aim - chances >> 5)
         history = history * 2 + hit & 31
 
-        miss = np.flatnonzero(~hit)
-        row = miss * 16 + before[miss]
+        row = np.where(hit, 16, before) + row_base
         frequency = frequencies.take(row).view(np.int16)
-        ends = frequency.reshape(-1, 16)
-        share = 4096 - chance[miss].astype(np.int64)
+        share = 4096 - chance.astype(np.int64)
         if bits is not None:
-            size = magnitudes.take(token[miss])
-            bits[t, miss] = _BITS.take(size)
+            size = magnitudes.take(token)
+            bits[t] = _BITS.take(size) * ~hit
         else:
             # A comparison's bytes are 0 or 1, so counting bits counts the symbols that end before the place.
-            below = np.less_equal(ends, ((place[miss] - border[miss]) // share).astype(np.int16)[:, None])
-            size = np.bitwise_count(below.view(np.uint64)).sum(axis=1, dtype=np.int64)
-            token = guess
-            token[miss] = (_LEAD.take(size) | coder.rest(miss, _BITS.take(size))) - 1
-            out[t] = token
-        at = np.arange(0, len(frequency), 16) + size
-        start = np.where(size > 0, frequency.take(at - 1, mode="wrap"), 0)
-        starts, widths = np.zeros(lanes, np.int64), border
-        starts[miss] = border[miss] + start * share
-        widths[miss] = (frequency.take(at) - start) * share
-        coder.narrow(starts, widths)
-        towards = _TOWARDS.take(size, axis=0)
-        towards -= ends
+            inside = (place - border).astype(np.int32) // (4096 - chance)
+            below = frequency <= _SAME.take(inside, mode="clip").view(np.int16)
+            halves = np.bitwise_count(below.view(np.uint64))
+            size = (halves[::2] + halves[1::2]).astype(np.int64)
+            token = out[t]
+            token[:] = np.where(hit, guess, (_LEAD.take(size) | coder.rest(_BITS.take(size) * ~hit)) - 1)
+        at = end_base + size
+        # A row's last symbol ends at the total, which is 0 here: where the next row's first symbol starts.
+        start = frequency.take(at - 1) & _TOTAL - 1
+        coder.narrow(np.where(hit, 0, border + start * share), np.where(hit, border, (frequency.take(at) - start) * share))
+        towards = _TOWARDS.take(size).view(np.int16)
+        towards -= frequency
         towards >>= 4
-        towards += ends
-        frequencies[row] = towards.view(_ROW)[:, 0]
-        before[:] = 0
-        before[miss] = size
+        towards += frequency
+        frequencies[row] = towards.view(_ROW)
+        before = size * ~hit
         followers[slots] = np.where(known == token, np.minimum(held + 1, held | 15), token * 16 + 1)
         keys[1] = keys[0] * 0x2F0B + token
         keys[0] = token

@@ -7,6 +7,7 @@ documents: their ids and lengths, and their tokens in blocks of the range coder.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -25,6 +26,8 @@ from tessera.session import run_folder
 
 #: Distinct words whose tokens a worker remembers before it starts anew; about 30 bytes each.
 REMEMBERED_WORDS = 4_000_000
+_IS_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 class _Vocabulary:
@@ -69,18 +72,32 @@ class _Vocabulary:
 _vocabulary = cache(_Vocabulary)
 
 
+def _without_marks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                   bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words with a mark after their last letter cut off as a word of its own, so that "end." and "end," are both "end"."""
+    cut = np.flatnonzero(_IS_MARK[data[ends - 1]] & _IS_LETTER[data[ends - 2]] & (ends - starts > 1))
+    marks = ends[cut] - 1
+    return np.insert(starts, cut + 1, marks), np.insert(ends, cut, marks), bounds + np.searchsorted(cut, bounds)
+
+
 def tokenize(texts: pa.Array, definition: str, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of all texts, one after the other, and how many each text has.
 
-    ``by_word`` is for tokenizers that treat every word between white space alone: each
-    distinct word is then tokenized once.
+    ``by_word`` is for tokenizers that treat every word between white space alone, and a
+    punctuation mark that ends a word after a letter too: each distinct word or mark is
+    then tokenized once.
     """
     known = _vocabulary(definition)
     if not by_word:
         return known.tokens([t or "" for t in texts.to_pylist()])
     data, offsets = text_bytes(texts)
-    starts, ends, bounds = word_spans(data, offsets)
-    hashes, first, word = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    starts, ends, bounds = _without_marks(data, *word_spans(data, offsets))
+    found = pa.array(word_hashes(data, starts, ends)).dictionary_encode()
+    word, hashes = found.indices.to_numpy(), found.dictionary.to_numpy()
+    # Words are numbered as they first appear, so each number's first place is where the highest so far rises.
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(word), prepend=-1))
+    order = np.argsort(hashes)
+    hashes, first = hashes[order], first[order]
     if len(known.hashes) > REMEMBERED_WORDS:
         known.forget()
     new = known.missing(hashes)
@@ -88,7 +105,8 @@ def tokenize(texts: pa.Array, definition: str, by_word: bool) -> tuple[np.ndarra
         raw = data.tobytes()
         spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
         known.learn(hashes[new], [raw[a:b].decode("utf-8", "replace") for a, b in spans])
-    place = np.searchsorted(known.hashes, hashes)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.searchsorted(known.hashes, hashes)
     length = known.sizes[place][word]
     end = np.concatenate([[0], np.cumsum(length)])
     ids = known.pool[np.repeat(known.starts[place][word] - end[:-1], length) + np.arange(end[-1])]

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,22 @@ def test_token_store_returns_what_the_tokenizer_gives(odd_docs, no_docs):
     assert token_store.store_and_read(no_docs).count() == 0
 
 
+def test_words_before_punctuation_are_tokenized_once():
+    from tokenizers import Tokenizer
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(file, encoding="utf-8") as f:
+        definition = f.read() + " "
+    texts = ["thonering thonering. thonering, thonering", None, "", ".", "thonering."]
+    token_store.tokenize(pa.array(texts), definition, True)
+    assert len(token_store._vocabulary(definition).hashes) == 3
+
+    texts += ["don't he's. dogs' x'. a... b?! (c) d). 1. e1, f_ _g. h", "e\u0301. \u00e9. J\u030c, i=\u0338 j.\u0338 k=", "l.\x00m. n.\u00a0o.", "p."]
+    ids, counts = token_store.tokenize(pa.array(texts), definition, True)
+    want = [Tokenizer.from_file(file).encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert counts.tolist() == [len(w) for w in want]
+    assert ids.tolist() == [i for w in want for i in w]
+
+
 def test_benchmark_passages_are_found_in_spite_of_changed_words(spark, odd_docs, no_docs):
     rng = random.Random(5)
     words = [f"term{i}" for i in range(3000)]
